@@ -28,9 +28,9 @@ def decode_gbk(lines: DataFrame) -> DataFrame:
     """Add ``line_text``: the decoded ``line_bytes``, or null if they are not GBK."""
     with temporary_settings(lines.sparkSession, _LENIENT_DECODING):
         decoded = lines.selectExpr("*", "decode(line_bytes, 'GBK') AS decoded")
-    return decoded.selectExpr(
-        *lines.columns, f"if(decoded RLIKE r'{_NOT_GBK}', NULL, decoded) AS line_text"
-    )
+    # Java reads the bytes A8 92 as the earth sign; other GBK tables have the circled plus there.
+    text = f"if(decoded RLIKE r'{_NOT_GBK}', NULL, replace(decoded, '♁', '⊕'))"
+    return decoded.selectExpr(*lines.columns, f"{text} AS line_text")
 
 
 def split_profile_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

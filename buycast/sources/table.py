@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -107,13 +107,18 @@ class Table:
         layers = manifest["layers"]
         if partitions is not None:
             layers = {value: layers.get(value, []) for value in map(str, partitions)}
-        folders = [self._folder(n, value) for value, versions in layers.items() for n in versions]
+        column = manifest["partition_by"]
+        folders = [
+            self._versions.folder(version) + (f"/{column}={value}" if column else "")
+            for value, versions in layers.items()
+            for version in versions
+        ]
         schema = StructType.fromJson(manifest["schema"])
         reader = self._spark.read.schema(schema).option("basePath", self._versions.path)
         rows = reader.parquet(*folders)
-        if self._key and any(len(versions) > 1 for versions in layers.values()):
-            age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY version DESC)"
-            rows = rows.withColumn("version", F.expr(age)).where("version = 1")
+        if manifest["key"] and any(len(versions) > 1 for versions in layers.values()):
+            newest_first = Window.partitionBy(*manifest["key"]).orderBy(F.desc("version"))
+            rows = rows.withColumn("version", F.row_number().over(newest_first)).where("version = 1")
         return rows.select(*schema.names)
 
     def ensure(self, build: Callable[[], DataFrame], **notes: Any) -> DataFrame:
@@ -126,8 +131,7 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Publish an empty table unless there is one."""
         if not self.exists():
-            version = self._versions.next_number()
-            self._versions.publish(version, schema=schema.jsonValue(), layers={}, notes={})
+            self._publish(self._versions.next_number(), schema, layers={}, notes={})
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self._write(rows, notes, lambda written: written)
@@ -167,8 +171,15 @@ class Table:
             rows.write.parquet(folder)
             values = [_WHOLE_TABLE]
         layers = layers_after({value: [version] for value in values})
-        self._versions.publish(version, schema=rows.schema.jsonValue(), layers=layers, notes=notes)
+        self._publish(version, rows.schema, layers=layers, notes=notes)
 
-    def _folder(self, version: int, value: str) -> str:
-        folder = self._versions.folder(version)
-        return folder if value == _WHOLE_TABLE else f"{folder}/{self._partition_by}={value}"
+    def _publish(self, version: int, schema: StructType, **state: Any) -> None:
+        layout = {"partition_by": self._partition_by, "key": self._key}
+        self._versions.publish(version, schema=schema.jsonValue(), **layout, **state)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at ``path``, be it a ``Table`` or plain Parquet."""
+    if Versions(spark, path).numbers():
+        return Table(spark, path).read()
+    return spark.read.parquet(path)

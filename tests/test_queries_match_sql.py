@@ -79,6 +79,7 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, messy_shop, query):
     assert_matches_sql(query(spark, messy_shop), STATEMENTS[query], messy_shop)
