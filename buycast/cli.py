@@ -51,7 +51,7 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Judge the list of a past cutoff against the purchases that followed."""
+    """Compare the list of a past cutoff with the purchases that followed."""
     cutoffs = args.train_cutoff, args.score_cutoff
     places = backtest(
         *_tables(spark, args), *cutoffs, args.output, args.list_size, args.trees, args.task

@@ -14,6 +14,7 @@ from buycast.functions.columns import array_of, named
 from buycast.operators.profiles import indicators, require_unique_users
 from buycast.operators.skew import by_user
 from buycast.operators.windows import TimeWindow, WindowGrid
+from buycast.session import concurrently
 from buycast.settings import Task
 
 
@@ -32,9 +33,14 @@ def scoring_set(
 
 
 def _feature_set(actions: DataFrame, profiles: DataFrame, assembler: Assembler) -> FeatureSet:
-    require_unique_users(profiles)
-    grid = assembler.grid
-    rows = by_user(grid.relevant(actions), lambda part: assembler.rows(grid.spread(part), profiles))
+    def assemble(relevant: DataFrame) -> DataFrame:
+        return assembler.rows(assembler.grid.spread(relevant), profiles)
+
+    _, rows = concurrently(
+        actions.sparkSession,
+        lambda: require_unique_users(profiles),
+        lambda: by_user(assembler.grid.relevant(actions), assemble),
+    )
     return assembler.describe(rows.drop("n_actions"))
 
 

@@ -19,7 +19,9 @@ from buycast.settings import Task
 from buycast.sources.event_log import EventLog
 
 
-def block_features(actions: DataFrame, block: Block, cutoff: date, task: Task = Task()) -> DataFrame:
+def block_features(
+    actions: DataFrame, block: Block, cutoff: date, task: Task = Task()
+) -> DataFrame:
     """One block of the catalogue under its feature names, for each user active in its window."""
     measured = WindowGrid([block.window], [cutoff], task).measure(actions, block.measures)
     return measured.select(*task.keys, *named(**{block.prefix + m: m for m in block.measures}))
@@ -100,12 +102,11 @@ def daily_snapshots(actions: DataFrame, cutoffs: Sequence[date], task: Task = Ta
     """Each candidate's counts and days over the lookback, and their recencies over the history."""
     lookback, history = TimeWindow(timedelta(days=task.lookback_days)), TimeWindow()
     grid = WindowGrid([lookback, history], cutoffs, task)
-    sources = dict.fromkeys([*task.count_names, *DAY_MEASURES], lookback)
-    sources |= dict.fromkeys(RECENCIES, history)
+    columns = {name: (lookback, name) for name in (*task.count_names, *DAY_MEASURES)}
+    columns |= {name: (history, name) for name in RECENCIES}
 
     def snapshot(rows: DataFrame) -> DataFrame:
-        measured = grid.measure_tallies(grid.spread(rows), list(sources))
-        return grid.side_by_side(measured, {name: (window, name) for name, window in sources.items()})
+        return grid.side_by_side(grid.measure_tallies(grid.spread(rows), list(columns)), columns)
 
     return by_user(grid.relevant(actions), snapshot).where("active_days > 0")
 

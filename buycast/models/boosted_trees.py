@@ -7,14 +7,19 @@ from datetime import date
 from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buycast.errors import FeatureMismatchError
 from buycast.features.catalogue import Feature
 from buycast.features.feature_set import FeatureSet, require_same_features
-from buycast.models.fitting import ClassBalance, arranged_for_fitting, require_labels_known
+from buycast.models.fitting import (
+    ClassBalance,
+    arranged_for_fitting,
+    purchase_probability,
+    require_labels_known,
+)
 from buycast.operators.candidates import NEGATIVES_PER_POSITIVE
 from buycast.settings import Task, TreeSettings
 from buycast.sources.table import Versions
@@ -60,7 +65,9 @@ def train(training: FeatureSet, settings: TreeSettings = TreeSettings()) -> Purc
         seed=settings.seed,
     )
     trees = learner.fit(arranged_for_fitting(examples, training.keys, balance.n_rows))
-    return PurchaseModel(trees, training.features, training.cutoffs, training.task, settings, balance)
+    return PurchaseModel(
+        trees, training.features, training.cutoffs, training.task, settings, balance
+    )
 
 
 @dataclass(frozen=True)
@@ -86,7 +93,7 @@ class PurchaseModel:
             raise FeatureMismatchError(f"the model is for {self.task}, not for {candidates.task}")
         require_labels_known(self.labels_end, min(candidates.cutoffs))
         scored = self.trees.transform(with_vector(candidates.rows))
-        return scored.select(*candidates.rows.columns, vector_to_array("probability")[1].alias("prob"))
+        return scored.select(*candidates.rows.columns, purchase_probability())
 
     def losses(self, labelled: FeatureSet, weighted: bool) -> list[float]:
         """The mean log loss of the first tree, the first two trees, and so on."""

@@ -1,4 +1,4 @@
-"""What every model does before it is fitted: check dates and classes, and lay the rows out."""
+"""What all models share: checks of dates and classes, class weights and the layout of rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +68,8 @@ def arranged_for_fitting(rows: DataFrame, keys: list[str], n_rows: int) -> DataF
         math.ceil(n_rows / MAX_ROWS_PER_TASK),
     )
     return materialize(rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys))
+
+
+def purchase_probability() -> Column:
+    """``prob``: what an MLlib classifier's output gives to label 1."""
+    return vector_to_array("probability")[1].alias("prob")

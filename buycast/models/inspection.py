@@ -15,6 +15,8 @@ from buycast.models.boosted_trees import PurchaseModel, with_vector
 from buycast.operators.frames import small_table
 from buycast.sources.scratch import new_folder
 
+_CONTRIBUTION_COLUMNS = ("feature", "feature_value", "contribution", "base_log_odds")
+
 
 def importances(spark: SparkSession, model: PurchaseModel) -> DataFrame:
     """Each feature's share of the improvement that the trees' splits made, largest first."""
@@ -82,6 +84,7 @@ def main_reasons(model: PurchaseModel, users: FeatureSet, n_reasons: int = 3) ->
         .withColumn("direction", F.expr("if(contribution > 0, 'raised', 'lowered')"))
         .withColumn("strength", F.expr(strength))
         .where(f"strength <= {n_reasons}")
+        .select(*users.keys, "direction", "strength", *_CONTRIBUTION_COLUMNS)
     )
 
 

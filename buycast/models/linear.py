@@ -4,12 +4,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from buycast.functions.columns import array_of
 from buycast.functions.time import Period, date_literal
-from buycast.models.fitting import ClassBalance, arranged_for_fitting, require_labels_known
+from buycast.models.fitting import (
+    ClassBalance,
+    arranged_for_fitting,
+    purchase_probability,
+    require_labels_known,
+)
 from buycast.operators.candidates import is_candidate, label, per_cutoff
 from buycast.operators.slices import target_actions
 from buycast.settings import Task
@@ -58,4 +63,4 @@ def linear_scores(
         weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=300
     ).fit(arranged_for_fitting(examples, task.keys, balance.n_rows))
     scored = model.transform(rows.where(f"cutoff = {date_literal(score_cutoff)}"))
-    return scored.select(*task.keys, vector_to_array("probability")[1].alias("prob"), "label")
+    return scored.select(*task.keys, purchase_probability(), "label")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from buycast.functions.columns import named
 from buycast.sources.scratch import materialize
 
+_WITH_CARRY = {"sum": "{own} + coalesce({carried}, 0)", "max": "greatest({own}, {carried})"}
+
 
 def best_first(score: str) -> list[Column]:
     """The order of every ranked list: by score descending, ties by ascending user."""
@@ -41,12 +43,14 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_slice = {f"own_{n}": F.expr(f"{fn}({sql})").over(so_far) for n, (fn, sql) in totals.items()}
-    combined = {"sum": "own_{0} + coalesce(carried_{0}, 0)", "max": "greatest(own_{0}, carried_{0})"}
+    in_slice, combined = {}, {}
+    for name, (function, sql) in totals.items():
+        in_slice[f"own_{name}"] = F.expr(f"{function}({sql})").over(so_far)
+        combined[name] = _WITH_CARRY[function].format(own=f"own_{name}", carried=f"carried_{name}")
     return (
         sliced.withColumns(in_slice)
         .join(F.broadcast(_carried(sliced, by, totals)), ["slice_id", *by], "left")
-        .select(*rows.columns, *named(**{n: combined[fn].format(n) for n, (fn, _) in totals.items()}))
+        .select(*rows.columns, *named(**combined))
     )
 
 
@@ -87,5 +91,6 @@ def top_list(scores: DataFrame, score: str, size: int, by: Sequence[str] = ()) -
         scores = scores.orderBy(*order).limit(size)
     elif size > int(pruning_limit):
         return with_places(scores, score, by).where(f"place <= {size}")
-    placed = scores.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return placed.where(f"place <= {size}").withColumn("place", F.expr("bigint(place)"))
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    listed = scores.withColumn("place", place).where(f"place <= {size}")
+    return listed.withColumn("place", F.expr("bigint(place)"))

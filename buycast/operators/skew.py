@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from buycast.sources.scratch import materialize
 
 MAX_HEAVY_USERS = 10_000
-MIN_HEAVY_ROWS = 10_000
+MIN_HEAVY_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 128
 
 
 def heavy_users(actions: DataFrame, min_rows: int = MIN_HEAVY_ROWS) -> list[int]:
-    """The users with more than ``min_rows`` rows and more than a fixed share of all rows.
+    """The users with more than ``min_rows`` rows, and at most the ``MAX_HEAVY_USERS`` heaviest.
 
-    The share is ``1 / MAX_HEAVY_USERS``, which bounds the length of the list.
+    Everyone else holds few rows, or less than ``1 / MAX_HEAVY_USERS`` of all rows.
     """
-    counts = actions.groupBy("user_id").count()
-    limit = counts.selectExpr(f"greatest(sum(count) DIV {MAX_HEAVY_USERS}, {min_rows})").scalar()
-    return sorted(row.user_id for row in counts.where(F.col("count") > limit).collect())
+    counts = actions.groupBy("user_id").count().where(f"count > {min_rows}")
+    heaviest = counts.orderBy(F.desc("count"), "user_id").limit(MAX_HEAVY_USERS)
+    return [row.user_id for row in heaviest.collect()]
 
 
 def by_user(

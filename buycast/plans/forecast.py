@@ -19,8 +19,7 @@ from buycast.plans.datasets import Datasets
 from buycast.plans.ingest import Warehouse
 from buycast.session import concurrently
 from buycast.settings import FORECAST_LIST_SIZE, FORECAST_TREES, Task, TreeSettings
-from buycast.sources.files import Files
-from buycast.sources.lines import read_lines
+from buycast.sources.files import fingerprint
 from buycast.sources.scratch import materialize
 from buycast.sources.submission import with_product, write_submission
 from buycast.sources.table import Table
@@ -51,7 +50,7 @@ class Forecast:
         model, listed = self._model_and_list(actions, profiles)
         users = FeatureSet(listed, model.features, (self.score_cutoff,), self.task)
         reasons = main_reasons(model, users, n_reasons).drop("cutoff")
-        return listed.select("place", "user_id", "prob").join(reasons, "user_id", "left")
+        return listed.select("user_id", "place", "prob").join(reasons, "user_id", "left")
 
     def from_files(
         self, spark: SparkSession, action_files: str, profile_files: str, output: str
@@ -62,28 +61,11 @@ class Forecast:
         restart reuses each stage that was completed for the same input files and settings.
         """
         inputs = {
-            "action_files": Files(spark, action_files).fingerprint(action_files),
-            "profile_files": Files(spark, profile_files).fingerprint(profile_files),
+            "action_files": fingerprint(spark, action_files),
+            "profile_files": fingerprint(spark, profile_files),
         }
-
-        def rank_candidates() -> DataFrame:
-            warehouse = Warehouse(spark, output)
-            actions, profiles = concurrently(
-                spark,
-                lambda: self._actions(spark, warehouse, action_files, inputs["action_files"]),
-                lambda: self._profiles(spark, warehouse, profile_files, inputs["profile_files"]),
-            )
-            datasets = Datasets(output, self.task, **inputs)
-            training, candidates = concurrently(
-                spark,
-                lambda: datasets.training(actions, profiles, self.train_cutoff),
-                lambda: datasets.scoring(actions, profiles, self.score_cutoff),
-            )
-            scores = train(training, self.trees).score(candidates).select("user_id", "prob")
-            return with_places(materialize(scores), "prob")
-
         ranked = Table(spark, f"{output}/scores/{self.score_cutoff}").ensure(
-            rank_candidates,
+            lambda: self._rank_from_files(spark, action_files, profile_files, output, inputs),
             train_cutoff=self.train_cutoff,
             trees=asdict(self.trees),
             task=asdict(self.task),
@@ -103,17 +85,28 @@ class Forecast:
         scores = model.score(sets.at(self.score_cutoff)).drop("label")
         return model, materialize(top_list(scores, "prob", self.list_size))
 
-    def _actions(self, spark: SparkSession, warehouse: Warehouse, path: str, state: str) -> DataFrame:
-        """The target category from its extract, and the other categories from the log."""
-        if warehouse.action_log.notes().get("files") != state:
-            warehouse.load_actions(read_lines(spark, path), files=state)
-        logged, category = warehouse.action_log.read(), self.task.category
-        target = warehouse.saved_extract(logged, category, files=state)
+    def _rank_from_files(
+        self,
+        spark: SparkSession,
+        action_files: str,
+        profile_files: str,
+        output: str,
+        inputs: dict[str, str],
+    ) -> DataFrame:
+        warehouse, datasets = Warehouse(spark, output), Datasets(output, self.task, **inputs)
+        logged, profiles = concurrently(
+            spark,
+            lambda: warehouse.saved_actions(action_files, inputs["action_files"]),
+            lambda: warehouse.saved_profiles(profile_files, inputs["profile_files"]),
+        )
+        category = self.task.category
+        target = warehouse.saved_extract(logged, category, files=inputs["action_files"])
         target = target.withColumn("cate", F.lit(category))
-        return target.union(logged.where(f"NOT cate <=> {category}").select(*target.columns))
-
-    @staticmethod
-    def _profiles(spark: SparkSession, warehouse: Warehouse, path: str, state: str) -> DataFrame:
-        if warehouse.profiles.notes().get("files") != state:
-            warehouse.load_profiles(read_lines(spark, path), files=state)
-        return warehouse.profiles.read()
+        actions = target.union(logged.where(f"NOT cate <=> {category}").select(*target.columns))
+        training, candidates = concurrently(
+            spark,
+            lambda: datasets.training(actions, profiles, self.train_cutoff),
+            lambda: datasets.scoring(actions, profiles, self.score_cutoff),
+        )
+        scores = train(training, self.trees).score(candidates).select("user_id", "prob")
+        return with_places(materialize(scores), "prob")

@@ -1,4 +1,4 @@
-"""Loads of raw files into typed tables. Bad lines are quarantined, and a rerun adds nothing twice."""
+"""Loads of raw files into typed tables. Bad lines are quarantined; a rerun adds no row twice."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ from buycast.functions.time import Period
 from buycast.operators.profiles import merge_profiles, require_unique_users
 from buycast.operators.slices import DATE_COLUMN, category_log, during, with_action_date
 from buycast.sources.action_files import split_action_lines
+from buycast.sources.lines import read_lines
 from buycast.sources.profile_files import split_profile_lines
 from buycast.sources.schemas import ACTION_COLUMNS, PROFILE_COLUMNS
+from buycast.sources.scratch import materialize
 from buycast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -50,6 +52,12 @@ class Warehouse:
         self.action_log.replace(with_action_date(actions), **notes)
         return Load(self.action_log.read(), n_bad_lines)
 
+    def saved_actions(self, path: str, fingerprint: str) -> DataFrame:
+        """The log, loaded from ``path`` first unless it holds the files with that fingerprint."""
+        if self.action_log.notes().get("files") != fingerprint:
+            return self.load_actions(read_lines(self._spark, path), files=fingerprint).rows
+        return self.action_log.read()
+
     def load_extract(self, lines: DataFrame, category: int) -> Load:
         """Replace a category's extract straight from the action files."""
         actions, bad_lines = split_action_lines(lines)
@@ -75,16 +83,22 @@ class Warehouse:
         self.profiles.replace(profiles.select(*PROFILE_COLUMNS), **notes)
         return Load(self.profiles.read(), n_bad_lines, n_repeated)
 
+    def saved_profiles(self, path: str, fingerprint: str) -> DataFrame:
+        """The profiles, loaded from ``path`` first unless they came from the same files."""
+        if self.profiles.notes().get("files") != fingerprint:
+            return self.load_profiles(read_lines(self._spark, path), files=fingerprint).rows
+        return self.profiles.read()
+
     def upsert_profiles(self, lines: DataFrame) -> Load:
         """Merge profile files into the profile table, whose ``change_kind`` then tells the effect.
 
         The previous table stays readable until the merged one is complete.
         """
-        stored = self.profiles.read()
-        require_unique_users(stored)
         incoming, bad_lines = split_profile_lines(lines)
         n_bad_lines = _quarantine(self.profile_quarantine, bad_lines, "profile")
-        self.profiles.replace(merge_profiles(stored, incoming))
+        merged = materialize(merge_profiles(self.profiles.read(), incoming))
+        require_unique_users(merged)
+        self.profiles.replace(merged)
         return Load(self.profiles.read(), n_bad_lines, incoming.where("n_lines > 1").count())
 
 

@@ -34,7 +34,7 @@ class DailySnapshots:
     def backfill(
         self, actions: DataFrame, cutoffs: Sequence[date], cutoffs_per_pass: int = 16
     ) -> list[date]:
-        """Write the cutoffs that the table lacks, and return them. A stop loses at most one pass."""
+        """Write and return the cutoffs that the table lacks. A stop loses at most one pass."""
         saved = self.table.layers()
         missing = [cutoff for cutoff in sorted(set(cutoffs)) if str(cutoff) not in saved]
         log.info("%d of %d snapshots are missing", len(missing), len(cutoffs))

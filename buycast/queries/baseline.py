@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buycast.functions.time import each_day
 from buycast.operators.candidates import buyers, standings
+from buycast.operators.metrics import list_quality
 from buycast.operators.ranking import top_list
 from buycast.queries import shop
 from buycast.reports import rankings
 from buycast.settings import BACKTEST_LIST_SIZE, FORECAST_LIST_SIZE, Task
 from buycast.sources.scratch import materialize, new_folder
-from buycast.sources.submission import with_product, write_submission
+from buycast.sources.submission import read_submission, with_product, write_submission
 
 
 def _backtest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,15 @@ def submission_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_product(listed).select("place", "user_id", "sku_id", "score")
 
 
+def submission_file_f11(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's backtest list judged as its recipient would: from the written file alone."""
+    users = _backtest_standings(spark, data_dir).where("is_candidate")
+    path = f"{new_folder(spark, 'baseline')}/submission.csv"
+    write_submission(materialize(top_list(users, "score", BACKTEST_LIST_SIZE)), path)
+    truth = buyers(shop.actions(spark, data_dir), [shop.BACKTEST_CUTOFF])
+    return list_quality(read_submission(spark, path), truth)
+
+
 def top_users_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's list at the forecast cutoff for every category."""
     users = standings(shop.actions(spark, data_dir), [shop.FORECAST_CUTOFF], Task(category=None))

@@ -63,3 +63,7 @@ SELECT cutoff, coalesce(users, 0) AS n_predicted, coalesce(all_buyers, 0) AS n_t
        if(hits = 0, 0, hits / n_truth) AS recall_rate, {F11} AS f11
 FROM {_DAILY} LEFT JOIN listed USING (cutoff) LEFT JOIN bought USING (cutoff)
 """
+
+QUALITY_AT_BACKTEST = f"""
+SELECT * EXCLUDE (cutoff) FROM ({QUALITY_PER_CUTOFF}) WHERE cutoff = '2016-04-09'
+"""

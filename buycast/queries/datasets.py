@@ -76,16 +76,16 @@ def truth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's training set, saved and read back: 206 packed features and the label."""
+    actions, profiles = shop.actions_and_profiles(spark, data_dir)
     saved = Datasets(new_folder(spark, "datasets"))
-    rows = saved.training(*shop.actions_and_profiles(spark, data_dir), shop.FORECAST_TRAIN_CUTOFF).rows
-    return rows.drop("cutoff")
+    return saved.training(actions, profiles, shop.FORECAST_TRAIN_CUTOFF).rows.drop("cutoff")
 
 
 def scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's scoring set, saved and read back: the same features without a label."""
+    actions, profiles = shop.actions_and_profiles(spark, data_dir)
     saved = Datasets(new_folder(spark, "datasets"))
-    rows = saved.scoring(*shop.actions_and_profiles(spark, data_dir), shop.FORECAST_CUTOFF).rows
-    return rows.drop("cutoff")
+    return saved.scoring(actions, profiles, shop.FORECAST_CUTOFF).rows.drop("cutoff")
 
 
 def sliding_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +97,8 @@ def sliding_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def every_category_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's training set with each category in turn as the target, from one job."""
     actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    cutoffs = [shop.FORECAST_TRAIN_CUTOFF]
-    return assembly.training_set(actions, profiles, cutoffs, Task(category=None)).rows.drop("cutoff")
+    cutoffs, task = [shop.FORECAST_TRAIN_CUTOFF], Task(category=None)
+    return assembly.training_set(actions, profiles, cutoffs, task).rows.drop("cutoff")
 
 
 def event_log_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

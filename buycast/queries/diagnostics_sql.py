@@ -36,7 +36,8 @@ _MEAN_RANKS = f"""(
     FROM {_TRAINING_VALUES})"""
 
 AUC_PER_FEATURE = f"""
-SELECT feature, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+SELECT feature, count(*) FILTER (label = 1) AS n_positive,
+       count(*) FILTER (label = 0) AS n_negative,
        (sum(mean_rank * label) - n_positive * (n_positive + 1) / 2)
            / nullif(n_positive * n_negative, 0) AS auc
 FROM {_MEAN_RANKS} GROUP BY feature

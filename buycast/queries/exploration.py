@@ -22,7 +22,7 @@ def label_balance_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_rate_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase rates across age, sex and level, to judge which profile fields are worth keeping."""
+    """Purchase rates across age, sex and level, to decide which profile fields to keep."""
     actions, profiles = shop.actions_and_profiles(spark, data_dir)
     return purchases.rate_by_profile(actions, profiles, shop.FORECAST_TRAIN_CUTOFF)
 

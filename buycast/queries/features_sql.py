@@ -48,7 +48,8 @@ def distinct_days(rows: str) -> str:
 
 def per_product(rows: str) -> str:
     return f"""(
-    SELECT {KEYS}, sku_id, {TYPE_COUNTS}, count(*) FILTER (action_type BETWEEN 1 AND 6) AS action_sum
+    SELECT {KEYS}, sku_id, {TYPE_COUNTS},
+           count(*) FILTER (action_type BETWEEN 1 AND 6) AS action_sum
     FROM {rows} WHERE sku_id IS NOT NULL GROUP BY ALL)"""
 
 
@@ -64,7 +65,8 @@ def product_spread(rows: str) -> str:
 def whole_history(rows: str) -> str:
     totals = f"""{TYPE_COUNTS}, {ratios("action")},
         {ACTIVE_DAYS} AS active_days, {BUY_DAYS} AS buy_days,
-        {hours("max(action_time)", "cutoff")} AS active_last, {hours(LAST_BUY, "cutoff")} AS buy_last"""
+        {hours("max(action_time)", "cutoff")} AS active_last,
+        {hours(LAST_BUY, "cutoff")} AS buy_last"""
     return f"""(SELECT * EXCLUDE (n_skus)
     FROM {per_user(rows, totals)} LEFT JOIN {product_spread(rows)} USING ({KEYS}))"""
 

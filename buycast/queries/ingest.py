@@ -25,7 +25,7 @@ def action_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each action file's lines counted by verdict, to judge a delivery before loading it."""
+    """Each action file's lines counted by verdict, to check a delivery before loading it."""
     return audit_action_lines(shop.action_lines(spark, data_dir))
 
 
@@ -35,7 +35,7 @@ def profile_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the stored profiles with the profile files merged in, and what each row underwent."""
+    """A copy of the stored profiles with the profile files merged in, and each row's change."""
     warehouse = _new_warehouse(spark)
     warehouse.profiles.replace(shop.profiles(spark, data_dir))
     return warehouse.upsert_profiles(shop.profile_lines(spark, data_dir)).rows

@@ -41,7 +41,7 @@ def forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every submitted user, the three features that raised and that lowered their score most."""
+    """For every submitted user, the three features each that raised and lowered the score most."""
     return FORECAST.explain(*shop.actions_and_profiles(spark, data_dir))
 
 

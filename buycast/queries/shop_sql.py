@@ -9,7 +9,8 @@ LAST_BUY = "max(action_time) FILTER (action_type = 4)"
 F11 = "if(hits = 0, 0, 6 * hits / (5 * n_predicted + n_truth))"
 
 TARGET_ACTIONS = """(
-    SELECT * FROM user_actions WHERE cate = 8 AND user_id IS NOT NULL AND action_time IS NOT NULL)"""
+    SELECT * FROM user_actions
+    WHERE cate = 8 AND user_id IS NOT NULL AND action_time IS NOT NULL)"""
 
 
 def cutoffs(*days: str) -> str:

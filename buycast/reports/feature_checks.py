@@ -1,8 +1,8 @@
 """Checks of every feature of a set at once.
 
-The features are unpivoted to one row per value and reduced to histograms before any shuffle, so a
-value that most users share, such as null or zero, costs one row. Wherever values are ordered, null
-ranks below every number, infinity above, and numbers are compared to nine decimals.
+The features are unpivoted to one row per value and aggregated before any shuffle, so a value that
+most users share, such as null or zero, causes no skew. Wherever values are ordered, null ranks
+below every number, infinity above, and numbers are compared to nine decimals.
 """
 
 from __future__ import annotations
@@ -60,11 +60,12 @@ def summary(features: FeatureSet) -> DataFrame:
 def quantiles(features: FeatureSet, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
     """Quantiles of each feature's finite values, to within ``1 / accuracy`` of their ranks."""
     fractions = array_of(f"{percent / 100}D" for percent in percents)
+    sketch = f"percentile_approx(value, {fractions}, {accuracy})"
     sketched = (
         _values(features)
         .where(_IS_FINITE)
         .groupBy("position")
-        .agg(*named(n_values="count(*)", found=f"percentile_approx(value, {fractions}, {accuracy})"))
+        .agg(*named(n_values="count(*)", found=sketch))
         .selectExpr("*", f"posexplode({array_of(percents)}) AS (nth, pct)")
         .selectExpr("position", "pct", "n_values", "found[nth] AS estimate")
     )

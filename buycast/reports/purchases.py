@@ -63,7 +63,8 @@ def label_balance(actions: DataFrame, first: date, last: date, task: Task = Task
             )
         )
     )
-    return for_every(counts, "cutoff", cutoffs).fillna(0).select("*", *named(pos_weight=positive_weight()))
+    counts = for_every(counts, "cutoff", cutoffs).fillna(0)
+    return counts.withColumn("pos_weight", F.expr(positive_weight()))
 
 
 def rate_by_profile(
@@ -74,7 +75,10 @@ def rate_by_profile(
     A missing or unlisted value reads ``unknown``, and an attribute that is summed over ``all``.
     """
     groups = {"age_group": "age", "sex_group": "sex", "level_group": "user_lv_cd"}
-    codes = {g: f"coalesce(string({profile_code(field)}), 'unknown')" for g, field in groups.items()}
+    codes = {
+        group: f"coalesce(string({profile_code(field)}), 'unknown')"
+        for group, field in groups.items()
+    }
     return (
         standings(actions, [cutoff], task)
         .where("is_candidate")

@@ -46,7 +46,8 @@ def candidate_estimates(
 def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.004) -> DataFrame:
     """For each id column, the ids estimated to hold ``min_share`` of its non-null rows."""
     ids = inline_rows({"key_name": repr(name), "key_value": f"bigint({name})"} for name in columns)
-    most_frequent = f"approx_top_k_estimate(sketch, {int(2 / min_share)})"
+    merged = f"approx_top_k_combine(sketch, {TRACKED_IDS})"
+    most_frequent = f"approx_top_k_estimate({merged}, {int(2 / min_share)})"
     return (
         rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .select("merge_group", ids)
@@ -54,7 +55,7 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.004
         .groupBy("key_name", "merge_group")
         .agg(*named(n_rows="count(*)", sketch=f"approx_top_k_accumulate(key_value, {TRACKED_IDS})"))
         .groupBy("key_name")
-        .agg(*named(total_rows="sum(n_rows)", sketch=f"approx_top_k_combine(sketch, {TRACKED_IDS})"))
-        .selectExpr("key_name", f"inline({most_frequent}) AS (key_value, approx_rows)", "total_rows")
+        .agg(*named(total_rows="sum(n_rows)", top=most_frequent))
+        .selectExpr("key_name", "inline(top) AS (key_value, approx_rows)", "total_rows")
         .where(f"approx_rows >= {min_share} * total_rows")
     )

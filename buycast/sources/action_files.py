@@ -18,7 +18,7 @@ ACTION_FIELDS = (
 
 
 def parse_action_lines(lines: DataFrame) -> DataFrame:
-    """Type and judge numbered lines, given as ``line_text`` or as UTF-8 ``line_bytes``."""
+    """Type and check numbered lines, given as ``line_text`` or as UTF-8 ``line_bytes``."""
     text = "line_text" if "line_text" in lines.columns else "string(line_bytes) AS line_text"
     return parse_lines(lines.selectExpr("file_name", "line_no", text), ACTION_FIELDS)
 

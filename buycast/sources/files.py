@@ -1,6 +1,5 @@
 """Small file operations on whichever file system the session uses for a path."""
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest that changes when a file under a path or glob is added, removed or rewritten."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return files.selectExpr(f"concat_ws('-', string(count(*)), {digest})").first()[0]
+
+
 class Files:
     """Listing, renaming and short text files. Table data is only ever moved by Spark jobs."""
 
@@ -26,16 +32,6 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
-    def fingerprint(self, pattern: str) -> str:
-        """A digest that changes when a file under a path or glob is added, removed or rewritten."""
-        entries = []
-        for match in self._system.globStatus(self._path(pattern)) or []:
-            files = self._system.listFiles(match.getPath(), True)
-            while files.hasNext():
-                file = files.next()
-                entries.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -118,7 +118,7 @@ class Table:
         rows = reader.parquet(*folders)
         if manifest["key"] and any(len(versions) > 1 for versions in layers.values()):
             newest_first = Window.partitionBy(*manifest["key"]).orderBy(F.desc("version"))
-            rows = rows.withColumn("version", F.row_number().over(newest_first)).where("version = 1")
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*schema.names)
 
     def ensure(self, build: Callable[[], DataFrame], **notes: Any) -> DataFrame:
@@ -144,11 +144,12 @@ class Table:
     def append(
         self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None, **notes: Any
     ) -> None:
-        """Add rows as a new layer. Past ``MAX_LAYERS``, ``compact`` folds all layers into one."""
+        """Add rows as a new layer. ``compact`` folds a partition's layers when they pile up."""
         old = self.layers()
         self._write(rows, notes, lambda new: old | {p: old.get(p, []) + new[p] for p in new})
-        if compact and any(len(versions) >= MAX_LAYERS for versions in old.values()):
-            self.replace(compact(self.read()), **notes)
+        crowded = [value for value, versions in old.items() if len(versions) >= MAX_LAYERS]
+        if compact and crowded:
+            self.replace_partitions(compact(self.read(crowded)), crowded, **notes)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace rows by key, writing only those rows. Repeating it changes nothing."""

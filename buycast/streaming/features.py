@@ -34,13 +34,14 @@ class DailyUserCounts(StreamJob):
     ) -> None:
         super().__init__(spark, path, task)
         self._max_delay_hours = max_delay_hours
-        self._counts = Table(spark, f"{path}/daily_counts", key=[DATE_COLUMN, *task.keys])
+        self._counts = Table(
+            spark, f"{path}/daily_counts", partition_by=DATE_COLUMN, key=[DATE_COLUMN, *task.keys]
+        )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = stream.where(self.task.is_target).dropna(subset=["user_id", "action_time"])
-        on_time = (
-            f"received_at BETWEEN action_time AND action_time + INTERVAL {self._max_delay_hours} HOURS"
-        )
+        deadline = f"action_time + INTERVAL {self._max_delay_hours} HOURS"
+        on_time = f"received_at BETWEEN action_time AND {deadline}"
         # A watermark needs an instant: the day's midnight, counted as UTC. It trails by one day
         # more than the longest delay, so a day's state is dropped only when no row can follow.
         open_days = math.ceil(self._max_delay_hours / 24) + 1

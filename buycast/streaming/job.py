@@ -10,9 +10,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from buycast.session import temporary_settings
 from buycast.settings import Task
 from buycast.sources.table import Table
 
+# State grows with the users, so unless the session chooses otherwise it is kept off the heap.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job whose outputs and checkpoints lie under ``path``.
@@ -35,7 +44,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        with ExitStack() as on_failure:
+        state_store = {k: self.spark.conf.get(k, v) for k, v in STATE_STORE_DEFAULTS.items()}
+        with temporary_settings(self.spark, state_store), ExitStack() as on_failure:
             queries = []
             for name, writer in self.writers(stream).items():
                 writer = writer.trigger(**trigger) if trigger else writer

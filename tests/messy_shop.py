@@ -1,4 +1,4 @@
-"""A small shop full of odd rows. All of it, the corrupted lines included, is made up for the tests."""
+"""A small shop full of odd rows. All of it, corrupted lines included, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta

@@ -45,7 +45,8 @@ def test_heavy_keys_are_all_found_and_light_ones_left_out(spark, data_dir):
     assert is_found.sum() == len(found)
     assert is_found[share >= 0.005].all()
     assert not is_found[share < 0.0025].any()
-    assert ((both.approx_rows - both.n_rows).abs() <= np.ceil(both.total_rows / 1000))[is_found].all()
+    error = (both.approx_rows - both.n_rows).abs()
+    assert (error <= np.ceil(both.total_rows / 1000))[is_found].all()
 
 
 def test_heavy_keys_among_more_ids_than_are_tracked(spark):

@@ -44,10 +44,11 @@ def test_actions_from_the_cutoff_on_change_no_feature(training, actions, profile
 
 def test_heavy_users_get_the_same_features_on_their_own_path(training, actions, profiles):
     assembler = Assembler([CUTOFF], Task(), labelled=True)
-    relevant = assembler.grid.relevant(actions)
+    grid = assembler.grid
+    relevant = grid.relevant(actions)
     assert heavy_users(relevant) == []
     assert {HOT_USER, -3} < set(heavy_users(relevant, min_rows=50))
-    split = by_user(relevant, lambda rows: assembler.rows(assembler.grid.spread(rows), profiles), 50)
+    split = by_user(relevant, lambda rows: assembler.rows(grid.spread(rows), profiles), 50)
     assert_same_rows(split.drop("n_actions"), training.rows)
 
 
@@ -86,12 +87,18 @@ def test_another_task_changes_windows_codes_and_history(spark, profiles):
     )
     columns = training_set(log, profiles, [CUTOFF], task).to_columns()
     wanted = ["user_id", "400_day_user_active_days", "user_active_days", "48_h_user_active_hours"]
-    assert tuples(columns, *wanted, "user_action_7_ratio", "label") == [(1, 191, 159, 1, 1 / 158, 1)]
+    assert tuples(columns, *wanted) == [(1, 191, 159, 1)]
+    assert tuples(columns, "user_action_7_ratio", "label") == [(1 / 158, 1)]
 
 
 @pytest.mark.parametrize(
     "settings",
-    [{"purchase_type": 9}, {"item_windows": (6,)}, {"horizon_days": 0}, {"day_windows": (1, 5, 30)}],
+    [
+        {"purchase_type": 9},
+        {"item_windows": (6,)},
+        {"horizon_days": 0},
+        {"day_windows": (1, 5, 30)},
+    ],
 )
 def test_a_contradictory_task_is_refused(settings):
     with pytest.raises(ValueError):

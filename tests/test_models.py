@@ -33,7 +33,8 @@ TRAIN_CUTOFF, SCORE_CUTOFF = date(2016, 4, 4), date(2016, 4, 9)
 
 @pytest.fixture(scope="module")
 def holdout(spark, sample_shop):
-    return Holdout.build(*shop.actions_and_profiles(spark, sample_shop), [TRAIN_CUTOFF], SCORE_CUTOFF)
+    tables = shop.actions_and_profiles(spark, sample_shop)
+    return Holdout.build(*tables, [TRAIN_CUTOFF], SCORE_CUTOFF)
 
 
 @pytest.fixture(scope="module")

@@ -67,11 +67,11 @@ def test_running_totals_of_no_rows(scores):
     assert with_places(scores.where("score < 0"), "score", by=["team"]).isEmpty()
 
 
-@pytest.mark.parametrize("pruning_limit", ["1000", "5"])
-def test_top_lists_per_group_on_either_side_of_the_pruning_limit(spark, scores, users, pruning_limit):
+@pytest.mark.parametrize("limit", ["1000", "5"])
+def test_top_lists_per_group_on_either_side_of_the_pruning_limit(spark, scores, users, limit):
     best = users.groupby("team").head(40)
     expected = sorted(zip(best.team, best.groupby("team").cumcount() + 1, best.user_id))
-    with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": pruning_limit}):
+    with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": limit}):
         listed = top_list(scores, "score", 40, by=["team"])
         assert tuples(listed, "team", "place", "user_id") == expected
 

@@ -155,8 +155,9 @@ def test_calibrated_probabilities_add_up_to_about_the_buyers(run, labels):
 
 
 def test_the_search_saves_the_model_with_the_best_f11(spark, run, buyers, output):
-    trials = run(prediction.model_settings_search)
-    trials = trials.sort_values(["f11", "max_depth", "min_child_weight"], ascending=[False, True, False])
+    trials = run(prediction.model_settings_search).sort_values(
+        ["f11", "max_depth", "min_child_weight"], ascending=[False, True, False]
+    )
     assert trials.is_best.tolist() == [True, False, False, False]
     assert (trials.auc >= 0.75).all()
     np.testing.assert_allclose(trials.f11, 6 * trials.hits / (5 * 710 + len(buyers("2016-04-09"))))

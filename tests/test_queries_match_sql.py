@@ -55,6 +55,7 @@ STATEMENTS = {
     maintenance.cumulative_features_roll_forward: maintenance_sql.CUMULATIVE_FEATURES_AT_FORECAST,
     maintenance.late_row_snapshot_repair: maintenance_sql.USERS_CHANGED_BY_LATE_ROWS,
     baseline.submission_export: baseline_sql.MOST_ACTIVE_USERS,
+    baseline.submission_file_f11: baseline_sql.QUALITY_AT_BACKTEST,
     baseline.top_users_per_category: baseline_sql.MOST_ACTIVE_USERS_PER_CATEGORY,
     baseline.hits_and_misses: baseline_sql.OUTCOME_PER_USER,
     baseline.f11_by_list_size: baseline_sql.QUALITY_PER_LIST_SIZE,

@@ -21,7 +21,8 @@ CUTOFF = date(2016, 4, 11)
 
 def test_saved_sets_are_reused_without_reading_the_log(spark, actions, profiles, tmp_path):
     saved = Datasets(str(tmp_path))
-    training, scoring = (build(actions, profiles, CUTOFF) for build in (saved.training, saved.scoring))
+    training = saved.training(actions, profiles, CUTOFF)
+    scoring = saved.scoring(actions, profiles, CUTOFF)
     before = files_under(tmp_path)
     assert_same_rows(saved.training(action_log(spark), profiles, CUTOFF).rows, training.rows)
     assert_same_rows(scoring.rows, training.rows.drop("label"))
@@ -29,7 +30,9 @@ def test_saved_sets_are_reused_without_reading_the_log(spark, actions, profiles,
 
 
 def test_truth_is_rebuilt_after_a_stop_or_for_another_task(spark, tmp_path):
-    log = action_log(spark, action(1, "2016-04-11", kind=4), action(2, "2016-04-12", kind=4, cate=4))
+    log = action_log(
+        spark, action(1, "2016-04-11", kind=4), action(2, "2016-04-12", kind=4, cate=4)
+    )
     window = (CUTOFF, date(2016, 4, 16))
     saved = Datasets(str(tmp_path))
     with pytest.raises(Stopped), stop_before_publishing():
@@ -67,7 +70,9 @@ def test_a_backfill_resumes_with_the_missing_cutoffs(spark, actions, messy_shop,
 def test_a_delivery_counts_once_and_rewrites_only_its_dates(spark, tmp_path):
     rollup = DailyRollup(spark, str(tmp_path))
     rollup.merge(action_log(spark, action(1, "2016-04-01"), action(1, "2016-04-02")), "first")
-    late = action_log(spark, action(1, "2016-04-02", received="2016-04-09"), action(2, "2016-04-09"))
+    late = action_log(
+        spark, action(1, "2016-04-02", received="2016-04-09"), action(2, "2016-04-09")
+    )
     with pytest.raises(Stopped), stop_before_publishing():
         rollup.merge(late, "second")
 
@@ -92,7 +97,8 @@ def test_state_advances_from_only_the_new_actions(spark, actions, messy_shop, tm
     assert state.cutoff == first
     assert not state.advance(actions, first)
     assert state.advance(actions.where(Period(first, last).holds()), last)
-    assert_matches_sql(state.features(), maintenance_sql.CUMULATIVE_FEATURES_AT_FORECAST, messy_shop)
+    from_scratch = maintenance_sql.CUMULATIVE_FEATURES_AT_FORECAST
+    assert_matches_sql(state.features(), from_scratch, messy_shop)
 
 
 def test_a_repaired_snapshot_equals_a_fresh_one_however_often_it_is_repaired(

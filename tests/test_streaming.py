@@ -78,7 +78,7 @@ def test_a_lists_figures_move_with_each_batch(spark, path, deliver):
     figures = tuples(job.read())
     assert len(figures) == 120
     assert figures[1:3] == [(2, 2, 0, 0, 0.0), (3, 2, 1, 1, 6 / 11)]
-    deliver(job, action_log(spark, action(1, "2016-04-09", kind=4), action(9, "2016-04-09", kind=4)))
+    deliver(job, action_log(spark, *(action(user, "2016-04-09", kind=4) for user in (1, 9))))
     assert set(tuples(job.read(), "n_truth", "hits", "f11")) == {(2, 1, 0.5)}
 
 

@@ -59,7 +59,7 @@ def test_replacing_partitions_leaves_the_others_untouched(spark, tmp_path, rows)
     assert table.layers()[str(WEDNESDAY)] == []
 
 
-def test_upserts_replace_by_key_and_are_folded_when_they_pile_up(spark, tmp_path, rows, monkeypatch):
+def test_upserts_replace_by_key_and_fold_when_they_pile_up(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr("buycast.sources.table.MAX_LAYERS", 2)
     table = Table(spark, str(tmp_path), key=["day"])
     table.upsert(rows((MONDAY, 5), (TUESDAY, 2)))
@@ -86,3 +86,13 @@ def test_temporary_settings_are_undone_after_an_error(spark):
     with pytest.raises(KeyError), temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         raise KeyError
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_only_crowded_partitions_are_folded(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("buycast.sources.table.MAX_LAYERS", 2)
+    table = Table(spark, str(tmp_path), partition_by="day", key=["day"])
+    table.upsert(rows((MONDAY, 1), (TUESDAY, 1)))
+    for amount in (2, 3):
+        table.upsert(rows((TUESDAY, amount)))
+    assert tuples(table.read()) == [(MONDAY, 1), (TUESDAY, 3)]
+    assert table.layers() == {str(MONDAY): [1], str(TUESDAY): [4]}
