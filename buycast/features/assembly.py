@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +60,10 @@ class Assembler:
         self._labelled = labelled
         self._blocks = {f"block_{n}": block for n, block in enumerate(blocks(task))}
         self._lookback = day_block(task.lookback_days, task).window
-        self._horizon = TimeWindow(timedelta(0), timedelta(days=task.horizon_days))
+        self._horizon = TimeWindow.next_days(task.horizon_days)
         windows = [block.window for block in self._blocks.values() if block.window]
         windows += [self._lookback, self._horizon] if labelled else [self._lookback]
-        self.grid = WindowGrid(list(dict.fromkeys(windows)), cutoffs, task)
+        self.grid = WindowGrid(windows, cutoffs, task)
 
     def rows(self, tallies: DataFrame, profiles: DataFrame) -> DataFrame:
         """The rows of a ``FeatureSet``, plus ``n_actions``: the user's actions in the lookback."""
@@ -82,18 +82,19 @@ class Assembler:
         )
 
     def describe(self, rows: DataFrame) -> FeatureSet:
-        return FeatureSet(rows, catalogue(self._task), tuple(self.grid.cutoffs), self._task)
+        return FeatureSet(rows, catalogue(self._task), self.grid.cutoffs, self._task)
 
     def _blocks_side_by_side(self, tallies: DataFrame) -> DataFrame:
         """One row per cutoff and user, with an array of values for each window's block."""
         windowed = {column: block for column, block in self._blocks.items() if block.window}
-        columns = {column: (b.window, _doubles(b.measures)) for column, b in windowed.items()}
+        columns = {
+            column: (block.window, _doubles(self.grid.measures[name] for name in block.measures))
+            for column, block in windowed.items()
+        }
         columns["n_actions"] = (self._lookback, "n_actions")
         if self._labelled:
             columns["purchases"] = (self._horizon, self._task.purchase_count_name)
-        measures = sorted({"n_actions"}.union(*(block.measures for block in windowed.values())))
-        measured = self.grid.measure_tallies(self.grid.merge(tallies), measures)
-        side_by_side = self.grid.side_by_side(measured, columns)
+        side_by_side = self.grid.side_by_side(self.grid.per_window(tallies), columns)
         if self._task.category is not None:
             return side_by_side
         # Blocks over all categories sit in a row without one; each category's row gets a copy.

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buycast.features.catalogue import DAY_MEASURES, RECENCIES, Block
-from buycast.functions.columns import array_of, named
+from buycast.functions.columns import array_of, named, pick
 from buycast.functions.time import Period, hours_between, time_literal
 from buycast.operators.skew import by_user
 from buycast.operators.slices import target_actions
@@ -23,27 +23,28 @@ def block_features(
     actions: DataFrame, block: Block, cutoff: date, task: Task = Task()
 ) -> DataFrame:
     """One block of the catalogue under its feature names, for each user active in its window."""
-    measured = WindowGrid([block.window], [cutoff], task).measure(actions, block.measures)
-    return measured.select(*task.keys, *named(**{block.prefix + m: m for m in block.measures}))
+    grid = WindowGrid([block.window], [cutoff], task)
+    columns = {block.prefix + name: grid.measures[name] for name in block.measures}
+    return grid.summarise(actions).select(*task.keys, *named(**columns))
 
 
 def day_windows(actions: DataFrame, cutoff: date, task: Task = Task()) -> DataFrame:
     """Counts by type, active days and buy days for each user and trailing day window."""
-    windows = {days: TimeWindow(timedelta(days=days)) for days in task.day_windows}
+    windows = {days: TimeWindow.last_days(days) for days in task.day_windows}
     measures = [*task.count_names, *DAY_MEASURES]
     return _row_per_window(actions, cutoff, task, "window_days", windows, measures)
 
 
 def hour_windows(actions: DataFrame, cutoff: date, task: Task = Task()) -> DataFrame:
     """Counts by type and active hours for each user and trailing hour window."""
-    windows = {hours: TimeWindow(timedelta(hours=hours)) for hours in task.hour_windows}
+    windows = {hours: TimeWindow(hours_before=hours) for hours in task.hour_windows}
     measures = [*task.count_names, "active_hours"]
     return _row_per_window(actions, cutoff, task, "window_hours", windows, measures)
 
 
 def item_windows(actions: DataFrame, cutoff: date, task: Task = Task()) -> DataFrame:
     """How each user's actions spread over the products they touched in each item window."""
-    windows = {days: TimeWindow(timedelta(days=days), by_item=True) for days in task.item_windows}
+    windows = {days: TimeWindow.last_days(days, by_item=True) for days in task.item_windows}
     measures = ["n_skus", *item_statistics(task)]
     on_products = actions.where("sku_id IS NOT NULL")
     return _row_per_window(on_products, cutoff, task, "window_days", windows, measures)
@@ -57,9 +58,9 @@ def _row_per_window(
     windows: dict[int, TimeWindow],
     measures: Sequence[str],
 ) -> DataFrame:
-    measured = WindowGrid(list(windows.values()), [cutoff], task).measure(actions, measures)
-    length = f"{array_of(windows)}[window_id] AS {length_column}"
-    return measured.selectExpr(*task.keys, length, *measures)
+    grid = WindowGrid(windows.values(), [cutoff], task)
+    columns = {length_column: f"{array_of(windows)}[window_id]", **pick(grid.measures, measures)}
+    return grid.summarise(actions).select(*task.keys, *named(**columns))
 
 
 def item_counts(actions: DataFrame, period: Period, task: Task = Task()) -> DataFrame:
@@ -100,13 +101,13 @@ def latest_actions(actions: DataFrame, cutoff: date, task: Task = Task()) -> Dat
 
 def daily_snapshots(actions: DataFrame, cutoffs: Sequence[date], task: Task = Task()) -> DataFrame:
     """Each candidate's counts and days over the lookback, and their recencies over the history."""
-    lookback, history = TimeWindow(timedelta(days=task.lookback_days)), TimeWindow()
+    lookback, history = TimeWindow.last_days(task.lookback_days), TimeWindow()
     grid = WindowGrid([lookback, history], cutoffs, task)
-    columns = {name: (lookback, name) for name in (*task.count_names, *DAY_MEASURES)}
-    columns |= {name: (history, name) for name in RECENCIES}
+    columns = {name: (lookback, grid.measures[name]) for name in (*task.count_names, *DAY_MEASURES)}
+    columns |= {name: (history, grid.measures[name]) for name in RECENCIES}
 
     def snapshot(rows: DataFrame) -> DataFrame:
-        return grid.side_by_side(grid.measure_tallies(grid.spread(rows), list(columns)), columns)
+        return grid.side_by_side(grid.per_window(grid.spread(rows)), columns)
 
     return by_user(grid.relevant(actions), snapshot).where("active_days > 0")
 
@@ -120,16 +121,15 @@ def compact_training_set(
     (null if they were idle), the hours since their last event, and their label.
     """
     task = layout.task(like)
-    recent = TimeWindow(timedelta(days=recent_days))
-    lookback = TimeWindow(timedelta(days=task.lookback_days))
-    horizon = TimeWindow(timedelta(0), timedelta(days=task.horizon_days))
+    recent = TimeWindow.last_days(recent_days)
+    lookback = TimeWindow.last_days(task.lookback_days)
+    horizon = TimeWindow.next_days(task.horizon_days)
     grid = WindowGrid([recent, lookback, horizon], [cutoff], task)
     columns = {
         **{f"n_{word}": (recent, name) for word, name in zip(layout.vocabulary, task.count_names)},
-        **{name: (recent, name) for name in DAY_MEASURES},
-        "active_last": (lookback, "active_last"),
+        **{name: (recent, grid.measures[name]) for name in DAY_MEASURES},
+        "active_last": (lookback, grid.measures["active_last"]),
         "label": (horizon, f"if({task.purchase_count_name} > 0, 1, 0)"),
     }
-    measures = [*task.count_names, *DAY_MEASURES, "active_last"]
-    users = grid.side_by_side(grid.measure(layout.as_actions(events), measures), columns)
+    users = grid.side_by_side(grid.summarise(layout.as_actions(events)), columns)
     return users.where("active_last IS NOT NULL").fillna({"label": 0}).drop("cutoff")

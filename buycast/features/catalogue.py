@@ -7,11 +7,10 @@ cutoffs always line up. The default task has 194 behaviour features and 12 profi
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import NamedTuple
 
 from buycast.operators.profiles import indicator_names
-from buycast.operators.tallies import item_statistics
+from buycast.operators.tallies import conversion_ratios, item_statistics
 from buycast.operators.windows import TimeWindow
 from buycast.settings import Task
 
@@ -49,19 +48,19 @@ class Block:
 
 
 def last_day_block(task: Task) -> Block:
-    window = TimeWindow(timedelta(days=1), by_item=True)
+    window = TimeWindow.last_days(1, by_item=True)
     return Block("day", "1_day_user_", window, (*task.count_names, "active_hours", "product_nums"))
 
 
 def day_block(days: int, task: Task) -> Block:
-    window = TimeWindow(timedelta(days=days), by_item=days in task.item_windows)
+    window = TimeWindow.last_days(days, by_item=days in task.item_windows)
     spread = item_statistics(task) if window.by_item else ()
     return Block("day", f"{days}_day_user_", window, (*task.count_names, *spread, *DAY_MEASURES))
 
 
 def hour_block(hours: int, task: Task) -> Block:
     """Active hours are hours of the day, so a window longer than a day still has at most 24."""
-    window = TimeWindow(timedelta(hours=hours))
+    window = TimeWindow(hours_before=hours)
     return Block("hour", f"{hours}_h_user_", window, (*task.count_names, "active_hours"))
 
 
@@ -71,7 +70,7 @@ def profile_block() -> Block:
 
 
 def cumulative_block(task: Task) -> Block:
-    totals = (*task.count_names, *task.ratio_names, *DAY_MEASURES, *RECENCIES)
+    totals = (*task.count_names, *conversion_ratios(task), *DAY_MEASURES, *RECENCIES)
     return Block("cumulative", "user_", TimeWindow(by_item=True), (*totals, *item_statistics(task)))
 
 

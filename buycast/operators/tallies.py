@@ -3,7 +3,7 @@
 An action is a tally of one. Counts merge by sum, last times by maximum, and the sets of active
 days and hours are bit masks that merge by OR. Distinct counts therefore stay exact while Spark
 combines rows before each shuffle, and the same summaries serve as the state of incremental and
-streaming jobs.
+streaming jobs. Features are read off a tally once all merging is done.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from buycast.functions.columns import named
 from buycast.functions.rates import conversion_ratio
@@ -34,35 +34,46 @@ def type_counts(task: Task) -> dict[str, str]:
     return {f"action_{code}": f"count_if(action_type = {code})" for code in task.action_types}
 
 
-def count_measures(task: Task, total: str = "sum({})") -> dict[str, str]:
-    """Aggregates over partial type counts: their totals and the conversion ratios of those."""
-    counts = {name: total.format(name) for name in task.count_names}
-    purchases = counts[task.purchase_count_name]
-    return counts | {
-        name: conversion_ratio(purchases, counts[f"action_{code}"])
-        for name, code in zip(task.ratio_names, task.ratio_types)
+def conversion_ratios(task: Task, prefix: str = "") -> dict[str, str]:
+    """Expressions over the counts by type: purchases per action of each ratio type."""
+    purchases = prefix + task.purchase_count_name
+    return {
+        f"action_{code}_ratio": conversion_ratio(purchases, f"{prefix}action_{code}")
+        for code in task.ratio_types
     }
 
 
-def item_statistics(task: Task) -> dict[str, str]:
-    """Aggregates over one tally per product that tell how actions spread over the products.
+def item_moments(task: Task) -> dict[str, str]:
+    """Aggregates over one tally per product, from which ``item_statistics`` follow.
 
-    The mean, maximum, minimum and sample variance are taken of each type's count and of their
-    total. Tallies without a product are left out. The variance comes from sums of whole numbers,
-    so unlike ``var_samp`` its last digits do not vary with the order of the rows.
+    Tallies without a product are left out.
     """
     counts = {name: name for name in task.count_names}
     counts["action_sum"] = " + ".join(task.count_names)
+    moments = {"total": "sum({})", "squares": "sum(pow({}, 2))", "max": "max({})", "min": "min({})"}
+    return {"n_skus": "count(sku_id)"} | {
+        f"{name}_{moment}": sql.format(f"if(sku_id IS NULL, NULL, {count})")
+        for name, count in counts.items()
+        for moment, sql in moments.items()
+    }
+
+
+def item_statistics(task: Task) -> dict[str, str]:
+    """Mean, maximum, minimum and sample variance over products of each count and of their sum.
+
+    The variance comes from sums of whole numbers, so unlike that of ``var_samp`` its last digits
+    do not vary with the order of the rows.
+    """
     statistics = {
-        "avg": "try_divide(sum({x}), {n})",
-        "max": "max({x})",
-        "min": "min({x})",
-        "var": "try_divide(abs({n} * sum(pow({x}, 2)) - pow(sum({x}), 2)), {n} * ({n} - 1D))",
+        "avg": "try_divide({0}_total, n_skus)",
+        "max": "{0}_max",
+        "min": "{0}_min",
+        "var": "try_divide(abs(n_skus * {0}_squares - pow({0}_total, 2)), n_skus * (n_skus - 1D))",
     }
     return {
-        f"{name}_{suffix}": sql.format(x=f"if(sku_id IS NULL, NULL, {count})", n="count(sku_id)")
-        for suffix, sql in statistics.items()
-        for name, count in counts.items()
+        f"{name}_{statistic}": sql.format(name)
+        for statistic, sql in statistics.items()
+        for name in (*task.count_names, "action_sum")
     }
 
 
@@ -78,39 +89,38 @@ class Tally:
         seeds = (f"{part.of_action} AS {name}" for name, part in self._parts().items())
         return actions.selectExpr("*", *seeds)
 
-    def merge(self, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One tally for each value of ``keys``."""
-        merged = {name: f"{part.merged_by}({name})" for name, part in self._parts().items()}
-        return tallies.groupBy(*keys).agg(*named(**merged))
+    def merge(self, tallies: DataFrame, keys: Sequence[Column | str], **more: str) -> DataFrame:
+        """One tally for each value of ``keys``, beside any ``more`` aggregates."""
+        return tallies.groupBy(*keys).agg(*named(**self.aggregates(), **more))
 
-    def measures(self, cutoff: str = "cutoff", only: str | None = None) -> dict[str, str]:
-        """Aggregates that turn a group of tallies into features.
+    def aggregates(self, prefix: str = "", only: str | None = None) -> dict[str, str]:
+        """Aggregates that merge the tallies which meet ``only``; they are null if none does."""
+        clause = f" FILTER (WHERE {only})" if only else ""
+        parts = self._parts().items()
+        return {prefix + name: f"{part.merged_by}({name}){clause}" for name, part in parts}
+
+    def measures(self, cutoff: str = "cutoff", prefix: str = "") -> dict[str, str]:
+        """Expressions that read features off a merged tally.
 
         Args:
             cutoff: The date, as SQL, to which recencies are measured in whole hours.
-            only: A condition that tallies must meet. If none does, every measure is null.
+            prefix: What the names of the tally's columns start with.
         """
-        parts = self._parts()
-        clause = f" FILTER (WHERE {only})" if only else ""
-
-        def merged(name: str) -> str:
-            return f"{parts[name].merged_by}({name}){clause}"
 
-        def distinct(*masks: str) -> str:
-            bits = " + ".join(f"coalesce(bit_count({merged(mask)}), 0L)" for mask in masks)
-            return f"nullif({bits}, 0)"
+        def bits_set(*masks: str) -> str:
+            counts = (f"coalesce(bit_count({prefix}{mask}), 0L)" for mask in masks)
+            return f"nullif({' + '.join(counts)}, 0)"
 
+        as_they_are = ("n_actions", *self.task.count_names, "last_action", "last_buy")
         now = f"CAST({cutoff} AS TIMESTAMP_NTZ)"
         return {
-            "n_actions": merged("n_actions"),
-            **count_measures(self.task, "sum({})" + clause),
-            "active_hours": distinct("hour_mask"),
-            "active_days": distinct(*(f"day_mask_{n}" for n in self._mask_numbers())),
-            "buy_days": distinct(*(f"buy_mask_{n}" for n in self._mask_numbers())),
-            "last_action": merged("last_action"),
-            "last_buy": merged("last_buy"),
-            "active_last": hours_between(merged("last_action"), now),
-            "buy_last": hours_between(merged("last_buy"), now),
+            **{name: prefix + name for name in as_they_are},
+            **conversion_ratios(self.task, prefix),
+            "active_hours": bits_set("hour_mask"),
+            "active_days": bits_set(*(f"day_mask_{n}" for n in self._mask_numbers())),
+            "buy_days": bits_set(*(f"buy_mask_{n}" for n in self._mask_numbers())),
+            "active_last": hours_between(f"{prefix}last_action", now),
+            "buy_last": hours_between(f"{prefix}last_buy", now),
         }
 
     def _mask_numbers(self) -> range:

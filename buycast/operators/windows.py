@@ -6,17 +6,17 @@ windows that hold it, and the copies are combined at once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buycast.functions.columns import inline_rows, named, pick
+from buycast.functions.columns import array_of, named
 from buycast.functions.time import Period, as_moment, date_literal, time_literal
 from buycast.operators.slices import during
-from buycast.operators.tallies import Tally, item_statistics
+from buycast.operators.tallies import Tally, item_moments, item_statistics
 from buycast.settings import Task
 
 
@@ -25,111 +25,128 @@ class TimeWindow:
     """A period relative to a cutoff.
 
     Attributes:
-        before: How long before the cutoff it starts; ``None`` is the start of the history.
-        after: How long after the cutoff it ends. Only labels may look past the cutoff.
+        hours_before: How long before the cutoff it starts; ``None`` is the start of the history.
+        hours_after: How long after the cutoff it ends. Only labels may look past the cutoff.
         by_item: Whether statistics over products are measured in it.
         all_categories: Whether it holds the user's actions in any category.
     """
 
-    before: timedelta | None = None
-    after: timedelta = timedelta(0)
+    hours_before: int | None = None
+    hours_after: int = 0
     by_item: bool = False
     all_categories: bool = False
 
-    def at(self, cutoff: date, task: Task) -> Period:
-        moment = as_moment(cutoff)
-        start = task.history_start if self.before is None else moment - self.before
-        return Period(start, moment + self.after)
+    @classmethod
+    def last_days(cls, days: int, by_item: bool = False) -> TimeWindow:
+        return cls(hours_before=24 * days, by_item=by_item)
 
+    @classmethod
+    def next_days(cls, days: int) -> TimeWindow:
+        return cls(hours_before=0, hours_after=24 * days)
 
-@dataclass(frozen=True)
-class WindowGrid:
-    """Every window at every cutoff. Results name a window by its position, ``window_id``."""
+    def at(self, cutoff: date, task: Task) -> Period:
+        end = as_moment(cutoff) + timedelta(hours=self.hours_after)
+        if self.hours_before is None:
+            return Period(task.history_start, end)
+        return Period(as_moment(cutoff) - timedelta(hours=self.hours_before), end)
 
-    windows: Sequence[TimeWindow]
-    cutoffs: Sequence[date]
-    task: Task
+    def holds(self, hour: int) -> bool:
+        """Whether it can hold the hour that starts so many hours after the cutoff."""
+        has_started = self.hours_before is None or hour >= -self.hours_before
+        return has_started and hour < self.hours_after
 
-    def __post_init__(self) -> None:
-        if not self.cutoffs or len(set(self.cutoffs)) < len(self.cutoffs):
-            raise ValueError("give at least one cutoff, and none twice")
 
-    @property
-    def keys(self) -> list[str]:
-        return ["cutoff", *self.task.keys, "window_id"]
+class WindowGrid:
+    """Every window at every cutoff. Results name a window by its position, ``window_id``.
 
-    @property
-    def tally(self) -> Tally:
-        periods = (w.at(cutoff, self.task) for cutoff in self.cutoffs for w in self.windows)
-        return Tally(self.task, Period.covering(periods))
+    The steps are ``relevant``, ``spread``, ``per_window`` and, for wide rows, ``side_by_side``.
 
-    def measure(self, actions: DataFrame, names: Sequence[str]) -> DataFrame:
-        """The named measures, one row per user and window in which the user acted."""
-        tallies = self.spread(self.relevant(actions))
-        if any(window.by_item for window in self.windows):
-            tallies = self.merge(tallies)
-        return self.measure_tallies(tallies, names)
+    Attributes:
+        measures: The SQL of each measure over a row of ``per_window``.
+    """
+
+    def __init__(self, windows: Iterable[TimeWindow], cutoffs: Sequence[date], task: Task) -> None:
+        if not cutoffs or len(set(cutoffs)) < len(cutoffs):
+            raise ValueError("give at least one cutoff, and none twice")
+        self.windows = list(dict.fromkeys(windows))
+        self.cutoffs = tuple(cutoffs)
+        self.task = task
+        self._keys = ["cutoff", *task.keys, "window_id"]
+        periods = (window.at(cutoff, task) for cutoff in cutoffs for window in self.windows)
+        self._tally = Tally(task, Period.covering(periods))
+        self.measures = {
+            **self._tally.measures(),
+            **item_statistics(task),
+            "n_skus": "n_skus",
+            "product_nums": "nullif(n_skus, 0)",
+        }
 
     def relevant(self, actions: DataFrame) -> DataFrame:
-        """The rows and values that some window needs."""
-        rows = during(actions, self.tally.period).where("user_id IS NOT NULL")
+        """The rows that some window needs. Outside the target, ``cate`` and ``sku_id`` are null."""
+        rows = during(actions, self._tally.period).where("user_id IS NOT NULL")
         if not any(window.all_categories for window in self.windows):
             rows = rows.where(self.task.is_target)
         in_target = (f"if({self.task.is_target}, {c}, NULL) AS {c}" for c in ("cate", "sku_id"))
         return rows.selectExpr("user_id", "action_time", "action_type", *in_target)
 
     def spread(self, relevant: DataFrame) -> DataFrame:
-        """One tally for each relevant action and each window that holds it."""
-        cells = [
-            {
-                "cutoff": date_literal(cutoff),
-                "window_id": window_id,
-                "opens": time_literal(window.at(cutoff, self.task).start),
-                "closes": time_literal(window.at(cutoff, self.task).end),
-                "by_item": window.by_item,
-                "all_categories": window.all_categories,
-            }
-            for cutoff in self.cutoffs
-            for window_id, window in enumerate(self.windows)
-        ]
+        """One tally for each relevant action, cutoff and window that holds the action."""
+        epoch_hour = "24 * unix_date(date(action_time)) + hour(action_time)"
+        overall = [window for window in self.windows if window.all_categories]
+        window_ids = f"if(cate IS NULL, {self._holding(overall)}, {self._holding(self.windows)})"
+        is_history = self._is_one_of(w for w in self.windows if w.hours_before is None)
+        is_by_item = self._is_one_of(w for w in self.windows if w.by_item)
         return (
-            self.tally.of_each(relevant)
-            .select("*", inline_rows(cells))
-            .where(
-                "action_time >= opens AND action_time < closes "
-                "AND (all_categories OR cate IS NOT NULL)"
-            )
+            self._tally.of_each(relevant.selectExpr("*", f"{epoch_hour} AS epoch_hour"))
+            .selectExpr("*", f"explode({array_of(map(date_literal, self.cutoffs))}) AS cutoff")
+            .selectExpr("*", "epoch_hour - 24 * unix_date(cutoff) AS hour")
+            .selectExpr("*", f"explode({window_ids}) AS window_id")
+            .where(f"action_time >= {time_literal(self.task.history_start)} OR NOT {is_history}")
             .withColumns(
                 {
-                    "sku_id": F.expr("if(by_item, sku_id, NULL)"),
-                    "cate": F.expr("if(all_categories, NULL, cate)"),
+                    "sku_id": F.expr(f"if({is_by_item}, sku_id, NULL)"),
+                    "cate": F.expr(f"if({self._is_one_of(overall)}, NULL, cate)"),
                 }
             )
         )
 
-    def merge(self, tallies: DataFrame) -> DataFrame:
-        """One tally per user, window and, where the window tells them apart, product."""
-        return self.tally.merge(tallies, [*self.keys, "sku_id"])
-
-    def measure_tallies(self, tallies: DataFrame, names: Sequence[str]) -> DataFrame:
-        """The named measures. Those over products need tallies that went through ``merge``."""
-        measures = {
-            **self.tally.measures(),
-            **item_statistics(self.task),
-            "n_skus": "count(sku_id)",
-            "product_nums": "nullif(count(sku_id), 0)",
-        }
-        return tallies.groupBy(*self.keys).agg(*named(**pick(measures, names)))
+    def per_item(self, tallies: DataFrame) -> DataFrame:
+        """One tally per cutoff, user, window and, where the window tells them apart, product."""
+        return self._tally.merge(tallies, [*self._keys, "sku_id"])
+
+    def per_window(self, tallies: DataFrame) -> DataFrame:
+        """One tally per cutoff, user and window in which the user acted."""
+        if not any(window.by_item for window in self.windows):
+            return self._tally.merge(tallies, self._keys)
+        return self._tally.merge(self.per_item(tallies), self._keys, **item_moments(self.task))
+
+    def summarise(self, actions: DataFrame) -> DataFrame:
+        """All steps from the log up to ``per_window``."""
+        return self.per_window(self.spread(self.relevant(actions)))
 
     def side_by_side(
-        self, measured: DataFrame, columns: Mapping[str, tuple[TimeWindow, str]]
+        self, per_window: DataFrame, columns: Mapping[str, tuple[TimeWindow, str]]
     ) -> DataFrame:
-        """One row per cutoff and user. Each column is SQL over the measures of one window.
+        """One row per cutoff and user. Each column is SQL over the row of one window.
 
         It is null for a user who did not act in that window.
         """
         taken = {
-            name: f"last({sql}) FILTER (WHERE window_id = {self.windows.index(window)})"
+            name: f"last({sql}) FILTER (WHERE {self._is_one_of([window])})"
             for name, (window, sql) in columns.items()
         }
-        return measured.groupBy("cutoff", *self.task.keys).agg(*named(**taken))
+        return per_window.groupBy("cutoff", *self.task.keys).agg(*named(**taken))
+
+    def _holding(self, windows: Sequence[TimeWindow]) -> str:
+        """SQL for the ids of those ``windows`` that hold ``hour``, counted from the cutoff."""
+        bounds = {0}.union(*((-(w.hours_before or 0), w.hours_after) for w in windows))
+        branches = (
+            f"WHEN hour < {bound} "
+            f"THEN {array_of(self.windows.index(w) for w in windows if w.holds(bound - 1))}"
+            for bound in sorted(bounds)
+        )
+        return f"CASE {' '.join(branches)} END"
+
+    def _is_one_of(self, windows: Iterable[TimeWindow]) -> str:
+        ids = ", ".join(str(self.windows.index(window)) for window in windows)
+        return f"window_id IN ({ids})" if ids else "false"

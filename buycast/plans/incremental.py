@@ -11,7 +11,7 @@ from buycast.features.catalogue import cumulative_block
 from buycast.functions.columns import named
 from buycast.functions.time import Period, date_literal
 from buycast.operators.slices import DATE_COLUMN, target_actions, with_action_date
-from buycast.operators.tallies import Tally, item_statistics, type_counts
+from buycast.operators.tallies import Tally, item_moments, item_statistics, type_counts
 from buycast.settings import Task
 from buycast.sources.scratch import materialize
 from buycast.sources.table import Table
@@ -92,4 +92,5 @@ class CumulativeState:
         measures = tally.measures(date_literal(cutoff)) | item_statistics(self._task)
         block = cumulative_block(self._task)
         columns = {block.prefix + name: measures[name] for name in block.measures}
-        return state.groupBy(*self._task.keys).agg(*named(**columns))
+        users = tally.merge(state, self._task.keys, **item_moments(self._task))
+        return users.select(*self._task.keys, *named(**columns))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buycast.features.blocks import daily_snapshots
 from buycast.functions.columns import named
@@ -60,33 +61,34 @@ class RepairableSnapshot:
     def save(self, actions: DataFrame) -> None:
         """Save the snapshot of the actions that were received before the cutoff."""
         in_time, _ = deliveries(actions, [self._cutoff])
-        self._known.replace(self._tally.merge(self._tallies(in_time), self._task.keys))
-        by_user = self._known.read().groupBy(*self._task.keys)
-        self.table.replace(by_user.agg(*named(**self._features())))
+        self._known.replace(self._tallies(in_time, is_late=False))
+        self.table.replace(self._known.read().select(*self._task.keys, *named(**self._features())))
 
     def repair(self, actions: DataFrame) -> DataFrame:
         """Upsert the users with late actions, and return their ``old_`` and ``new_`` values."""
+        keys = self._task.keys
         _, late = deliveries(actions, [self._cutoff])
-        late = self._tally.merge(self._tallies(late), self._task.keys)
-        old = {f"old_{name}": sql for name, sql in self._features(only="NOT is_late").items()}
-        new = {f"new_{name}": sql for name, sql in self._features().items()}
+        tallies = self._known.read().unionByName(self._tallies(late, is_late=True))
+        columns = {
+            "change_kind": "if(known_n_actions IS NULL, 'inserted', 'updated')",
+            **{f"old_{name}": sql for name, sql in self._features("known_").items()},
+            **{f"new_{name}": sql for name, sql in self._features().items()},
+        }
         changes = materialize(
-            self._known.read()
-            .selectExpr("*", "false AS is_late")
-            .unionByName(late.selectExpr("*", "true AS is_late"))
-            .groupBy(*self._task.keys)
-            .agg(*named(change_kind="if(bool_and(is_late), 'inserted', 'updated')", **old, **new))
-            .where("NOT old_actions <=> new_actions")
+            self._tally.merge(tallies, keys, **self._tally.aggregates("known_", only="NOT is_late"))
+            .where("n_actions > coalesce(known_n_actions, 0)")
+            .select(*keys, *named(**columns))
         )
-        repaired = named(**{name: f"new_{name}" for name in self._features()})
-        self.table.upsert(changes.select(*self._task.keys, *repaired))
+        repaired = {name: f"new_{name}" for name in self._features()}
+        self.table.upsert(changes.select(*keys, *named(**repaired)))
         return changes
 
-    def _tallies(self, actions: DataFrame) -> DataFrame:
-        return self._tally.of_each(target_actions(actions, self._tally.period, self._task))
+    def _tallies(self, actions: DataFrame, is_late: bool) -> DataFrame:
+        each = self._tally.of_each(target_actions(actions, self._tally.period, self._task))
+        return self._tally.merge(each, self._task.keys).withColumn("is_late", F.lit(is_late))
 
-    def _features(self, only: str | None = None) -> dict[str, str]:
-        measures = self._tally.measures(date_literal(self._cutoff), only)
+    def _features(self, prefix: str = "") -> dict[str, str]:
+        measures = self._tally.measures(date_literal(self._cutoff), prefix)
         return {
             "actions": measures["n_actions"],
             "buys": measures[self._task.purchase_count_name],

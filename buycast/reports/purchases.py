@@ -13,7 +13,7 @@ from buycast.operators.candidates import buyers, daily_cases, label, positive_we
 from buycast.operators.frames import for_every
 from buycast.operators.profiles import profile_code
 from buycast.operators.slices import during, target_actions
-from buycast.operators.tallies import count_measures, type_counts
+from buycast.operators.tallies import conversion_ratios, type_counts
 from buycast.settings import Task
 
 _USER_AND_PRODUCT = ["cate", "sku_id", "user_id"]
@@ -111,8 +111,9 @@ def product_conversion(actions: DataFrame, period: Period, task: Task = Task())
         .groupBy("cate", "sku_id")
         .agg(
             *named(n_users="count(*)", n_buyers=f"count_if({task.purchase_count_name} > 0)"),
-            *named(**count_measures(task)),
+            *named(**{name: f"sum({name})" for name in task.count_names}),
         )
+        .select("*", *named(**conversion_ratios(task)))
     )
 
 

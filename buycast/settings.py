@@ -82,10 +82,6 @@ class Task:
     def purchase_count_name(self) -> str:
         return f"action_{self.purchase_type}"
 
-    @property
-    def ratio_names(self) -> list[str]:
-        return [f"action_{code}_ratio" for code in self.ratio_types]
-
     def require_one_category(self) -> None:
         if self.category is None:
             raise ValueError("this job ranks the users of one category; name it in the task")

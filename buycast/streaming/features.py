@@ -87,13 +87,11 @@ class TrailingHourFeatures(StreamJob):
         self._features = Table(spark, f"{path}/hour_features", key=["window_end", *task.keys])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        tallies = self._tally.of_each(target_actions(stream, self._tally.period, self.task))
+        windows = self._tally.merge(tallies, [self._window, *self.task.keys])
         measures = pick(self._tally.measures(), [*self.task.count_names, "active_hours"])
-        features = (
-            self._tally.of_each(target_actions(stream, self._tally.period, self.task))
-            .groupBy(self._window, *self.task.keys)
-            .agg(*named(**measures))
-            .selectExpr("window.end AS window_end", *self.task.keys, *measures)
-        )
+        window_end = F.col("window.end").alias("window_end")
+        features = windows.select(window_end, *self.task.keys, *named(**measures))
         return {"hour_features": upsert_changes(features, self._features)}
 
     def read(self) -> DataFrame:
@@ -110,22 +108,17 @@ class UserState(StreamJob):
         self._users = Table(spark, f"{path}/user_state", key=["user_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        overall = self._tally.measures()
-        in_category = pick(
-            self._tally.measures(only=self.task.is_target),
-            [*self.task.count_names, "active_days", "last_action", "buy_days", "last_buy"],
-        )
-        users = (
-            self._tally.of_each(during(stream, self._tally.period).where("user_id IS NOT NULL"))
-            .groupBy("user_id")
-            .agg(
-                *named(
-                    all_active_days=overall["active_days"],
-                    all_last_action=overall["last_action"],
-                    **in_category,
-                )
-            )
+        tally = self._tally
+        overall, in_category = tally.measures(), tally.measures(prefix="target_")
+        columns = named(
+            all_active_days=overall["active_days"],
+            all_last_action=overall["last_action"],
+            **pick(in_category, self.task.count_names),
+            **pick(in_category, ["active_days", "last_action", "buy_days", "last_buy"]),
         )
+        tallies = tally.of_each(during(stream, tally.period).where("user_id IS NOT NULL"))
+        target = tally.aggregates("target_", only=self.task.is_target)
+        users = tally.merge(tallies, ["user_id"], **target).select("user_id", *columns)
         return {"user_state": upsert_changes(users, self._users)}
 
     def read(self) -> DataFrame:

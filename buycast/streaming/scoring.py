@@ -47,8 +47,8 @@ class LiveScores(StreamJob):
 
     def _rescore(self, actions: DataFrame, batch_id: int) -> None:
         grid = self._assembler.grid
-        arrived = materialize(grid.merge(grid.spread(actions)))
-        append_once(self._tallies, arrived, batch_id, compact=grid.merge)
+        arrived = materialize(grid.per_item(grid.spread(actions)))
+        append_once(self._tallies, arrived, batch_id, compact=grid.per_item)
         changed = arrived.select("user_id").distinct()
         tallies = lookup_join(self._tallies.read(), changed, ["user_id"], "sku_id", how="semi")
         candidates = self._assembler.describe(self._assembler.rows(tallies, self._profiles))
