@@ -6,15 +6,14 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """Rows held in Python as a table. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows, strict=True)) or [() for _ in struct]
+    return spark.createDataFrame(pa.table(columns, names=struct.names), struct)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

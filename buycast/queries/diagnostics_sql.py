@@ -1,4 +1,4 @@
-"""What the feature checks return, stated in SQL."""
+"""What the feature checks return for a set that has candidates, stated in SQL."""
 
 from buycast.queries.datasets_sql import named_features
 from buycast.queries.shop_sql import cutoffs

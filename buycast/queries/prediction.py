@@ -41,7 +41,11 @@ def forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every submitted user, the three features each that raised and lowered the score most."""
+    """For every submitted user, the three features each that raised and lowered the score most.
+
+    One row per user, ``direction`` and ``strength`` (1 is the strongest), with the ``feature``, its
+    value, and its ``contribution`` to the user's log odds over ``base_log_odds``.
+    """
     return FORECAST.explain(*shop.actions_and_profiles(spark, data_dir))
 
 

@@ -1,5 +1,7 @@
 """The profile files: GBK-encoded CSV in which a user may come several times."""
 
+import threading
+
 from pyspark.sql import DataFrame
 
 from buycast.functions.columns import named
@@ -19,6 +21,7 @@ _LENIENT_DECODING = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 # What Java decodes bytes outside GBK proper to: the replacement, private-use and euro characters.
 _NOT_GBK = r"[\x{FFFD}\p{Co}\x{20AC}]"
@@ -26,7 +29,7 @@ _NOT_GBK = r"[\x{FFFD}\p{Co}\x{20AC}]"
 
 def decode_gbk(lines: DataFrame) -> DataFrame:
     """Add ``line_text``: the decoded ``line_bytes``, or null if they are not GBK."""
-    with temporary_settings(lines.sparkSession, _LENIENT_DECODING):
+    with _SETTINGS_LOCK, temporary_settings(lines.sparkSession, _LENIENT_DECODING):
         decoded = lines.selectExpr("*", "decode(line_bytes, 'GBK') AS decoded")
     # Java reads the bytes A8 92 as the earth sign; other GBK tables have the circled plus there.
     text = f"if(decoded RLIKE r'{_NOT_GBK}', NULL, replace(decoded, '♁', '⊕'))"
