@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from buycast.errors import FeatureMismatchError
 from buycast.features.catalogue import Feature, catalogue
 from buycast.functions.columns import array_of
-from buycast.functions.time import date_literal
+from buycast.functions.time import is_cutoff
 from buycast.settings import Task
 from buycast.sources.scratch import materialize
 
@@ -78,8 +78,7 @@ class FeatureSet:
         """The part of the set that belongs to some of its cutoffs."""
         if not set(cutoffs) <= set(self.cutoffs):
             raise ValueError(f"the set was built for {self.cutoffs}, not for all of {cutoffs}")
-        rows = self.rows.where(f"cutoff IN ({', '.join(map(date_literal, cutoffs))})")
-        return replace(self, rows=rows, cutoffs=cutoffs)
+        return replace(self, rows=self.rows.where(is_cutoff(*cutoffs)), cutoffs=cutoffs)
 
     def without(self, family: str) -> FeatureSet:
         """The same rows without one family of features."""

@@ -25,6 +25,11 @@ def time_literal(moment: date) -> str:
     return f"TIMESTAMP_NTZ '{as_moment(moment)}'"
 
 
+def is_cutoff(*days: date) -> str:
+    """A predicate for the rows of the given cutoffs."""
+    return f"cutoff IN ({', '.join(map(date_literal, days))})"
+
+
 def hours_between(start: str, end: str) -> str:
     """Elapsed hours, truncated.
 

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from buycast.functions.columns import array_of
-from buycast.functions.time import Period, date_literal
+from buycast.functions.time import Period, is_cutoff
 from buycast.models.fitting import (
     ClassBalance,
     arranged_for_fitting,
@@ -55,12 +55,12 @@ def linear_scores(
     require_labels_known(task.labels_end(train_cutoff), score_cutoff)
     rows = materialize(log_counts(actions, [train_cutoff, score_cutoff], window_days, task))
     rows = rows.withColumn("features", array_to_vector("inputs")).drop("inputs")
-    training = rows.where(f"cutoff = {date_literal(train_cutoff)}")
+    training = rows.where(is_cutoff(train_cutoff))
     balance = ClassBalance.of(training)
     examples = training.withColumn("weight", balance.weight())
     # MLlib's penalty is half of regParam times the sum of squares.
     model = LogisticRegression(
         weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=300
     ).fit(arranged_for_fitting(examples, task.keys, balance.n_rows))
-    scored = model.transform(rows.where(f"cutoff = {date_literal(score_cutoff)}"))
+    scored = model.transform(rows.where(is_cutoff(score_cutoff)))
     return scored.select(*task.keys, purchase_probability(), "label")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buycast.functions.columns import inline_rows, named
-from buycast.functions.time import Period, date_literal, hours_between, time_literal
+from buycast.functions.time import Period, date_literal, hours_between, is_cutoff, time_literal
 from buycast.operators.slices import target_actions, target_purchases
 from buycast.settings import Task
 
@@ -48,14 +48,11 @@ def candidates(actions: DataFrame, cutoffs: Sequence[date], task: Task = Task())
 
 def buyers(actions: DataFrame, cutoffs: Sequence[date], task: Task = Task()) -> DataFrame:
     """Each cutoff's buyers, candidates or not, with their ``n_purchases`` in the horizon."""
-    horizons = (
-        {"cutoff": date_literal(cutoff), "in_horizon": task.horizon(cutoff).holds()}
-        for cutoff in cutoffs
-    )
+    reached = f"sequence(date(action_time) - {task.horizon_days - 1}, date(action_time))"
     return (
         target_purchases(actions, Period.covering(map(task.horizon, cutoffs)), task)
-        .select(*task.keys, inline_rows(horizons))
-        .where("in_horizon")
+        .selectExpr(*task.keys, f"explode({reached}) AS cutoff")
+        .where(is_cutoff(*cutoffs))
         .groupBy("cutoff", *task.keys)
         .agg(*named(n_purchases="count(*)"))
     )

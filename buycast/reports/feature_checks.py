@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from buycast.features.feature_set import FeatureSet
 from buycast.functions.columns import array_of, named
-from buycast.functions.time import date_literal
+from buycast.functions.time import is_cutoff
 from buycast.operators.frames import for_every, small_table
 from buycast.operators.metrics import roc_auc
 from buycast.operators.ranking import running_totals
@@ -80,11 +80,11 @@ def label_auc(training: FeatureSet) -> DataFrame:
 
 def drift(features: FeatureSet, train_cutoff: date, score_cutoff: date) -> DataFrame:
     """Each feature's null shares at two cutoffs of a set, and their Kolmogorov-Smirnov distance."""
-    sides = {"train": date_literal(train_cutoff), "score": date_literal(score_cutoff)}
+    sides = {"train": is_cutoff(train_cutoff), "score": is_cutoff(score_cutoff)}
     histogram = (
         _values(features, "cutoff")
         .groupBy("position", *named(sort_key=_SORT_KEY))
-        .agg(*named(**{side: f"count_if(cutoff = {cutoff})" for side, cutoff in sides.items()}))
+        .agg(*named(**{side: f"count_if({is_side})" for side, is_side in sides.items()}))
     )
     steps = running_totals(
         histogram, ["sort_key"], ["position"], sums={f"{side}_so_far": side for side in sides}

@@ -8,13 +8,25 @@ from buycast.queries import shop
 from buycast.session import temporary_settings
 from tests.messy_shop import write_messy_shop
 
+# Many short queries finish sooner without the optimising compiler and with generated code kept.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session whose zone changes to daylight saving in the season, which must never matter."""
     return (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config(map=QUICK_ON_SMALL_DATA)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
