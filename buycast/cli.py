@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buycast.errors import RefusedInputError
 from buycast.models.inspection import importances
 from buycast.operators.metrics import list_quality
 from buycast.operators.slices import target_purchases
@@ -144,4 +145,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("buycast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("buycast").getOrCreate()
-    args.run(spark, args).show()
+    try:
+        args.run(spark, args).show()
+    except (RefusedInputError, FileNotFoundError) as error:
+        raise SystemExit(f"buycast: {error}") from error

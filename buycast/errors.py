@@ -1,17 +1,25 @@
 """Reasons for which a job refuses its input."""
 
 
-class DuplicateKeyError(ValueError):
+class RefusedInputError(ValueError):
+    """Going on would give a wrong result."""
+
+
+class DuplicateKeyError(RefusedInputError):
     """A table holds a key twice, so joining it would multiply rows."""
 
 
-class LeakageError(ValueError):
+class LeakageError(RefusedInputError):
     """A model would score a cutoff at which its training labels were not yet known."""
 
 
-class MissingClassError(ValueError):
+class MissingClassError(RefusedInputError):
     """The rows to learn from hold no buyers, or only buyers."""
 
 
-class FeatureMismatchError(ValueError):
+class FeatureMismatchError(RefusedInputError):
     """A set's feature columns are not the expected ones."""
+
+
+class SettingsMismatchError(RefusedInputError):
+    """A saved table would be continued with other settings than it was started with."""

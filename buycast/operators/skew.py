@@ -10,7 +10,7 @@ from buycast.sources.scratch import materialize
 MAX_HEAVY_USERS = 10_000
 MIN_HEAVY_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 128
+SALTS = 4096
 
 
 def heavy_users(actions: DataFrame, min_rows: int = MIN_HEAVY_ROWS) -> list[int]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,7 @@ class CumulativeState:
 
     def __init__(self, spark: SparkSession, path: str, task: Task = Task()) -> None:
         self._table = Table(spark, path)
+        self._table.require_notes(task=asdict(task))
         self._task = task
 
     @property
@@ -82,7 +84,8 @@ class CumulativeState:
         tallies = tally.of_each(target_actions(actions, unseen, self._task))
         if reached:
             tallies = tallies.unionByName(self._table.read(), allowMissingColumns=True)
-        self._table.replace(tally.merge(tallies, [*self._task.keys, "sku_id"]), cutoff=cutoff)
+        state = tally.merge(tallies, [*self._task.keys, "sku_id"])
+        self._table.replace(state, cutoff=cutoff, task=asdict(self._task))
         return True
 
     def features(self) -> DataFrame:

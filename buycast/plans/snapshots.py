@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,13 @@ class DailySnapshots:
 
     def __init__(self, spark: SparkSession, path: str, task: Task = Task()) -> None:
         self.table = Table(spark, path, partition_by="cutoff")
+        self.table.require_notes(task=asdict(task))
         self._task = task
 
     def write(self, actions: DataFrame, cutoffs: Sequence[date]) -> None:
         """Compute the cutoffs in one pass and replace their snapshots, leaving the others."""
-        self.table.replace_partitions(daily_snapshots(actions, cutoffs, self._task), cutoffs)
+        snapshots = daily_snapshots(actions, cutoffs, self._task)
+        self.table.replace_partitions(snapshots, cutoffs, task=asdict(self._task))
 
     def backfill(
         self, actions: DataFrame, cutoffs: Sequence[date], cutoffs_per_pass: int = 16

@@ -1,8 +1,9 @@
 """The shop's standing jobs, with their dates and settings filled in.
 
 Every query takes a session and the folder that holds the shop's Parquet tables, and returns a
-DataFrame. Queries that save something do so in a new folder under ``spark.checkpoint.dir``; to keep
-results in a place of your own, call the job that the query is made of.
+DataFrame. What a query saves goes under ``spark.checkpoint.dir``. Extracts, sets and truth are
+reused by a rerun over the same files; see ``sources.scratch.reusable_folder``. To keep results in a
+place of your own, call the job that the query is made of.
 
 Where plain SQL can state a result, the statement stands in the ``_sql`` module beside the query,
 in DuckDB's dialect. It documents the query, and the tests compare the two.

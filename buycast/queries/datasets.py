@@ -21,7 +21,7 @@ from buycast.plans.datasets import Datasets
 from buycast.queries import shop
 from buycast.settings import Task
 from buycast.sources.event_log import EventLog
-from buycast.sources.scratch import materialize, new_folder
+from buycast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def truth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases of each evaluation window, saved once so that backtests can reload them."""
     actions = shop.actions(spark, data_dir)
-    saved = Datasets(new_folder(spark, "datasets"))
+    saved = Datasets(shop.workspace(spark, data_dir, "truth", "user_actions"))
     starts = (shop.BACKTEST_TRAIN_CUTOFF, shop.BACKTEST_CUTOFF, shop.FORECAST_TRAIN_CUTOFF)
     return stack(saved.truth(actions, start, Task().labels_end(start)) for start in starts)
 
@@ -77,14 +77,14 @@ def truth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's training set, saved and read back: 206 packed features and the label."""
     actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    saved = Datasets(new_folder(spark, "datasets"))
+    saved = Datasets(shop.workspace(spark, data_dir, "sets", "user_actions", "user_profiles"))
     return saved.training(actions, profiles, shop.FORECAST_TRAIN_CUTOFF).rows.drop("cutoff")
 
 
 def scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's scoring set, saved and read back: the same features without a label."""
     actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    saved = Datasets(new_folder(spark, "datasets"))
+    saved = Datasets(shop.workspace(spark, data_dir, "sets", "user_actions", "user_profiles"))
     return saved.scoring(actions, profiles, shop.FORECAST_CUTOFF).rows.drop("cutoff")
 
 

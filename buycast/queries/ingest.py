@@ -50,8 +50,8 @@ def category_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_window_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target category's lookback before the training cutoff, served from its extract."""
     lookback = TASK.lookback(shop.FORECAST_TRAIN_CUTOFF)
-    actions = shop.actions(spark, data_dir)
-    return _new_warehouse(spark).category_window(actions, TASK.category, lookback)
+    warehouse = Warehouse(spark, shop.workspace(spark, data_dir, "extract", "user_actions"))
+    return warehouse.category_window(shop.actions(spark, data_dir), TASK.category, lookback)
 
 
 def all_category_window_slice(spark: SparkSession, data_dir: str) -> DataFrame:

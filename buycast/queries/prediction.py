@@ -29,9 +29,10 @@ def _backtest_holdout(spark: SparkSession, data_dir: str, task: Task = Task()) -
 
 def forecast_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw action and profile files to a submission file; returns every candidate."""
-    action_files = shop.table_path(data_dir, "action_csv_lines")
-    profile_files = shop.table_path(data_dir, "profile_csv_lines")
-    return FORECAST.from_files(spark, action_files, profile_files, new_folder(spark, "forecast"))
+    archives = ("action_csv_lines", "profile_csv_lines")
+    action_files, profile_files = (shop.table_path(data_dir, name) for name in archives)
+    output = shop.workspace(spark, data_dir, "forecast", *archives)
+    return FORECAST.from_files(spark, action_files, profile_files, output)
 
 
 def forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_f11(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast run a week earlier, its list judged against the purchases that followed."""
     actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    output = new_folder(spark, "backtest")
+    output = shop.workspace(spark, data_dir, "backtest", "user_actions")
     return backtest(actions, profiles, shop.BACKTEST_TRAIN_CUTOFF, shop.BACKTEST_CUTOFF, output)
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from buycast.sources import schemas
+from buycast.sources.scratch import reusable_folder
 
 BACKTEST_TRAIN_CUTOFF = date(2016, 4, 4)
 BACKTEST_CUTOFF = date(2016, 4, 9)
@@ -25,6 +26,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def workspace(spark: SparkSession, data_dir: str, purpose: str, *tables: str) -> str:
+    """The folder in which a rerun finds what was saved from ``tables``, unless they changed."""
+    return reusable_folder(spark, purpose, *(table_path(data_dir, name) for name in tables))
+
+
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ACTIONS).parquet(table_path(data_dir, "user_actions"))
 

@@ -7,9 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest that changes when a file under a path or glob is added, removed or rewritten."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest that changes when a file under the paths or globs is added, removed or rewritten."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
     digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
     return files.selectExpr(f"concat_ws('-', string(count(*)), {digest})").first()[0]
 

@@ -5,7 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buycast.sources.files import fingerprint
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORKSPACE_SETTING = "spark.buycast.workspace"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,6 +33,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def reusable_folder(spark: SparkSession, purpose: str, *inputs: str) -> str:
+    """A path that a rerun gets again for as long as the files under ``inputs`` stay the same.
+
+    It lies in the folder named by ``spark.buycast.workspace``, where later applications find it
+    too. Without that setting it lies in this application's own part of the shared folder.
+    """
+    own_part = f"{shared_folder(spark)}/{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get(WORKSPACE_SETTING, own_part)}/{purpose}-{fingerprint(spark, *inputs)}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that are read again."""
     shared_folder(rows.sparkSession)

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buycast.errors import SettingsMismatchError
 from buycast.sources.files import Files
 
 MAX_LAYERS = 16
 _WHOLE_TABLE = ""
 
 
-def as_stored(value: Any) -> Any:
+def _as_stored(value: Any) -> Any:
     """``value`` as it reads back from a manifest: dates as text, tuples as lists."""
     return json.loads(json.dumps(value, default=str))
 
@@ -88,6 +89,13 @@ class Table:
     def notes(self) -> dict[str, Any]:
         return (self._versions.latest() or {}).get("notes", {})
 
+    def require_notes(self, **expected: Any) -> None:
+        """Raise ``SettingsMismatchError`` if the table was written with other such notes."""
+        path, saved = self._versions.path, self.notes()
+        for name, value in _as_stored(expected).items():
+            if saved.get(name, value) != value:
+                raise SettingsMismatchError(f"{path} is for another {name}: {saved[name]}")
+
     def layers(self) -> dict[str, list[int]]:
         """The saved partitions, by their value as text, and the versions that hold their rows."""
         return (self._versions.latest() or {}).get("layers", {})
@@ -124,7 +132,7 @@ class Table:
     def ensure(self, build: Callable[[], DataFrame], **notes: Any) -> DataFrame:
         """Read the table, first saving ``build()`` unless it is complete with the same notes."""
         manifest = self._versions.latest()
-        if manifest is None or manifest["notes"] != as_stored(notes):
+        if manifest is None or manifest["notes"] != _as_stored(notes):
             self.replace(build(), **notes)
         return self.read()
 

@@ -107,3 +107,9 @@ def test_a_backtest_shows_the_figures_of_the_whole_list(messy_shop, tmp_path, ca
 def test_a_standing_query_is_saved_as_parquet(spark, messy_shop, tmp_path):
     run("query", "baseline.lift_by_decile", data=messy_shop, output=tmp_path / "lift")
     assert spark.read.parquet(str(tmp_path / "lift")).count() == 10
+
+
+def test_refused_input_ends_with_a_plain_message(tmp_path):
+    paths = dict.fromkeys(["action_files", "profile_files", "output"], tmp_path)
+    with pytest.raises(SystemExit, match="labels end on 2016-04-16, after the scoring cutoff"):
+        run("forecast", **paths, train_cutoff="2016-04-11", score_cutoff="2016-04-12")

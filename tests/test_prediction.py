@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from buycast.models.boosted_trees import PurchaseModel
-from buycast.queries import prediction, shop_sql, streams
+from buycast.queries import prediction, shop, shop_sql, streams
 from buycast.sources.table import read_stored
 from tests.compare import run_sql
 from tests.rows import pairwise_auc
@@ -42,7 +42,8 @@ def buyers(sample_shop):
 @pytest.fixture
 def output(monkeypatch, tmp_path) -> Path:
     """The folder in which the query under test saves its results."""
-    monkeypatch.setattr(prediction, "new_folder", lambda spark, purpose: str(tmp_path))
+    monkeypatch.setattr(prediction, "new_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(shop, "workspace", lambda *_: str(tmp_path))
     return tmp_path
 
 

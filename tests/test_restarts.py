@@ -5,13 +5,16 @@ from datetime import date
 
 import pytest
 
+from buycast.errors import SettingsMismatchError
 from buycast.functions.time import Period, each_day
 from buycast.plans.datasets import Datasets
 from buycast.plans.incremental import CumulativeState, DailyRollup
 from buycast.plans.ingest import Warehouse
 from buycast.plans.snapshots import DailySnapshots, RepairableSnapshot
 from buycast.queries import datasets, maintenance_sql
+from buycast.session import temporary_settings
 from buycast.settings import Task
+from buycast.sources.scratch import WORKSPACE_SETTING
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import action, action_log, files_under, tuples
 from tests.stops import Stopped, stop_before_publishing
@@ -42,6 +45,21 @@ def test_truth_is_rebuilt_after_a_stop_or_for_another_task(spark, tmp_path):
     assert tuples(Datasets(str(tmp_path), Task(category=4)).truth(log, *window)) == [(*window, 2)]
 
 
+def test_a_standing_query_reuses_what_it_saved_until_its_table_changes(spark, tmp_path):
+    def buyers() -> list[tuple]:
+        with temporary_settings(spark, {WORKSPACE_SETTING: str(workspace)}):
+            return tuples(datasets.truth_snapshots(spark, str(tmp_path)), "user_id")
+
+    workspace, table = tmp_path / "workspace", str(tmp_path / "user_actions.parquet")
+    action_log(spark, action(1, "2016-04-05", kind=4)).write.parquet(table)
+    assert buyers() == [(1,)]
+    saved = files_under(workspace)
+    assert buyers() == [(1,)]
+    assert saved and files_under(workspace) == saved
+    action_log(spark, action(2, "2016-04-05", kind=4)).write.parquet(table, mode="append")
+    assert buyers() == [(1,), (2,)]
+
+
 def test_a_window_is_served_from_the_extracts_own_dates(spark, tmp_path, capsys):
     log = action_log(spark, action(1, "2016-04-09 23:59:59"), action(2, "2016-04-10"))
     warehouse, last_day = Warehouse(spark, str(tmp_path)), Period.days_before(CUTOFF, 1)
@@ -99,6 +117,8 @@ def test_state_advances_from_only_the_new_actions(spark, actions, messy_shop, tm
     assert state.advance(actions.where(Period(first, last).holds()), last)
     from_scratch = maintenance_sql.CUMULATIVE_FEATURES_AT_FORECAST
     assert_matches_sql(state.features(), from_scratch, messy_shop)
+    with pytest.raises(SettingsMismatchError, match="another task"):
+        CumulativeState(spark, str(tmp_path), Task(category=4))
 
 
 def test_a_repaired_snapshot_equals_a_fresh_one_however_often_it_is_repaired(
