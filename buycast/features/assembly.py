@@ -1,4 +1,4 @@
-"""Training and scoring sets: candidates, features and labels from one pass over the log."""
+"""Training and scoring sets: candidates, features and labels of many cutoffs in one plan."""
 
 from __future__ import annotations
 

@@ -13,6 +13,10 @@ Result = TypeVar("Result")
 MAX_PARALLEL_JOBS = 6
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then put back what was there."""

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from buycast.errors import SettingsMismatchError
 from buycast.sources.files import Files
+from buycast.sources.scratch import materialize
 
 MAX_LAYERS = 16
 _WHOLE_TABLE = ""
@@ -171,9 +172,8 @@ class Table:
         version = self._versions.next_number()
         folder = self._versions.folder(version)
         if self._partition_by:
-            # Rebalancing gathers each small partition in one file and splits the large ones.
-            arranged = rows.hint("rebalance", self._partition_by)
-            arranged.write.partitionBy(self._partition_by).parquet(folder)
+            gathered = _gathered(rows, self._partition_by)
+            gathered.write.partitionBy(self._partition_by).parquet(folder)
             names = (name.partition("=") for name in self._versions.files.names(folder))
             values = [value for column, _, value in names if column == self._partition_by]
         else:
@@ -187,6 +187,14 @@ class Table:
         self._versions.publish(version, schema=schema.jsonValue(), **layout, **state)
 
 
+def _gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each small partition together for one file, and spread the large ones over tasks."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", column)
+    # The batches of a stateful stream run without adaptive execution, which rebalancing needs.
+    return materialize(rows).repartitionByRange(column, F.xxhash64(*rows.columns))
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The rows at ``path``, be it a ``Table`` or plain Parquet."""
     if Versions(spark, path).numbers():

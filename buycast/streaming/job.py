@@ -10,17 +10,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from buycast.session import temporary_settings
+from buycast.session import is_local, temporary_settings
 from buycast.settings import Task
 from buycast.sources.table import Table
 
-# State grows with the users, so unless the session chooses otherwise it is kept off the heap.
-STATE_STORE_DEFAULTS = {
+# Used unless the session sets them. State grows with the users, so it is kept off the heap. No job
+# emits rows when only the watermark moves, so batches without data are skipped.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -45,8 +47,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        state_store = {k: self.spark.conf.get(k, v) for k, v in STATE_STORE_DEFAULTS.items()}
-        with temporary_settings(self.spark, state_store), ExitStack() as on_failure:
+        settings = _stream_settings(self.spark)
+        with temporary_settings(self.spark, settings), ExitStack() as on_failure:
             queries = []
             for name, writer in self.writers(stream).items():
                 writer = writer.trigger(**trigger) if trigger else writer
@@ -66,6 +68,14 @@ class StreamJob(ABC):
                 query.stop()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {name: spark.conf.get(name, default) for name, default in STREAM_DEFAULTS.items()}
+    if is_local(spark):
+        # Every state partition commits files in every batch, so one machine gets one per core.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def upsert_changes(
     aggregate: DataFrame, table: Table, then: Callable[[], None] | None = None
 ) -> DataStreamWriter:

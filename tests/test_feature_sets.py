@@ -52,7 +52,7 @@ def test_heavy_users_get_the_same_features_on_their_own_path(training, actions,
     assert_same_rows(split.drop("n_actions"), training.rows)
 
 
-def test_any_number_of_cutoffs_costs_one_scan_and_one_shuffle_of_each_table(
+def test_the_plan_for_any_number_of_cutoffs_scans_and_shuffles_each_table_once(
     spark, actions, profiles, capsys
 ):
     many = [CUTOFF - timedelta(days=days) for days in range(6)]

@@ -96,3 +96,11 @@ def test_only_crowded_partitions_are_folded(spark, tmp_path, rows, monkeypatch):
         table.upsert(rows((TUESDAY, amount)))
     assert tuples(table.read()) == [(MONDAY, 1), (TUESDAY, 3)]
     assert table.layers() == {str(MONDAY): [1], str(TUESDAY): [4]}
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_scattered_rows_do_not_make_a_file_per_task_and_partition(spark, tmp_path, adaptive):
+    scattered = spark.range(0, 2000, numPartitions=10).selectExpr("id", "int(id % 10) AS bucket")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        Table(spark, str(tmp_path), partition_by="bucket").replace(scattered)
+    assert 10 <= len(list(tmp_path.rglob("*.parquet"))) < 20
