@@ -49,7 +49,7 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    spread_by: str,
+    spread_by: str | None,
     how: str = "left",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
@@ -57,11 +57,14 @@ def lookup_join(
 
     The lookup is measured, and broadcast if it fits ``broadcast_bytes``. Otherwise each key's rows
     are salted by their ``spread_by`` column, and a lookup row is repeated for the salts in use.
+    Where no key can be hot, ``spread_by`` is None and the large lookup is joined without salt.
     """
     lookup = materialize(lookup)
     size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
+    if spread_by is None:
+        return rows.join(lookup.hint("merge"), list(on), how)
     salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
     repeated = salted.select(*on, "salt").distinct().join(lookup.hint("merge"), list(on))
     return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")

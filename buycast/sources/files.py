@@ -26,6 +26,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, as it reads the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -40,11 +44,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path(path)):
