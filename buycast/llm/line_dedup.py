@@ -117,10 +117,11 @@ def _with_key_statistics(lines: DataFrame, hot_lines: int) -> DataFrame:
     in_order = Window.partitionBy(*_HASH, "part").orderBy(*_PLACE)
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     documents = F.count_if(~F.col("previous").eqNullSafe(F.col("doc_id"))).over(whole_key)
+    is_first = F.rank().over(in_order) == 1
     return ranged.withColumn("previous", F.lag("doc_id").over(in_order)).select(
         *_PLACE,
         F.coalesce("hot_documents", documents).alias("n_documents"),
-        F.coalesce(F.col("hot_first") == F.struct(*_PLACE), F.isnull("previous")).alias("is_first"),
+        F.coalesce(F.col("hot_first") == F.struct(*_PLACE), is_first).alias("is_first"),
     )
 
 
