@@ -37,7 +37,7 @@ MAX_EXAMPLES = 2000
 # One sampled text in so many calibrates the scores and is not trained on.
 CALIBRATION_EVERY = 5
 # A sampled text also gives an excerpt of each of these lengths, to teach the model short texts.
-EXCERPT_WORDS = (2, 5, 15)
+EXCERPT_WORDS = (1, 3, 10)
 
 _MIX = np.uint32(0x9E3779B1)
 _NOT_LETTERS = (string.digits + string.punctuation).encode()

@@ -66,15 +66,15 @@ class Ftrl:
 def fit_temperature(examples: Sequence[Example], weights: np.ndarray) -> float:
     """The divisor of the logits that gives unseen examples the least log loss; 1 if there are none.
 
-    Targets are smoothed as if one more example of each class had been misjudged, so that a set
-    without errors does not drive the temperature to zero.
+    Targets are smoothed as if one more example had a random label, so that a set without errors
+    does not drive the temperature to zero.
     """
     if not examples:
         return 1.0
     logits = np.array([values @ weights[features] for features, values, _ in examples], np.float64)
     n_examples, n_classes = logits.shape
     truth = np.eye(n_classes)[[example.label for example in examples]]
-    targets = (n_examples * truth + 1) / (n_examples + n_classes)
+    targets = (n_examples * truth + 1 / n_classes) / (n_examples + 1)
     losses = [
         (np.logaddexp.reduce(scaled, axis=1) - (targets * scaled).sum(axis=1)).mean()
         for scaled in (logits / temperature for temperature in TEMPERATURES)
