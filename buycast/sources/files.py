@@ -58,7 +58,7 @@ class Files:
             raise OSError(f"could not create {path}")
 
     def move_file(self, source: str, target: str) -> None:
-        """Move a file into place in one step, taking the place of a file that is there."""
+        """Move a file or folder into place in one step; a file replaces one that is there."""
         rename = self._java_class("org.apache.hadoop.fs.Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

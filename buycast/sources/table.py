@@ -1,9 +1,10 @@
 """Parquet outputs that readers see whole or not at all.
 
 Spark's overwrite deletes the old files before the new ones are complete. Here every write goes to
-a new folder, ``<path>/version=<n>``, and counts once its manifest exists. A job that stops half
-way leaves a folder nobody reads and the previous table intact. Nothing is deleted, and each path
-has one writer at a time.
+a new folder, ``<path>/_versions/version=<n>``, and counts once its manifest exists. A job that
+stops half way leaves a folder nobody reads and the previous table intact. Nothing is deleted, and
+each path has one writer at a time. Spark's file listing skips ``_versions``, so a plain Parquet
+read of the path fails rather than mixing old rows with new ones.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buycast.errors import SettingsMismatchError
-from buycast.sources.files import Files
+from buycast.sources.files import Files, fingerprint
 from buycast.sources.scratch import materialize
 
 MAX_LAYERS = 16
@@ -34,25 +35,31 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self.root = f"{self.path}/_versions"
         self.files = Files(spark, self.path)
+        self._published = 0
 
     def folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+        return f"{self.root}/version={version}"
 
     def numbers(self) -> list[int]:
-        names = (name.partition("=") for name in self.files.names(self.path))
+        names = (name.partition("=") for name in self.files.names(self.root))
         return sorted(int(number) for prefix, _, number in names if prefix == "version")
 
     def next_number(self) -> int:
+        """The writer of the newest version knows this without listing all older ones."""
+        if self._published and not self.files.exists(self.folder(self._published + 1)):
+            return self._published + 1
         return max(self.numbers(), default=0) + 1
 
     def publish(self, version: int, **manifest: Any) -> None:
         text = json.dumps({"version": version, **manifest}, default=str)
         self.files.create_text(self._manifest_path(version), text)
+        self._published = version
 
     def latest(self) -> dict[str, Any] | None:
         """The manifest of the newest complete version."""
-        for path in map(self._manifest_path, reversed(self.numbers())):
+        for path in map(self._manifest_path, reversed(range(1, self.next_number()))):
             if self.files.exists(path):
                 return json.loads(self.files.read_text(path))
         return None
@@ -123,32 +130,35 @@ class Table:
             for version in versions
         ]
         schema = StructType.fromJson(manifest["schema"])
-        reader = self._spark.read.schema(schema).option("basePath", self._versions.path)
+        reader = self._spark.read.schema(schema).option("basePath", self._versions.root)
         rows = reader.parquet(*folders)
         if manifest["key"] and any(len(versions) > 1 for versions in layers.values()):
             newest_first = Window.partitionBy(*manifest["key"]).orderBy(F.desc("version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*schema.names)
 
+    def holds(self, **notes: Any) -> bool:
+        """Whether the table is complete and was written with exactly these notes."""
+        return self.exists() and self.notes() == _as_stored(notes)
+
     def ensure(self, build: Callable[[], DataFrame], **notes: Any) -> DataFrame:
         """Read the table, first saving ``build()`` unless it is complete with the same notes."""
-        manifest = self._versions.latest()
-        if manifest is None or manifest["notes"] != _as_stored(notes):
+        if not self.holds(**notes):
             self.replace(build(), **notes)
         return self.read()
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, **notes: Any) -> None:
         """Publish an empty table unless there is one."""
         if not self.exists():
-            self._publish(self._versions.next_number(), schema, layers={}, notes={})
+            self._publish(self._versions.next_number(), schema, layers={}, notes=notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self._write(rows, notes, lambda written: written)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object], **notes: Any) -> None:
         """Replace the partitions in ``values`` or in ``rows``. One without rows is saved empty."""
-        emptied = {str(value): [] for value in values}
-        self._write(rows, notes, lambda written: self.layers() | emptied | written)
+        emptied = self.layers() | {str(value): [] for value in values}
+        self._write(rows, notes, lambda written: emptied | written)
 
     def append(
         self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None, **notes: Any
@@ -156,7 +166,7 @@ class Table:
         """Add rows as a new layer. ``compact`` folds a partition's layers when they pile up."""
         old = self.layers()
         self._write(rows, notes, lambda new: old | {p: old.get(p, []) + new[p] for p in new})
-        crowded = [value for value, versions in old.items() if len(versions) >= MAX_LAYERS]
+        crowded = [value for value, layers in self.layers().items() if len(layers) > MAX_LAYERS]
         if compact and crowded:
             self.replace_partitions(compact(self.read(crowded)), crowded, **notes)
 
@@ -195,8 +205,23 @@ def _gathered(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows).repartitionByRange(column, F.xxhash64(*rows.columns))
 
 
+def pin_settings(spark: SparkSession, job_folder: str, **settings: Any) -> None:
+    """Save a job's settings on its first run, and raise ``SettingsMismatchError`` on others."""
+    saved = Table(spark, f"{job_folder}/settings")
+    saved.create(StructType(), **settings)
+    saved.require_notes(**settings)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The rows at ``path``, be it a ``Table`` or plain Parquet."""
     if Versions(spark, path).numbers():
         return Table(spark, path).read()
     return spark.read.parquet(path)
+
+
+def stored_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest that changes whenever the rows that ``read_stored`` gives may have changed."""
+    versions = Versions(spark, path)
+    if manifest := versions.latest():
+        return f"{manifest['version']}-{fingerprint(spark, f'{versions.root}/*')}"
+    return fingerprint(spark, path)

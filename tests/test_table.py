@@ -5,7 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from buycast.operators.frames import small_table
@@ -32,12 +32,26 @@ def test_a_write_that_fails_leaves_the_previous_table(spark, tmp_path, rows):
 
 
 def test_files_without_a_manifest_are_never_trusted(spark, tmp_path, rows):
-    rows((MONDAY, 99)).write.parquet(str(tmp_path / "version=1"))
+    rows((MONDAY, 99)).write.parquet(str(tmp_path / "_versions" / "version=1"))
     table = Table(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         read_stored(spark, str(tmp_path))
     assert tuples(table.ensure(lambda: rows((MONDAY, 1)))) == [(MONDAY, 1)]
-    assert table.unused_folders() == [str(tmp_path / "version=1")]
+    assert table.unused_folders() == [str(tmp_path / "_versions" / "version=1")]
+
+
+def test_a_plain_parquet_read_fails_rather_than_mixing_versions(spark, tmp_path, rows):
+    for amount in (1, 2):
+        Table(spark, str(tmp_path)).replace(rows((MONDAY, amount)))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_writers_that_take_turns_see_each_others_versions(spark, tmp_path, rows):
+    first, second = (Table(spark, str(tmp_path)) for _ in range(2))
+    for amount, writer in enumerate([first, second, second, first]):
+        writer.append(rows((MONDAY, amount)))
+    assert tuples(second.read(), "amount") == [(0,), (1,), (2,), (3,)]
 
 
 def test_a_table_is_reused_only_for_the_same_notes(spark, tmp_path, rows):
