@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buycast.functions.columns import named
-from buycast.sources.delimited import IS_BAD, IS_GOOD, Field, parse_lines
+from buycast.sources.delimited import IS_BAD, IS_GOOD, Field, parse_lines, save_parsed
 from buycast.sources.schemas import ACTION_COLUMNS
-from buycast.sources.scratch import materialize
 
 ACTION_FIELDS = (
     Field("user_id", "user_id", "bigint"),
@@ -18,15 +17,16 @@ ACTION_FIELDS = (
 
 
 def parse_action_lines(lines: DataFrame) -> DataFrame:
-    """Type and check numbered lines, given as ``line_text`` or as UTF-8 ``line_bytes``."""
-    text = "line_text" if "line_text" in lines.columns else "string(line_bytes) AS line_text"
-    return parse_lines(lines.selectExpr("file_name", "line_no", text), ACTION_FIELDS)
+    """Type and check lines, given as ``line_text`` or as UTF-8 ``line_bytes``."""
+    if "line_text" not in lines.columns:
+        lines = lines.withColumn("line_text", F.expr("string(line_bytes)")).drop("line_bytes")
+    return parse_lines(lines, ACTION_FIELDS)
 
 
-def split_action_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse once and return the actions and the bad lines, both with their file and line number."""
+def split_action_lines(lines: DataFrame, wanted: str = "true") -> tuple[DataFrame, DataFrame]:
+    """Parse once; return the ``wanted`` actions and all bad lines, with file and line number."""
     bad_text_only = F.expr(f"if({IS_BAD}, line_text, NULL)")
-    parsed = materialize(parse_action_lines(lines).withColumn("line_text", bad_text_only))
+    parsed = save_parsed(parse_action_lines(lines).withColumn("line_text", bad_text_only), wanted)
     return (
         parsed.where(IS_GOOD).select("file_name", "line_no", *ACTION_COLUMNS),
         parsed.where(IS_BAD).select("file_name", "line_no", "verdict", "line_text"),
@@ -34,6 +34,6 @@ def split_action_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def audit_action_lines(lines: DataFrame) -> DataFrame:
-    """How many lines of each file got each verdict, and where the first of them stands."""
+    """How many numbered lines of each file got each verdict, and where the first one stands."""
     by_verdict = parse_action_lines(lines).groupBy("file_name", "verdict")
     return by_verdict.agg(*named(n_lines="count(*)", first_line_no="min(line_no)"))

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from buycast.functions.columns import computed_once
 from buycast.functions.csv_text import split_fields, typed, unquote
 from buycast.operators.skew import lookup_join
+from buycast.sources.lines import first_lines, save_numbered
 
 IS_GOOD = "verdict IN ('complete', 'incomplete')"
 IS_BAD = "verdict NOT IN ('complete', 'incomplete', 'header')"
@@ -22,11 +25,11 @@ class Field(NamedTuple):
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add a typed column per field and a ``verdict`` to ``file_name, line_no, line_text``.
+    """Add a typed column per field and a ``verdict`` to lines with a ``line_text``.
 
     A line gets the first verdict that applies:
 
-    - ``header``: it is line 1.
+    - ``header``: it is line 1. Lines from text files get this verdict from ``save_parsed``.
     - ``no_header``: its file's line 1 is absent or does not name each field once.
     - ``bad_encoding``: its text is null because it could not be decoded.
     - ``blank``: it is empty.
@@ -38,8 +41,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     - ``complete``: none of these.
     """
     texts = [f"text_{field.column}" for field in fields]
-    return (
-        lookup_join(lines, _layouts(lines, fields), ["file_name"], spread_by="line_no")
+    parsed = (
+        lookup_join(lines, _layouts(lines, fields), ["file_name"], spread_by="line_text")
         .selectExpr("*", f"{split_fields('line_text')} AS cells")
         .selectExpr(
             "*", *(f"{unquote(f'get(cells, places[{n}])')} AS {t}" for n, t in enumerate(texts))
@@ -47,6 +50,17 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .selectExpr("*", *(f"{typed(t, f.dtype)} AS {f.column}" for t, f in zip(texts, fields)))
         .selectExpr(*lines.columns, *(f.column for f in fields), f"{_verdict(fields)} AS verdict")
     )
+    return _with_headers_marked(parsed) if "line_no" in lines.columns else parsed
+
+
+def save_parsed(parsed: DataFrame, wanted: str = "true") -> DataFrame:
+    """Save the bad lines and the ``wanted`` good ones: the one copy that a load makes."""
+    parsed = parsed.select(computed_once("*"))
+    return _with_headers_marked(save_numbered(parsed, f"{IS_BAD} OR {wanted}"))
+
+
+def _with_headers_marked(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("verdict", F.expr("if(line_no = 1, 'header', verdict)"))
 
 
 def _layouts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -54,7 +68,7 @@ def _layouts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     places = ", ".join(f"int(array_position(headings, '{f.heading}')) - 1" for f in fields)
     each_once = " AND ".join(f"size(filter(headings, h -> h = '{f.heading}')) = 1" for f in fields)
     return (
-        lines.where("line_no = 1")
+        first_lines(lines)
         .selectExpr("*", f"transform({split_fields('line_text')}, h -> {unquote('h')}) AS headings")
         .where(each_once)
         .selectExpr(
@@ -75,7 +89,6 @@ def _verdict(fields: Sequence[Field]) -> str:
         return any_of([f"({column} IS NULL AND text_{column} <> '')" for column in columns])
 
     return f"""CASE
-        WHEN line_no = 1 THEN 'header'
         WHEN header IS NULL THEN 'no_header'
         WHEN line_text IS NULL THEN 'bad_encoding'
         WHEN line_text = '' THEN 'blank'

@@ -2,6 +2,9 @@
 
 Spark's CSV reader binds one schema to all files by position and cannot tell where a bad line
 stood. Numbered lines let each file be read by its own header and each bad line be traced.
+
+Lines from an archive have their ``line_no``. Those from text files have a ``split_start`` and a
+``position`` instead, which they carry through the parse until ``save_numbered`` numbers them.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -22,14 +25,31 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn the rows of ``scan_lines`` into ``file_name``, ``line_no`` and ``line_bytes``.
+def with_positions(scanned: DataFrame) -> DataFrame:
+    """Give the rows of ``scan_lines`` a ``position`` that counts up within each split."""
+    return scanned.withColumn("position", F.monotonically_increasing_id())
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_text`` of each file's line 1."""
+    if "line_no" in lines.columns:
+        return lines.where("line_no = 1").select("file_name", "line_text")
+    by_file = lines.where("split_start = 0").groupBy("file_name")
+    return by_file.agg(*named(line_text="min_by(line_text, position)"))
+
+
+def save_numbered(lines: DataFrame, wanted: str = "true") -> DataFrame:
+    """Checkpoint the lines that meet the condition ``wanted``, and return them with ``line_no``.
 
     A large file is read by many tasks. Each numbers its own split, and the sizes of the earlier
-    splits give the offset, so no line is shuffled.
+    splits give the offset, so no line is shuffled. Of an unwanted line only the position is saved,
+    because it still counts towards those sizes.
     """
+    if "line_no" in lines.columns:
+        return materialize(lines.where(wanted))
     split = ["file_name", "split_start"]
-    placed = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    content = F.when(F.expr(wanted), F.struct(*lines.drop(*split, "position").columns))
+    placed = materialize(lines.select(*split, "position", content.alias("content")))
     offsets = (
         placed.groupBy(*split)
         .agg(*named(n_lines="count(*)", last_position="max(position)"))
@@ -39,16 +59,16 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             "AS shift",
         )
     )
-    numbered = lookup_join(placed, offsets, split, spread_by="position")
-    return numbered.selectExpr("file_name", "position + shift AS line_no", "line_bytes")
+    numbered = lookup_join(placed.where("content IS NOT NULL"), offsets, split, "position")
+    return numbered.selectExpr("file_name", "position + shift AS line_no", "content.*")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines from text files, or from a ``.parquet`` archive that already holds them."""
+    """The lines of text files, or of a ``.parquet`` archive that holds them numbered."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
     scanned = scan_lines(spark.read, path)
     names = [file.rpartition("/")[2] for file in scanned.inputFiles()]
     if len(set(names)) < len(names):
         raise ValueError(f"the files at {path} must have different names")
-    return number_lines(scanned)
+    return with_positions(scanned)

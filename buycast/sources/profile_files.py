@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from buycast.functions.columns import named
 from buycast.session import temporary_settings
-from buycast.sources.delimited import IS_BAD, IS_GOOD, Field, parse_lines
-from buycast.sources.scratch import materialize
+from buycast.sources.delimited import IS_BAD, IS_GOOD, Field, parse_lines, save_parsed
 
 PROFILE_FIELDS = (
     Field("user_id", "user_id", "bigint", required=True),
@@ -42,7 +41,7 @@ def split_profile_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     A user's last good line, by file name and then line number, gives the whole profile.
     ``n_lines`` tells how many good lines the user had.
     """
-    parsed = materialize(parse_lines(decode_gbk(lines), PROFILE_FIELDS).drop("line_text"))
+    parsed = save_parsed(parse_lines(decode_gbk(lines), PROFILE_FIELDS).drop("line_text"))
     last_line = "max_by(struct(age, sex, user_lv_cd), struct(file_name, line_no))"
     profiles = (
         parsed.where(IS_GOOD)

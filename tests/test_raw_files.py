@@ -10,8 +10,9 @@ from buycast.plans.ingest import Warehouse
 from buycast.queries import ingest, shop
 from buycast.session import temporary_settings
 from buycast.sources.action_files import parse_action_lines
-from buycast.sources.lines import read_lines
+from buycast.sources.lines import read_lines, save_numbered
 from buycast.sources.profile_files import decode_gbk
+from buycast.sources.scratch import materialize
 from buycast.sources.submission import read_submission, write_submission
 from tests.compare import assert_same_rows
 from tests.messy_shop import ACTION_FILES, JUDGED_LINES, PROFILE_FILES
@@ -50,7 +51,7 @@ def test_lines_are_numbered_across_splits_line_ends_and_compression(spark, incom
     (incoming / "windows.csv").write_bytes(b"\xef\xbb\xbf" + b"\r\n".join(lines))
     (incoming / "zipped.csv.gz").write_bytes(gzip.compress(b"\n".join(lines)))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        numbered = tuples(read_lines(spark, str(incoming)))
+        numbered = tuples(save_numbered(read_lines(spark, str(incoming))))
     assert numbered == [
         (name, number, line)
         for name in ("a b+c.csv", "windows.csv", "zipped.csv.gz")
@@ -83,6 +84,23 @@ def test_a_load_accounts_for_every_line_and_a_rerun_adds_none(spark, warehouse,
     assert tuples(one_day, "user_id", "sku_id", "action_type", "cate") == [(6, 5, 4, 8)]
 
 
+def test_an_extract_saves_once_and_only_what_it_needs(spark, warehouse, incoming, monkeypatch):
+    def save(rows):
+        saved.append(materialize(rows))
+        return saved[-1]
+
+    saved = []
+    monkeypatch.setattr("buycast.sources.lines.materialize", save)
+    lines = ["user_id,sku_id,time,type,cate", *["1,2,,3,4"] * 200, "5,6,,1,8", "broken"]
+    (incoming / "a.csv").write_text("\n".join(lines))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        load = warehouse.load_extract(read_lines(spark, str(incoming)), category=8)
+
+    assert tuples(load.rows, "user_id") == [(5,)]
+    assert tuples(warehouse.action_quarantine.read()) == [("a.csv", 203, "bad_shape", "broken")]
+    assert [copy.where("content IS NOT NULL").count() for copy in saved] == [3]
+
+
 def test_gbk_decoding_agrees_with_python_on_every_character(spark):
     def decoded(raw: bytes) -> str | None:
         try:
