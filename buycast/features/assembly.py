@@ -33,15 +33,15 @@ def scoring_set(
 
 
 def _feature_set(actions: DataFrame, profiles: DataFrame, assembler: Assembler) -> FeatureSet:
-    def assemble(relevant: DataFrame) -> DataFrame:
-        return assembler.rows(assembler.grid.spread(relevant), profiles)
+    def find_candidates(relevant: DataFrame) -> DataFrame:
+        return assembler.candidates(assembler.grid.spread(relevant, merge_first=True))
 
-    _, rows = concurrently(
+    _, candidates = concurrently(
         actions.sparkSession,
         lambda: require_unique_users(profiles),
-        lambda: by_user(assembler.grid.relevant(actions), assemble),
+        lambda: by_user(assembler.grid.relevant(actions), find_candidates),
     )
-    return assembler.describe(rows.drop("n_actions"))
+    return assembler.describe(assembler.rows(candidates, profiles).drop("n_actions"))
 
 
 def _doubles(columns: Iterable[str]) -> str:
@@ -65,7 +65,11 @@ class Assembler:
         windows += [self._lookback, self._horizon] if labelled else [self._lookback]
         self.grid = WindowGrid(windows, cutoffs, task)
 
-    def rows(self, tallies: DataFrame, profiles: DataFrame) -> DataFrame:
+    def candidates(self, tallies: DataFrame) -> DataFrame:
+        """The behaviour blocks of the users with an action in a cutoff's lookback."""
+        return self._blocks_side_by_side(tallies).where("n_actions > 0")
+
+    def rows(self, candidates: DataFrame, profiles: DataFrame) -> DataFrame:
         """The rows of a ``FeatureSet``, plus ``n_actions``: the user's actions in the lookback."""
         profile = {c: _doubles(b.measures) for c, b in self._blocks.items() if b.window is None}
         padded = (
@@ -74,11 +78,9 @@ class Assembler:
         )
         label = ["if(purchases > 0, 1, 0) AS label"] if self._labelled else []
         features = f"concat({', '.join(padded)}) AS features"
-        return (
-            self._blocks_side_by_side(tallies)
-            .where("n_actions > 0")
-            .join(indicators(profiles).select("user_id", *named(**profile)), "user_id", "left")
-            .selectExpr("cutoff", *self._task.keys, features, "n_actions", *label)
+        profile_blocks = indicators(profiles).select("user_id", *named(**profile))
+        return candidates.join(profile_blocks, "user_id", "left").selectExpr(
+            "cutoff", *self._task.keys, features, "n_actions", *label
         )
 
     def describe(self, rows: DataFrame) -> FeatureSet:

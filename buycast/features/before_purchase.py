@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from buycast.functions.columns import array_of, named
 from buycast.functions.time import hours_between
 from buycast.operators.ranking import running_totals
+from buycast.operators.skew import lookup_join
 from buycast.settings import Task
 
 WINDOW_HOURS = {"4h": 4, "1d": 24, "5d": 5 * 24, "30d": 30 * 24}
@@ -21,10 +22,12 @@ def before_each_purchase(
     Joining purchases to earlier actions would be quadratic in a heavy user's rows. Instead each
     purchase places a probe on the user's timeline at its own time and at the start of each window.
     A running count gives the actions before every probe, and a window's count is a difference of
-    two of them. Rows at the purchase's own time are not included.
+    two of them. Rows at the purchase's own time are not included, and only buyers get a timeline.
     """
+    usable = actions.where(f"{task.is_target} AND user_id IS NOT NULL AND action_time IS NOT NULL")
+    buyers = usable.where(task.is_purchase).select(*task.keys).distinct()
     moments = (
-        actions.where(f"{task.is_target} AND user_id IS NOT NULL AND action_time IS NOT NULL")
+        lookup_join(usable, buyers, task.keys, spread_by="action_time", how="semi")
         .groupBy(*task.keys, "action_time")
         .agg(*named(n_actions="count(*)", n_purchases=f"count_if({task.is_purchase})"))
     )

@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buycast.functions.columns import computed_once
 from buycast.sources.scratch import materialize
 
 MAX_HEAVY_USERS = 10_000
 MIN_HEAVY_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 4096
+STAND_IN_IDS = 65_536
 
 
 def heavy_users(actions: DataFrame, min_rows: int = MIN_HEAVY_ROWS) -> list[int]:
@@ -32,17 +34,31 @@ def by_user(
 
     Such a chain multiplies rows by windows and cutoffs and widens them, so shuffling between its
     steps moves many times the input. Instead, ordinary users' narrow rows are shuffled once and
-    the whole chain runs inside their partition. Heavy users are not brought together: their rows
-    stay spread over the scan's tasks and are combined before each shuffle, which for them shrinks
-    the data a great deal. ``user_id`` must not be null.
+    the whole chain runs inside their partition. Heavy users are not brought together: the same
+    shuffle scatters their rows under stand-in ids, and they are combined before each further
+    shuffle, which for them shrinks the data a great deal. So ``actions`` is read twice: once to
+    count, and once for that shuffle. ``user_id`` must not be null.
     """
-    heavy = heavy_users(actions, min_heavy_rows)
-    is_heavy = f"user_id IN ({', '.join(f'{user}L' for user in heavy)})" if heavy else "false"
     # Sorting keeps each user's entries close together in the aggregations' hash tables.
-    ordinary = transform(
-        actions.where(f"NOT {is_heavy}").repartition("user_id").sortWithinPartitions("user_id")
+    heavy = heavy_users(actions, min_heavy_rows)
+    if not heavy:
+        return transform(actions.repartition("user_id").sortWithinPartitions("user_id"))
+
+    is_heavy = F.expr(f"user_id IN ({', '.join(f'{user}L' for user in heavy)})")
+    stand_in = F.pmod(F.xxhash64(*actions.columns), F.lit(STAND_IN_IDS))
+    disguised = actions.withColumns(
+        {
+            "heavy_id": F.when(is_heavy, F.col("user_id")),
+            "user_id": F.when(is_heavy, stand_in).otherwise(F.col("user_id")),
+        }
+    )
+    # Otherwise the filters below would sink into the scan, and each branch would get its own.
+    dealt = disguised.repartition("user_id").select(*actions.columns, computed_once("heavy_id"))
+    ordinary = dealt.where("heavy_id IS NULL").sortWithinPartitions("user_id")
+    scattered = dealt.where("heavy_id IS NOT NULL").withColumn("user_id", F.col("heavy_id"))
+    return transform(ordinary.drop("heavy_id")).unionByName(
+        transform(scattered.drop("heavy_id")).repartition("user_id")
     )
-    return ordinary.unionByName(transform(actions.where(is_heavy))) if heavy else ordinary
 
 
 def lookup_join(

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buycast.functions.columns import array_of, named
@@ -72,8 +72,8 @@ class WindowGrid:
         self.cutoffs = tuple(cutoffs)
         self.task = task
         self._keys = ["cutoff", *task.keys, "window_id"]
-        periods = (window.at(cutoff, task) for cutoff in cutoffs for window in self.windows)
-        self._tally = Tally(task, Period.covering(periods))
+        self._periods = [window.at(cutoff, task) for cutoff in cutoffs for window in self.windows]
+        self._tally = Tally(task, Period.covering(self._periods))
         self.measures = {
             **self._tally.measures(),
             **item_statistics(task),
@@ -89,19 +89,26 @@ class WindowGrid:
         in_target = (f"if({self.task.is_target}, {c}, NULL) AS {c}" for c in ("cate", "sku_id"))
         return rows.selectExpr("user_id", "action_time", "action_type", *in_target)
 
-    def spread(self, relevant: DataFrame) -> DataFrame:
-        """One tally for each relevant action, cutoff and window that holds the action."""
-        epoch_hour = "24 * unix_date(date(action_time)) + hour(action_time)"
+    def spread(self, relevant: DataFrame, merge_first: bool = False) -> DataFrame:
+        """One tally for each relevant action, cutoff and window that holds the action.
+
+        With ``merge_first``, a user's actions on a product are one tally as long as no window starts
+        or ends between them. That pays where a user's rows lie together, so that it needs no shuffle.
+        """
+        tallies = self._tally.of_each(relevant)
+        if merge_first:
+            tallies = self._tally.merge(tallies, ["user_id", "cate", "sku_id", self._stretch()])
+        epoch_hour = "24 * unix_date(date(last_action)) + hour(last_action)"
         overall = [window for window in self.windows if window.all_categories]
         window_ids = f"if(cate IS NULL, {self._holding(overall)}, {self._holding(self.windows)})"
         is_history = self._is_one_of(w for w in self.windows if w.hours_before is None)
         is_by_item = self._is_one_of(w for w in self.windows if w.by_item)
         return (
-            self._tally.of_each(relevant.selectExpr("*", f"{epoch_hour} AS epoch_hour"))
+            tallies.selectExpr("*", f"{epoch_hour} AS epoch_hour")
             .selectExpr("*", f"explode({array_of(map(date_literal, self.cutoffs))}) AS cutoff")
             .selectExpr("*", "epoch_hour - 24 * unix_date(cutoff) AS hour")
             .selectExpr("*", f"explode({window_ids}) AS window_id")
-            .where(f"action_time >= {time_literal(self.task.history_start)} OR NOT {is_history}")
+            .where(f"last_action >= {time_literal(self.task.history_start)} OR NOT {is_history}")
             .withColumns(
                 {
                     "sku_id": F.expr(f"if({is_by_item}, sku_id, NULL)"),
@@ -137,6 +144,12 @@ class WindowGrid:
         }
         return per_window.groupBy("cutoff", *self.task.keys).agg(*named(**taken))
 
+    def _stretch(self) -> Column:
+        """Which of the stretches between neighbouring window bounds holds an action."""
+        bounds = sorted({as_moment(bound) for p in self._periods for bound in (p.start, p.end)})
+        branches = (f"WHEN action_time < {time_literal(b)} THEN {n}" for n, b in enumerate(bounds))
+        return F.expr(f"CASE {' '.join(branches)} END AS stretch")
+
     def _holding(self, windows: Sequence[TimeWindow]) -> str:
         """SQL for the ids of those ``windows`` that hold ``hour``, counted from the cutoff."""
         bounds = {0}.union(*((-(w.hours_before or 0), w.hours_after) for w in windows))

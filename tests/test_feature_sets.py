@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -42,17 +43,29 @@ def test_actions_from_the_cutoff_on_change_no_feature(training, actions, profile
     assert_same_rows(scoring_set(earlier, profiles, [CUTOFF]).rows, training.rows.drop("label"))
 
 
-def test_heavy_users_get_the_same_features_on_their_own_path(training, actions, profiles):
-    assembler = Assembler([CUTOFF], Task(), labelled=True)
-    grid = assembler.grid
-    relevant = grid.relevant(actions)
+def test_heavy_users_get_the_same_features_from_two_reads_of_the_log(
+    spark, training, actions, profiles, monkeypatch, capsys
+):
+    relevant = Assembler([CUTOFF], Task(), labelled=True).grid.relevant(actions)
     assert heavy_users(relevant) == []
     assert {HOT_USER, -3} < set(heavy_users(relevant, min_rows=50))
-    split = by_user(relevant, lambda rows: assembler.rows(grid.spread(rows), profiles), 50)
-    assert_same_rows(split.drop("n_actions"), training.rows)
+    monkeypatch.setattr("buycast.features.assembly.by_user", partial(by_user, min_heavy_rows=50))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        split = training_set(actions.mapInArrow(counting, actions.schema), profiles, [CUTOFF]).rows
+        split.explain()
+        assert_same_rows(split, training.rows)
+    assert rows_read.value == 2 * actions.count()
+    assert capsys.readouterr().out.count("Join") == 1
 
 
-def test_the_plan_for_any_number_of_cutoffs_scans_and_shuffles_each_table_once(
+def test_after_the_count_any_number_of_cutoffs_scan_and_shuffle_each_table_once(
     spark, actions, profiles, capsys
 ):
     many = [CUTOFF - timedelta(days=days) for days in range(6)]
