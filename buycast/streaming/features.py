@@ -1,12 +1,13 @@
 """Features that are kept current from the action stream.
 
-Each is a streaming aggregation with fixed-width state, which Spark combines within every input
-partition before the shuffle. A very active user therefore weighs no more than any other.
+Each is an aggregation of fixed width, which Spark combines within every input partition before the
+shuffle. A very active user therefore weighs no more than any other. The tables are laid out by date
+or user bucket, and a batch leaves those that it has no rows for alone.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,44 +19,43 @@ from buycast.operators.slices import DATE_COLUMN, during, target_actions, with_a
 from buycast.operators.tallies import Tally, type_counts
 from buycast.settings import Task
 from buycast.sources.schemas import ACTIONS
+from buycast.sources.scratch import materialize
 from buycast.sources.table import Table
-from buycast.streaming.job import StreamJob, upsert_changes
+from buycast.streaming.job import (
+    BUCKET_COLUMN,
+    USER_BUCKETS,
+    StreamJob,
+    append_once,
+    touched,
+    upsert_changes,
+    with_user_bucket,
+)
 
 
 class DailyUserCounts(StreamJob):
-    """Each user's actions by type per day, for a stream that arrives in order of receipt.
+    """Each user's actions by type per day.
 
     Rows received before they happened, or more than ``max_delay_hours`` after, go to a side output.
-    They are set aside before the watermark sees them, so a wrong clock cannot close other days.
+    Every other row is counted, in whatever order it arrives: a batch adds to the saved counts of its
+    own dates, so there is no watermark that a wrong clock could move.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, max_delay_hours: int = 48, task: Task = Task()
     ) -> None:
-        super().__init__(spark, path, task)
+        super().__init__(spark, path, task, max_delay_hours=max_delay_hours)
         self._max_delay_hours = max_delay_hours
-        self._counts = Table(
-            spark, f"{path}/daily_counts", partition_by=DATE_COLUMN, key=[DATE_COLUMN, *task.keys]
-        )
+        self._keys = [DATE_COLUMN, *task.keys]
+        self._counts = Table(spark, f"{path}/daily_counts", DATE_COLUMN, self._keys)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = stream.where(self.task.is_target).dropna(subset=["user_id", "action_time"])
         deadline = f"action_time + INTERVAL {self._max_delay_hours} HOURS"
-        on_time = f"received_at BETWEEN action_time AND {deadline}"
-        # A watermark needs an instant: the day's midnight, counted as UTC. It trails by one day
-        # more than the longest delay, so a day's state is dropped only when no row can follow.
-        open_days = math.ceil(self._max_delay_hours / 24) + 1
-        counts = (
-            with_action_date(rows.where(on_time))
-            .withColumn("midnight", F.expr(f"timestamp_seconds(86400L * unix_date({DATE_COLUMN}))"))
-            .withWatermark("midnight", f"{open_days} days")
-            .groupBy("midnight", DATE_COLUMN, *self.task.keys)
-            .agg(*named(n_actions="count(*)", **type_counts(self.task)))
-            .drop("midnight")
-        )
+        on_time = f"(received_at BETWEEN action_time AND {deadline}) IS TRUE"
+        self._counts.create(self._count(rows).schema)
         aside = rows.where(f"NOT ({on_time})").writeStream.format("parquet")
         return {
-            "daily_counts": upsert_changes(counts, self._counts),
+            "daily_counts": rows.where(on_time).writeStream.foreachBatch(self._add),
             "set_aside": aside.option("path", f"{self.path}/set_aside"),
         }
 
@@ -65,6 +65,22 @@ class DailyUserCounts(StreamJob):
     def read_set_aside(self) -> DataFrame:
         return self.spark.read.schema(ACTIONS).parquet(f"{self.path}/set_aside")
 
+    def _count(self, actions: DataFrame) -> DataFrame:
+        per_day = with_action_date(actions).groupBy(*self._keys)
+        return per_day.agg(*named(n_actions="count(*)", **type_counts(self.task)))
+
+    def _add(self, actions: DataFrame, batch_id: int) -> None:
+        added = materialize(self._count(actions))
+        saved = self._counts.read(touched(added, DATE_COLUMN))
+        sums = {name: f"sum({name})" for name in ("n_actions", *self.task.count_names)}
+        totals = (
+            added.withColumn("is_new", F.lit(True))
+            .unionByName(saved, allowMissingColumns=True)
+            .groupBy(*self._keys)
+            .agg(*named(**sums, changed="bool_or(is_new)"))
+        )
+        append_once(self._counts, totals.where("changed").drop("changed"), batch_id)
+
 
 class TrailingHourFeatures(StreamJob):
     """Counts by type and active hours in windows of ``hours`` that end every ``every_hours``.
@@ -81,10 +97,12 @@ class TrailingHourFeatures(StreamJob):
         every_hours: int = 4,
         task: Task = Task(),
     ) -> None:
-        super().__init__(spark, path, task)
+        super().__init__(spark, path, task, period=asdict(period), window=(hours, every_hours))
         self._tally = Tally(task, period)
         self._window = F.window("action_time", f"{hours} hours", f"{every_hours} hours")
-        self._features = Table(spark, f"{path}/hour_features", key=["window_end", *task.keys])
+        self._features = Table(
+            spark, f"{path}/hour_features", "window_date", key=["window_end", *task.keys]
+        )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         tallies = self._tally.of_each(target_actions(stream, self._tally.period, self.task))
@@ -92,20 +110,29 @@ class TrailingHourFeatures(StreamJob):
         measures = pick(self._tally.measures(), [*self.task.count_names, "active_hours"])
         window_end = F.col("window.end").alias("window_end")
         features = windows.select(window_end, *self.task.keys, *named(**measures))
+        features = features.withColumn("window_date", F.expr("date(window_end)"))
         return {"hour_features": upsert_changes(features, self._features)}
 
     def read(self) -> DataFrame:
-        return self._features.read()
+        return self._features.read().drop("window_date")
 
 
 class UserState(StreamJob):
     """Each user's counts, days and last times over ``period``: in the category, and ``all_``."""
 
-    def __init__(self, spark: SparkSession, path: str, period: Period, task: Task = Task()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        period: Period,
+        task: Task = Task(),
+        user_buckets: int = USER_BUCKETS,
+    ) -> None:
         task.require_one_category()
-        super().__init__(spark, path, task)
+        super().__init__(spark, path, task, period=asdict(period), user_buckets=user_buckets)
         self._tally = Tally(task, period)
-        self._users = Table(spark, f"{path}/user_state", key=["user_id"])
+        self._user_buckets = user_buckets
+        self._users = Table(spark, f"{path}/user_state", BUCKET_COLUMN, key=["user_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         tally = self._tally
@@ -119,7 +146,8 @@ class UserState(StreamJob):
         tallies = tally.of_each(during(stream, tally.period).where("user_id IS NOT NULL"))
         target = tally.aggregates("target_", only=self.task.is_target)
         users = tally.merge(tallies, ["user_id"], **target).select("user_id", *columns)
+        users = with_user_bucket(users, self._user_buckets)
         return {"user_state": upsert_changes(users, self._users)}
 
     def read(self) -> DataFrame:
-        return self._users.read()
+        return self._users.read().drop(BUCKET_COLUMN)

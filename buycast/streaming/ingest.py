@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -10,11 +11,14 @@ from buycast.functions.columns import named
 from buycast.operators.slices import DATE_COLUMN, category_log, with_action_date
 from buycast.settings import Task
 from buycast.sources.action_files import ACTION_FIELDS, split_action_lines
-from buycast.sources.lines import number_lines
+from buycast.sources.lines import with_positions
 from buycast.sources.schemas import ACTIONS
 from buycast.sources.table import Table
 from buycast.streaming.job import StreamJob, append_once
 
+# Bad lines have no date, so the quarantine is laid out by runs of so many batches.
+BATCHES_PER_RUN = 1000
+
 
 class ActionFileIngest(StreamJob):
     """Parses a ``csv_file_stream``, each file by its own header, into a log and a quarantine."""
@@ -22,7 +26,7 @@ class ActionFileIngest(StreamJob):
     def __init__(self, spark: SparkSession, path: str, task: Task = Task()) -> None:
         super().__init__(spark, path, task)
         self.log = Table(spark, f"{path}/action_log", partition_by=DATE_COLUMN)
-        self.quarantine = Table(spark, f"{path}/action_quarantine")
+        self.quarantine = Table(spark, f"{path}/action_quarantine", partition_by="batch_run")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         fields = ", ".join(f"{field.column} {field.dtype}" for field in ACTION_FIELDS)
@@ -51,7 +55,8 @@ class ActionFileIngest(StreamJob):
         )
 
     def _load(self, scanned: DataFrame, batch_id: int) -> None:
-        actions, bad_lines = split_action_lines(number_lines(scanned))
+        actions, bad_lines = split_action_lines(with_positions(scanned))
+        bad_lines = bad_lines.withColumn("batch_run", F.lit(batch_id // BATCHES_PER_RUN))
         append_once(self.quarantine, bad_lines, batch_id)
         append_once(self.log, with_action_date(actions), batch_id)
 

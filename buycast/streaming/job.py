@@ -5,14 +5,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from contextlib import ExitStack
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from buycast.session import is_local, temporary_settings
 from buycast.settings import Task
-from buycast.sources.table import Table
+from buycast.sources.table import Table, pin_settings
+
+BUCKET_COLUMN = "user_bucket"
+USER_BUCKETS = 16
 
 # Used unless the session sets them. State grows with the users, so it is kept off the heap. No job
 # emits rows when only the watermark moves, so batches without data are skipped.
@@ -30,12 +35,17 @@ class StreamJob(ABC):
     """A job whose outputs and checkpoints lie under ``path``.
 
     Starting it again on the same path resumes where it stopped, without losing or recounting rows.
+    The first start saves the task and the ``settings``. A start with others is refused, since it
+    would add different things to the same totals.
     """
 
-    def __init__(self, spark: SparkSession, path: str, task: Task = Task()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, task: Task = Task(), **settings: Any
+    ) -> None:
         self.spark = spark
         self.path = path
         self.task = task
+        self._settings = {"job": type(self).__name__, "task": asdict(task), **settings}
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -47,6 +57,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+        pin_settings(self.spark, self.path, **self._settings)
         settings = _stream_settings(self.spark)
         with temporary_settings(self.spark, settings), ExitStack() as on_failure:
             queries = []
@@ -97,8 +108,21 @@ def append_once(
     table: Table,
     rows: DataFrame,
     batch_id: int,
-    compact: Callable[[DataFrame], DataFrame] | None = None,
+    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Append a batch's rows, unless the table got them just before the job stopped."""
+    """Append a batch's rows, unless the table got them just before the job stopped.
+
+    A partition in which layers pile up is rewritten as one, from what ``compact`` makes of its rows.
+    """
     if batch_id > table.notes().get("batch_id", -1):
         table.append(rows, compact, batch_id=batch_id)
+
+
+def with_user_bucket(rows: DataFrame, user_buckets: int) -> DataFrame:
+    """Add the column by which tables of users are laid out."""
+    return rows.withColumn(BUCKET_COLUMN, F.expr(f"int(pmod(xxhash64(user_id), {user_buckets}))"))
+
+
+def touched(rows: DataFrame, partition_column: str) -> list[Any]:
+    """The dates or buckets in which a batch has rows."""
+    return [value for (value,) in rows.select(partition_column).distinct().collect()]

@@ -30,9 +30,9 @@ class DailyLabels(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, first: date, last: date, task: Task = Task()
     ) -> None:
-        super().__init__(spark, path, task)
+        super().__init__(spark, path, task, period=(first, last))
         self._first, self._last = first, last
-        self._labels = Table(spark, f"{path}/labels", key=["cutoff", *task.keys])
+        self._labels = Table(spark, f"{path}/labels", "cutoff", key=["cutoff", *task.keys])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         task = self.task
@@ -64,10 +64,11 @@ class SubmissionTracker(StreamJob):
 
     def __init__(self, listed: DataFrame, path: str, cutoff: date, task: Task = Task()) -> None:
         task.require_one_category()
-        super().__init__(listed.sparkSession, path, task)
         self._cutoff = cutoff
         self._listed = materialize(listed.selectExpr("user_id", "true AS is_listed").distinct())
-        self._n_listed = self._listed.count()
+        summary = self._listed.selectExpr("count(*)", "bit_xor(xxhash64(user_id))")
+        self._n_listed, digest = summary.first()
+        super().__init__(listed.sparkSession, path, task, cutoff=cutoff, list=digest)
         self._buyers = Table(self.spark, f"{path}/buyers", key=["user_id"])
         self._figures = Table(self.spark, f"{path}/figures")
 

@@ -15,41 +15,67 @@ from buycast.operators.profiles import require_unique_users
 from buycast.operators.skew import lookup_join
 from buycast.sources.scratch import materialize
 from buycast.sources.table import Table
-from buycast.streaming.job import StreamJob, append_once
+from buycast.streaming.job import (
+    BUCKET_COLUMN,
+    USER_BUCKETS,
+    StreamJob,
+    append_once,
+    touched,
+    with_user_bucket,
+)
 
 
 class LiveScores(StreamJob):
     """Keeps one cutoff's ``prob`` current with a saved model, however late actions arrive.
 
     Each batch is reduced to tallies and added to the saved ones. The users it touched then go
-    through the same assembly as in batch, so their scores equal those over the whole log.
+    through the same assembly as in batch, so their scores equal those over the whole log. Tallies,
+    scores and a copy of the profiles, taken at the first start, are laid out in ``user_buckets``,
+    and a batch reads only those of its own users.
     """
 
-    def __init__(self, profiles: DataFrame, path: str, model_path: str, cutoff: date) -> None:
+    def __init__(
+        self,
+        profiles: DataFrame,
+        path: str,
+        model_path: str,
+        cutoff: date,
+        user_buckets: int = USER_BUCKETS,
+    ) -> None:
         spark = profiles.sparkSession
-        self._model = PurchaseModel.load(spark, model_path)
-        self._model.task.require_one_category()
-        require_labels_known(self._model.labels_end, cutoff)
+        self._model = model = PurchaseModel.load(spark, model_path)
+        model.task.require_one_category()
+        require_labels_known(model.labels_end, cutoff)
         require_unique_users(profiles)
-        super().__init__(spark, path, self._model.task)
-        self._profiles = profiles
+        super().__init__(
+            spark, path, model.task, cutoff=cutoff, model=model.trees.uid, user_buckets=user_buckets
+        )
+        self._user_buckets = user_buckets
+        self._given_profiles = with_user_bucket(profiles, user_buckets)
         self._assembler = Assembler([cutoff], self.task, labelled=False)
-        self._tallies = Table(spark, f"{path}/tallies")
-        self._scores = Table(spark, f"{path}/scores", key=["user_id"])
+        self._profiles = Table(spark, f"{path}/profiles", BUCKET_COLUMN)
+        self._tallies = Table(spark, f"{path}/tallies", BUCKET_COLUMN)
+        self._scores = Table(spark, f"{path}/scores", BUCKET_COLUMN, key=["user_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        self._scores.create(StructType.fromDDL("user_id bigint, n_actions bigint, prob double"))
+        self._profiles.ensure(lambda: self._given_profiles)
+        columns = f"user_id bigint, n_actions bigint, prob double, {BUCKET_COLUMN} int"
+        self._scores.create(StructType.fromDDL(columns))
         relevant = self._assembler.grid.relevant(stream)
         return {"scores": relevant.writeStream.foreachBatch(self._rescore)}
 
     def read(self) -> DataFrame:
-        return self._scores.read()
+        return self._scores.read().drop(BUCKET_COLUMN)
 
     def _rescore(self, actions: DataFrame, batch_id: int) -> None:
-        grid = self._assembler.grid
-        arrived = materialize(grid.per_item(grid.spread(actions)))
-        append_once(self._tallies, arrived, batch_id, compact=grid.per_item)
-        changed = arrived.select("user_id").distinct()
-        tallies = lookup_join(self._tallies.read(), changed, ["user_id"], "sku_id", how="semi")
-        candidates = self._assembler.describe(self._assembler.rows(tallies, self._profiles))
-        self._scores.upsert(self._model.score(candidates).select("user_id", "n_actions", "prob"))
+        assembler = self._assembler
+        arrived = materialize(self._merged(assembler.grid.spread(actions)))
+        append_once(self._tallies, arrived, batch_id, compact=self._merged)
+        buckets, changed = touched(arrived, BUCKET_COLUMN), arrived.select("user_id").distinct()
+        tallies = lookup_join(self._tallies.read(buckets), changed, ["user_id"], "sku_id", "semi")
+        rows = assembler.rows(assembler.candidates(tallies), self._profiles.read(buckets))
+        scores = self._model.score(assembler.describe(rows)).select("user_id", "n_actions", "prob")
+        self._scores.upsert(with_user_bucket(scores, self._user_buckets))
+
+    def _merged(self, tallies: DataFrame) -> DataFrame:
+        return with_user_bucket(self._assembler.grid.per_item(tallies), self._user_buckets)

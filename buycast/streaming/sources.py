@@ -6,40 +6,51 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from buycast.operators.slices import deliveries
+from buycast.sources.files import Files
 from buycast.sources.lines import scan_lines
 from buycast.sources.schemas import ACTIONS
 from buycast.streaming.job import StreamJob
 
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips a file a week older than the newest, as one moved or copied in may be.
+ANY_FILE_AGE = "365000d"
+
 
 def action_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files of actions that land in ``folder``, oldest first."""
-    reader = spark.readStream.schema(ACTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files of actions that land in ``folder``, oldest first, whatever their age."""
+    return _file_reader(spark, files_per_batch).schema(ACTIONS).parquet(folder)
 
 
 def csv_file_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of the CSV files that land in ``folder``. A batch holds only whole files."""
-    return scan_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    return scan_lines(_file_reader(spark, files_per_batch), folder)
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
 
 
 def replay(job: StreamJob, actions: DataFrame, bounds: Sequence[date]) -> DataFrame:
-    """Feed a stored log to a new job in order of receipt, and return the job's output.
+    """Feed a stored log to a job in order of receipt, and return the job's output.
 
     The log is delivered in parts, split at ``bounds``. The job is started for each part and stops
     after it, as it would under a scheduler. Use this to try a job on history before it goes live.
+    A part lands whole and only once, so a replay of the same log resumes where the last stopped.
     """
     landing = f"{job.path}/replayed"
+    files = Files(job.spark, landing)
     for number, delivery in enumerate(deliveries(actions, bounds)):
-        delivery.write.parquet(landing, mode="append" if number else "errorifexists")
-        job.catch_up(action_stream(job.spark, landing))
+        if not files.exists(f"{landing}/{number}"):
+            with files.staging_folder(beside=landing) as staging:
+                delivery.write.parquet(staging)
+                files.move_file(staging, f"{landing}/{number}")
+        job.catch_up(action_stream(job.spark, f"{landing}/*"))
     return job.read()

@@ -1,15 +1,23 @@
 """Streaming jobs under late rows, wrong clocks, any arrival order and stops in mid-batch."""
 
+import os
+import time
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from buycast.errors import SettingsMismatchError
 from buycast.operators.frames import small_table
 from buycast.operators.slices import deliveries
 from buycast.queries import streams, streams_sql
-from buycast.streaming.features import DailyUserCounts, UserState
-from buycast.streaming.ingest import ActionFileIngest
+from buycast.settings import Task
+from buycast.sources.table import MAX_LAYERS, Table
+from buycast.streaming.features import DailyUserCounts, TrailingHourFeatures, UserState
+from buycast.streaming.ingest import ActionFileIngest, CategoryExtract
 from buycast.streaming.outcomes import DailyLabels, SubmissionTracker
 from buycast.streaming.sources import action_stream, csv_file_stream
 from tests.compare import assert_matches_sql
@@ -33,16 +41,122 @@ def deliver(spark, tmp_path):
     return land_and_catch_up
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (partial(UserState, period=streams.SEASON), streams_sql.STATE_PER_USER),
+        (partial(TrailingHourFeatures, period=streams.SEASON), streams_sql.COUNTS_PER_SLIDING_WINDOW),
+        (DailyUserCounts, streams_sql.ON_TIME_COUNTS_PER_DAY),
+    ],
+    ids=["user state", "hour features", "daily counts"],
+)
 def test_state_survives_reversed_arrival_and_a_stop_in_mid_batch(
-    spark, actions, messy_shop, path, deliver
+    spark, actions, messy_shop, path, deliver, job, statement
 ):
     early, late = deliveries(actions, [date(2016, 4, 5)])
-    deliver(UserState(spark, path, streams.SEASON), late)
+    deliver(job(spark, path), late)
     with pytest.raises(StreamingQueryException), stop_before_publishing():
-        deliver(UserState(spark, path, streams.SEASON), early)
-    restarted = UserState(spark, path, streams.SEASON)
-    deliver(restarted, action_log(spark))
-    assert_matches_sql(restarted.read(), streams_sql.STATE_PER_USER, messy_shop)
+        deliver(job(spark, path), early)
+    deliver(job(spark, path), action_log(spark))
+    assert_matches_sql(job(spark, path).read(), statement, messy_shop)
+
+
+@pytest.mark.parametrize(("job", "total"), [(CategoryExtract, "1"), (DailyUserCounts, "n_actions")])
+def test_a_batch_that_was_written_but_not_committed_counts_once(spark, path, deliver, job, total):
+    for _ in range(2):
+        deliver(job(spark, path), action_log(spark, action(1, "2016-04-01")))
+    for commit in Path(path).glob("checkpoints/*/commits/*1*"):
+        commit.unlink()
+    deliver(job(spark, path), action_log(spark, action(1, "2016-04-01")))
+    assert tuples(job(spark, path).read().selectExpr(f"sum({total}) AS total")) == [(3,)]
+
+
+def test_a_file_a_year_older_than_the_last_is_taken_once(spark, tmp_path):
+    extract = CategoryExtract(spark, str(tmp_path / "extract"))
+    ingest = ActionFileIngest(spark, str(tmp_path / "ingest"))
+    parquet, csv = tmp_path / "parquet", tmp_path / "csv"
+    parquet.mkdir()
+    csv.mkdir()
+    for user, age_days in [(1, 0), (2, 365), (3, 0)]:
+        pq.write_table(action_log(spark, action(user, "2016-04-01")).toArrow(), parquet / str(user))
+        (csv / str(user)).write_text(f"user_id,sku_id,time,type,cate\n{user},1,,1,8")
+        for folder in (parquet, csv):
+            os.utime(folder / str(user), (0, time.time() - age_days * 86_400))
+        extract.catch_up(action_stream(spark, str(parquet)))
+        ingest.catch_up(csv_file_stream(spark, str(csv)))
+    for job in (extract, ingest):
+        assert tuples(job.read(), "user_id") == [(1,), (2,), (3,)]
+
+
+def test_a_row_with_both_clocks_far_ahead_costs_no_other_row(spark, path, deliver):
+    job = DailyUserCounts(spark, path)
+    late = action(4, "2016-04-01", received="2016-04-09")
+    for row in (action(1, "2017-06-01"), action(2, "2016-04-02"), action(3, "2016-04-03"), late):
+        deliver(job, action_log(spark, row))
+    assert tuples(job.read(), "user_id", "n_actions") == [(1, 1), (2, 1), (3, 1)]
+    assert tuples(job.read_set_aside()) == [late]
+
+
+def test_every_job_refuses_to_resume_with_other_settings(spark, tmp_path):
+    day = date(2016, 4, 9)
+
+    def tracker(spark, path, users=(1,), cutoff=day):
+        return SubmissionTracker(small_table(spark, zip(users), "user_id bigint"), path, cutoff)
+
+    other_task, other_period = {"task": Task(category=4)}, {"period": Task().history(day)}
+    changes = [
+        (ActionFileIngest, [other_task]),
+        (CategoryExtract, [other_task]),
+        (DailyUserCounts, [other_task, {"max_delay_hours": 1}]),
+        (partial(UserState, period=streams.SEASON), [other_task, other_period, {"user_buckets": 2}]),
+        (partial(TrailingHourFeatures, period=streams.SEASON), [other_period, {"hours": 8}]),
+        (partial(DailyLabels, first=day, last=day), [other_task, {"first": date(2016, 4, 1)}]),
+        (tracker, [{"users": (2,)}, {"cutoff": date(2016, 4, 1)}]),
+    ]
+    (tmp_path / "landing").mkdir()
+    stream = action_stream(spark, str(tmp_path / "landing"))
+    for number, (job, others) in enumerate(changes):
+        job(spark, f"{tmp_path}/{number}").catch_up(stream)
+        for other in others:
+            with pytest.raises(SettingsMismatchError):
+                job(spark, f"{tmp_path}/{number}", **other).catch_up(stream)
+
+
+def test_forty_batches_neither_read_nor_rewrite_a_date_they_do_not_touch(spark, path, tmp_path):
+    def land(number: int, day: str) -> None:
+        pq.write_table(action_log(spark, action(number % 3, day)).toArrow(), landing / str(number))
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job, stream = DailyUserCounts(spark, path), action_stream(spark, str(landing), files_per_batch=1)
+    land(0, "2016-04-01")
+    job.catch_up(stream)
+    # Spoiled on purpose, so that any batch that reads this date fails.
+    (untouched,) = Path(path, "daily_counts").rglob("*.parquet")
+    untouched.write_bytes(b"not Parquet")
+
+    for number in range(1, 41):
+        land(number, "2016-04-02")
+    job.catch_up(stream)
+
+    table = Table(spark, f"{path}/daily_counts")
+    assert table.layers()["2016-04-01"] == [2]
+    assert len(table.layers()["2016-04-02"]) <= MAX_LAYERS
+    assert tuples(table.read(["2016-04-02"]), "user_id", "n_actions") == [(0, 13), (1, 14), (2, 13)]
+
+
+def test_the_layers_of_the_ingested_log_stay_bounded(spark, path, tmp_path, monkeypatch):
+    monkeypatch.setattr("buycast.sources.table.MAX_LAYERS", 2)
+    landing = tmp_path / "files"
+    landing.mkdir()
+    for user in range(6):
+        lines = f"user_id,sku_id,time,type,cate\n{user},1,2016-04-01 10:00:00,1,8\n\n"
+        (landing / f"{user}.csv").write_text(lines)
+    job = ActionFileIngest(spark, path)
+    job.catch_up(csv_file_stream(spark, str(landing), files_per_batch=1))
+    for table in (job.log, job.quarantine):
+        assert [len(layers) for layers in table.layers().values()] == [2]
+        assert table.read().count() == 6
 
 
 def test_wrong_clocks_and_late_rows_are_set_aside_and_cost_no_other_row(spark, path, deliver):
@@ -101,7 +215,7 @@ def test_each_line_of_a_landed_file_is_taken_once_despite_a_stop(spark, path, tm
         ("a.csv", "unknown", 2, 1, 1, 1),
         ("b.csv", "2016-04-01", 1, 1, 1, 0),
     ]
-    assert tuples(job.quarantine.read()) == [
+    assert tuples(job.quarantine.read().drop("batch_run")) == [
         ("a.csv", 3, "bad_shape", "broken"),
         ("b.csv", 2, "blank", ""),
     ]
