@@ -29,19 +29,16 @@ from buycast.sources.table import Versions
 MISSING = -1.0
 INFINITE = 1e18
 
-LEAF_SHARE = 0.05
+# The class weights give the positives this share of every training set, whatever its size.
+BASE_RATE = 1 / (NEGATIVES_PER_POSITIVE + 1)
 
 
-def min_leaf_rows(min_child_weight: float, n_rows: int) -> int:
-    """The leaf size nearest to a bound on a leaf's summed curvature, which MLlib does not have.
+def min_leaf_rows(min_child_weight: float) -> int:
+    """The leaf size that stands for a bound on a leaf's summed curvature, which MLlib lacks.
 
-    A row with probability p adds p(1 - p): a quarter before anything is learnt, and less as p
-    nears the weighted share of positives. Large sets take the stricter size that this share gives.
-    Small ones, which could hardly be split by it, move towards the looser size.
+    A row with probability p adds p(1 - p), so at the base rate a unit takes about 18 rows.
     """
-    base_rate = 1 / (NEGATIVES_PER_POSITIVE + 1)
-    loosest, strictest = (min_child_weight / (p * (1 - p)) for p in (0.5, base_rate))
-    return max(1, round(min(max(n_rows * LEAF_SHARE, loosest), strictest)))
+    return max(1, round(min_child_weight / (BASE_RATE * (1 - BASE_RATE))))
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
@@ -58,7 +55,7 @@ def train(training: FeatureSet, settings: TreeSettings = TreeSettings()) -> Purc
         featuresCol="vector",
         weightCol="weight",
         maxDepth=settings.max_depth,
-        minInstancesPerNode=min_leaf_rows(settings.min_child_weight, balance.n_rows),
+        minInstancesPerNode=min_leaf_rows(settings.min_child_weight),
         maxIter=settings.n_trees,
         stepSize=settings.learning_rate,
         featureSubsetStrategy=str(float(settings.feature_share)),

@@ -117,7 +117,7 @@ class TreeSettings:
     min_child_weight: int = 6
     n_trees: int = 20
     learning_rate: float = 0.2
-    feature_share: float = 0.2
+    feature_share: float = 1.0
     seed: int = 0
 
 
