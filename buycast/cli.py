@@ -16,7 +16,7 @@ from buycast.errors import RefusedInputError
 from buycast.models.inspection import importances
 from buycast.operators.metrics import list_quality
 from buycast.operators.slices import target_purchases
-from buycast.plans.backtest import backtest
+from buycast.plans.backtest import Backtest
 from buycast.plans.forecast import Forecast
 from buycast.plans.scoring import score_with_saved_model, train_and_save
 from buycast.settings import (
@@ -28,10 +28,13 @@ from buycast.settings import (
     TreeSettings,
 )
 from buycast.sources.submission import read_submission
-from buycast.sources.table import read_stored
+from buycast.sources.table import read_stored, stored_fingerprint
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# Checkpoints that no result refers to any more are removed while the job runs.
+SESSION = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 _PATHS = {
     "action-files": "CSV action files: a folder, a glob, or a .parquet archive of their lines",
     "profile-files": "GBK profile files: a folder, a glob, or a .parquet archive of their lines",
@@ -53,10 +56,18 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare the list of a past cutoff with the purchases that followed."""
-    cutoffs = args.train_cutoff, args.score_cutoff
-    places = backtest(
-        *_tables(spark, args), *cutoffs, args.output, args.list_size, args.trees, args.task
-    )
+    log_state = stored_fingerprint(spark, args.actions)
+    job = Backtest(args.train_cutoff, args.score_cutoff, args.list_size, args.trees, args.task)
+    return _whole_list(job.from_tables(*_tables(spark, args), args.output, log_state))
+
+
+def _backtest_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Backtest from raw files, reusing what a forecast saved from them in <output>."""
+    job = Backtest(args.train_cutoff, args.score_cutoff, args.list_size, args.trees, args.task)
+    return _whole_list(job.from_files(spark, args.action_files, args.profile_files, args.output))
+
+
+def _whole_list(places: DataFrame) -> DataFrame:
     whole_list = places.orderBy("place", ascending=False).limit(1)
     return whole_list.drop("user_id", "prob", "is_hit").withColumnRenamed("place", "n_predicted")
 
@@ -97,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Command, *paths: str, dates: Sequence[str] = ()) -> argparse.ArgumentParser:
-        name = run.__name__.lstrip("_")
+        name = run.__name__.lstrip("_").replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for path in paths:
@@ -113,9 +124,12 @@ def build_parser() -> argparse.ArgumentParser:
     forecast = add(_forecast, "action-files", "profile-files", "output", dates=both)
     forecast.add_argument("--list-size", type=int, default=FORECAST_LIST_SIZE)
     _add_settings(forecast, FORECAST_TREES)
-    past = add(_backtest, "actions", "profiles", "output", dates=both)
-    past.add_argument("--list-size", type=int, default=BACKTEST_LIST_SIZE)
-    _add_settings(past, BACKTEST_TREES)
+    for past in (
+        add(_backtest, "actions", "profiles", "output", dates=both),
+        add(_backtest_files, "action-files", "profile-files", "output", dates=both),
+    ):
+        past.add_argument("--list-size", type=int, default=BACKTEST_LIST_SIZE)
+        _add_settings(past, BACKTEST_TREES)
     _add_settings(add(_train, "actions", "profiles", "model", dates=["cutoffs"]), BACKTEST_TREES)
     add(_score, "actions", "profiles", "model", "output", dates=["cutoffs"])
     _add_settings(add(_evaluate, "actions", "submission", dates=["score-cutoff"]))
@@ -144,7 +158,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("buycast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("buycast").getOrCreate()
+    spark = SparkSession.builder.appName("buycast").config(map=SESSION).getOrCreate()
     try:
         args.run(spark, args).show()
     except (RefusedInputError, FileNotFoundError) as error:

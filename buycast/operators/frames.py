@@ -16,9 +16,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pa.table(columns, names=struct.names), struct)
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the tables, matched by column name."""
-    return reduce(lambda first, second: first.unionByName(second), tables)
+def stack(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the tables, matched by column name; ``fill_missing`` allows absent columns."""
+    return reduce(lambda first, second: first.unionByName(second, fill_missing), tables)
 
 
 def for_every(report: DataFrame, key: str, values: Iterable[object]) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buycast.functions.time import Period, date_literal, time_literal
@@ -31,6 +31,25 @@ def category_log(actions: DataFrame, category: int) -> DataFrame:
     return actions.where(F.col("cate") == category).drop("cate")
 
 
+def daily_activity(actions: DataFrame, task: Task, *by: Column | str) -> DataFrame:
+    """Each user's last purchase and last other action of each day, over all categories.
+
+    That is all that the features across categories need to know, in far fewer rows than the log.
+    """
+    kind = F.expr(f"if({task.is_purchase}, action_type, NULL) AS action_type")
+    return (
+        with_action_date(actions.dropna(subset=["user_id", "action_time"]))
+        .groupBy("user_id", DATE_COLUMN, kind, *by)
+        .agg(F.max("action_time").alias("action_time"))
+    )
+
+
+def feature_log(extract: DataFrame, activity: DataFrame, task: Task) -> DataFrame:
+    """A ``category_log`` and the ``daily_activity``, as a log with the full one's features."""
+    in_category = extract.withColumn("cate", F.lit(task.category))
+    return in_category.unionByName(activity, allowMissingColumns=True)
+
+
 def target_actions(actions: DataFrame, period: Period, task: Task) -> DataFrame:
     """What known users did in the target category during ``period``."""
     return during(actions, period).where(f"user_id IS NOT NULL AND {task.is_target}")

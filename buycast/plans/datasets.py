@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,32 +13,51 @@ from buycast.features.assembly import scoring_set, training_set
 from buycast.features.feature_set import FeatureSet
 from buycast.functions.time import Period, date_literal
 from buycast.operators.slices import target_purchases
+from buycast.session import concurrently
 from buycast.settings import Task
 from buycast.sources.table import Table
 
-SetBuilder = Callable[[DataFrame, DataFrame, Sequence[date], Task], FeatureSet]
-
 
 class Datasets:
     """The sets saved under one root folder.
 
-    A saved set is reused if it is complete and was built for the same task and ``notes``. Give a
-    note that names the state of the inputs to have sets rebuilt when they change.
+    A saved set is reused if it is complete and was built for the same task and ``inputs``: a name
+    for the state of the tables, such as their files' fingerprint.
     """
 
-    def __init__(self, root: str, task: Task = Task(), **notes: Any) -> None:
+    def __init__(self, root: str, inputs: str, task: Task = Task()) -> None:
         self._root = root
         self._task = task
-        self._notes = {"task": asdict(task), **notes}
+        self._notes = {"task": asdict(task), "inputs": inputs}
+
+    def sets(
+        self,
+        actions: DataFrame,
+        profiles: DataFrame,
+        training: Sequence[date] = (),
+        scoring: Sequence[date] = (),
+    ) -> list[FeatureSet]:
+        """The labelled set of each ``training`` cutoff, then the unlabelled one of each ``scoring``.
 
-    def training(self, actions: DataFrame, profiles: DataFrame, cutoff: date) -> FeatureSet:
-        """The labelled set of a cutoff, saved with one named column per feature."""
-        folder = f"training_sets/{cutoff}_{self._task.horizon_days}d"
-        return self._saved(folder, training_set, actions, profiles, cutoff)
+        Those not yet saved are built in one pass. Each is saved under its cutoff with one named
+        column per feature, and its columns are checked against the catalogue when it is read.
+        """
+        spark, task = actions.sparkSession, self._task
+        folders = [(day, f"training_sets/{day}_{task.horizon_days}d", True) for day in training]
+        folders += [(day, f"scoring_sets/{day}", False) for day in scoring]
+        wanted = [(day, Table(spark, f"{self._root}/{at}"), label) for day, at, label in folders]
 
-    def scoring(self, actions: DataFrame, profiles: DataFrame, cutoff: date) -> FeatureSet:
-        """The unlabelled set of a cutoff, whose columns are checked to be a training set's."""
-        return self._saved(f"scoring_sets/{cutoff}", scoring_set, actions, profiles, cutoff)
+        def save(day: date, table: Table, labelled: bool) -> None:
+            columns = built.at(day).to_columns()
+            table.replace(columns if labelled else columns.drop("label"), **self._notes)
+
+        if missing := [entry for entry in wanted if not entry[1].holds(**self._notes)]:
+            cutoffs, _, labelled = zip(*missing, strict=True)
+            build = training_set if any(labelled) else scoring_set
+            built = build(actions, profiles, sorted(set(cutoffs)), task)
+            built = built.materialized() if len(missing) > 1 else built
+            concurrently(spark, *(partial(save, *entry) for entry in missing))
+        return [FeatureSet.from_columns(table.read(), [day], task) for day, table, _ in wanted]
 
     def truth(self, actions: DataFrame, start: date, end: date) -> DataFrame:
         """One row per purchase in the category from ``start`` up to ``end``, repeats included."""
@@ -52,11 +71,3 @@ class Datasets:
 
         table = Table(actions.sparkSession, f"{self._root}/truth/{start}_{end}")
         return table.ensure(purchases, **self._notes)
-
-    def _saved(
-        self, folder: str, build: SetBuilder, actions: DataFrame, profiles: DataFrame, cutoff: date
-    ) -> FeatureSet:
-        columns = Table(actions.sparkSession, f"{self._root}/{folder}").ensure(
-            lambda: build(actions, profiles, [cutoff], self._task).to_columns(), **self._notes
-        )
-        return FeatureSet.from_columns(columns, [cutoff], self._task)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,8 @@ from buycast.models.fitting import require_labels_known
 from buycast.models.inspection import main_reasons
 from buycast.operators.ranking import top_list, with_places
 from buycast.plans.datasets import Datasets
-from buycast.plans.ingest import Warehouse
-from buycast.session import concurrently
+from buycast.plans.ingest import FeatureInputs, Warehouse
 from buycast.settings import FORECAST_LIST_SIZE, FORECAST_TREES, Task, TreeSettings
-from buycast.sources.files import fingerprint
 from buycast.sources.scratch import materialize
 from buycast.sources.submission import with_product, write_submission
 from buycast.sources.table import Table
@@ -41,15 +39,16 @@ class Forecast:
 
     def from_tables(self, actions: DataFrame, profiles: DataFrame, submission: str) -> DataFrame:
         """Write the submission file, and return its users with their ``place`` and ``prob``."""
-        _, listed = self._model_and_list(actions, profiles)
+        listed = self._top_list(*self.fit(actions, profiles))
         write_submission(listed, submission)
         return with_product(listed).select("place", "user_id", "sku_id", "prob")
 
     def explain(self, actions: DataFrame, profiles: DataFrame, n_reasons: int = 3) -> DataFrame:
         """For each listed user, the features that raised and lowered their log odds most."""
-        model, listed = self._model_and_list(actions, profiles)
-        users = FeatureSet(listed, model.features, (self.score_cutoff,), self.task)
-        reasons = main_reasons(model, users, n_reasons).drop("cutoff")
+        model, candidates = self.fit(actions, profiles)
+        listed = self._top_list(model, candidates)
+        users = replace(candidates, rows=candidates.rows.join(F.broadcast(listed), "user_id", "semi"))
+        reasons = main_reasons(model, users.materialized(), n_reasons).drop("cutoff")
         return listed.select("user_id", "place", "prob").join(reasons, "user_id", "left")
 
     def from_files(
@@ -60,53 +59,35 @@ class Forecast:
         The log, the extract, the profiles, both sets and the scores are saved under ``output``. A
         restart reuses each stage that was completed for the same input files and settings.
         """
-        inputs = {
-            "action_files": fingerprint(spark, action_files),
-            "profile_files": fingerprint(spark, profile_files),
-        }
+        inputs = Warehouse(spark, output).feature_inputs(action_files, profile_files, self.task)
         ranked = Table(spark, f"{output}/scores/{self.score_cutoff}").ensure(
-            lambda: self._rank_from_files(spark, action_files, profile_files, output, inputs),
+            lambda: self._rank(inputs, output),
             train_cutoff=self.train_cutoff,
             trees=asdict(self.trees),
             task=asdict(self.task),
-            **inputs,
+            inputs=inputs.state,
         )
         ranked = with_product(ranked).withColumn("submitted", F.col("place") <= self.list_size)
         write_submission(ranked.where("submitted"), f"{output}/submission.csv")
         return ranked.select("user_id", "sku_id", "prob", "place", "submitted")
 
-    def _model_and_list(
-        self, actions: DataFrame, profiles: DataFrame
-    ) -> tuple[PurchaseModel, DataFrame]:
+    def fit(self, actions: DataFrame, profiles: DataFrame) -> tuple[PurchaseModel, FeatureSet]:
+        """The model of the training cutoff, and the candidates that it is to score."""
         known = actions.where(f"action_time < {time_literal(self.score_cutoff)}")
         cutoffs = [self.train_cutoff, self.score_cutoff]
         sets = training_set(known, profiles, cutoffs, self.task).materialized()
+        candidates = sets.at(self.score_cutoff)
         model = train(sets.at(self.train_cutoff), self.trees)
-        scores = model.score(sets.at(self.score_cutoff)).drop("label")
-        return model, materialize(top_list(scores, "prob", self.list_size))
+        return model, replace(candidates, rows=candidates.rows.drop("label"))
 
-    def _rank_from_files(
-        self,
-        spark: SparkSession,
-        action_files: str,
-        profile_files: str,
-        output: str,
-        inputs: dict[str, str],
-    ) -> DataFrame:
-        warehouse, datasets = Warehouse(spark, output), Datasets(output, self.task, **inputs)
-        logged, profiles = concurrently(
-            spark,
-            lambda: warehouse.saved_actions(action_files, inputs["action_files"]),
-            lambda: warehouse.saved_profiles(profile_files, inputs["profile_files"]),
-        )
-        category = self.task.category
-        target = warehouse.saved_extract(logged, category, files=inputs["action_files"])
-        target = target.withColumn("cate", F.lit(category))
-        actions = target.union(logged.where(f"NOT cate <=> {category}").select(*target.columns))
-        training, candidates = concurrently(
-            spark,
-            lambda: datasets.training(actions, profiles, self.train_cutoff),
-            lambda: datasets.scoring(actions, profiles, self.score_cutoff),
+    def _top_list(self, model: PurchaseModel, candidates: FeatureSet) -> DataFrame:
+        """Only ids and probabilities reach the task that merges each partition's best."""
+        scores = model.score(candidates).select("user_id", "prob")
+        return materialize(top_list(scores, "prob", self.list_size))
+
+    def _rank(self, inputs: FeatureInputs, output: str) -> DataFrame:
+        training, candidates = Datasets(output, inputs.state, self.task).sets(
+            inputs.actions, inputs.profiles, [self.train_cutoff], [self.score_cutoff]
         )
         scores = train(training, self.trees).score(candidates).select("user_id", "prob")
         return with_places(materialize(scores), "prob")

@@ -10,8 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buycast.functions.time import Period
 from buycast.operators.profiles import merge_profiles, require_unique_users
-from buycast.operators.slices import DATE_COLUMN, category_log, during, with_action_date
+from buycast.operators.slices import (
+    DATE_COLUMN,
+    category_log,
+    daily_activity,
+    during,
+    feature_log,
+    with_action_date,
+)
+from buycast.session import concurrently
+from buycast.settings import Task
 from buycast.sources.action_files import split_action_lines
+from buycast.sources.files import fingerprint
 from buycast.sources.lines import read_lines
 from buycast.sources.profile_files import split_profile_lines
 from buycast.sources.schemas import ACTION_COLUMNS, PROFILE_COLUMNS
@@ -30,6 +40,15 @@ class Load:
     n_repeated_users: int = 0
 
 
+@dataclass(frozen=True)
+class FeatureInputs:
+    """Saved tables for one task's features, and a name for the ``state`` of the files behind them."""
+
+    actions: DataFrame
+    profiles: DataFrame
+    state: str
+
+
 class Warehouse:
     """The typed tables under one root folder, and the jobs that fill them."""
 
@@ -38,6 +57,7 @@ class Warehouse:
         self._root = root
         self.action_log = Table(spark, f"{root}/action_log", partition_by=DATE_COLUMN)
         self.action_quarantine = Table(spark, f"{root}/action_quarantine")
+        self.activity = Table(spark, f"{root}/daily_activity")
         self.profiles = Table(spark, f"{root}/profiles")
         self.profile_quarantine = Table(spark, f"{root}/profile_quarantine")
 
@@ -52,27 +72,37 @@ class Warehouse:
         self.action_log.replace(with_action_date(actions), **notes)
         return Load(self.action_log.read(), n_bad_lines)
 
-    def saved_actions(self, path: str, fingerprint: str) -> DataFrame:
-        """The log, loaded from ``path`` first unless it holds the files with that fingerprint."""
-        if self.action_log.notes().get("files") != fingerprint:
-            return self.load_actions(read_lines(self._spark, path), files=fingerprint).rows
-        return self.action_log.read()
-
-    def load_extract(self, lines: DataFrame, category: int) -> Load:
+    def load_extract(self, lines: DataFrame, category: int, **notes: Any) -> Load:
         """Replace a category's extract straight from the action files."""
-        actions, bad_lines = split_action_lines(lines)
+        actions, bad_lines = split_action_lines(lines, wanted=f"cate = {category}")
         n_bad_lines = _quarantine(self.action_quarantine, bad_lines, "action")
         extract = self.extract(category)
-        extract.replace(_extract_rows(actions, category))
+        extract.replace(_extract_rows(actions, category), **notes)
         return Load(extract.read(), n_bad_lines)
 
-    def saved_extract(self, actions: DataFrame, category: int, **notes: Any) -> DataFrame:
-        """A category's extract, saved from ``actions`` first if no complete one exists."""
-        return self.extract(category).ensure(lambda: _extract_rows(actions, category), **notes)
+    def saved_extract(self, actions: DataFrame, category: int, inputs: str) -> DataFrame:
+        """A category's extract, saved from ``actions`` first unless it stems from ``inputs``."""
+        return self.extract(category).ensure(lambda: _extract_rows(actions, category), inputs=inputs)
 
-    def category_window(self, actions: DataFrame, category: int, period: Period) -> DataFrame:
+    def category_window(
+        self, actions: DataFrame, category: int, period: Period, inputs: str
+    ) -> DataFrame:
         """A period of the saved extract. Only the files of the period's dates are read."""
-        return during(self.saved_extract(actions, category), period).drop(DATE_COLUMN)
+        return during(self.saved_extract(actions, category, inputs), period).drop(DATE_COLUMN)
+
+    def feature_inputs(self, action_files: str, profile_files: str, task: Task) -> FeatureInputs:
+        """Save the log, extract, daily activity and profiles, unless they stem from the same files.
+
+        Features are then built from the extract and the daily activity, without reading the log.
+        """
+        task.require_one_category()
+        states = [fingerprint(self._spark, path) for path in (action_files, profile_files)]
+        actions, profiles = concurrently(
+            self._spark,
+            lambda: self._saved_feature_log(action_files, states[0], task),
+            lambda: self._saved_profiles(profile_files, states[1]),
+        )
+        return FeatureInputs(actions, profiles, "/".join(states))
 
     def load_profiles(self, lines: DataFrame, **notes: Any) -> Load:
         """Replace the profile table with each user's last good line of the profile files."""
@@ -83,12 +113,6 @@ class Warehouse:
         self.profiles.replace(profiles.select(*PROFILE_COLUMNS), **notes)
         return Load(self.profiles.read(), n_bad_lines, n_repeated)
 
-    def saved_profiles(self, path: str, fingerprint: str) -> DataFrame:
-        """The profiles, loaded from ``path`` first unless they came from the same files."""
-        if self.profiles.notes().get("files") != fingerprint:
-            return self.load_profiles(read_lines(self._spark, path), files=fingerprint).rows
-        return self.profiles.read()
-
     def upsert_profiles(self, lines: DataFrame) -> Load:
         """Merge profile files into the profile table, whose ``change_kind`` then tells the effect.
 
@@ -101,6 +125,22 @@ class Warehouse:
         self.profiles.replace(merged)
         return Load(self.profiles.read(), n_bad_lines, incoming.where("n_lines > 1").count())
 
+    def _saved_feature_log(self, path: str, inputs: str, task: Task) -> DataFrame:
+        if not self.action_log.holds(inputs=inputs):
+            self.load_actions(read_lines(self._spark, path), inputs=inputs)
+        logged, notes = self.action_log.read(), {"inputs": inputs, "purchase": task.purchase_type}
+        extract, activity = concurrently(
+            self._spark,
+            lambda: self.saved_extract(logged, task.category, inputs),
+            lambda: self.activity.ensure(lambda: daily_activity(logged, task), **notes),
+        )
+        return feature_log(extract, activity, task)
+
+    def _saved_profiles(self, path: str, inputs: str) -> DataFrame:
+        if not self.profiles.holds(inputs=inputs):
+            self.load_profiles(read_lines(self._spark, path), inputs=inputs)
+        return self.profiles.read()
+
 
 def _extract_rows(actions: DataFrame, category: int) -> DataFrame:
     return with_action_date(category_log(actions.select(*ACTION_COLUMNS), category))

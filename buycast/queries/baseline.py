@@ -9,7 +9,7 @@ from buycast.operators.ranking import top_list
 from buycast.queries import shop
 from buycast.reports import rankings
 from buycast.settings import BACKTEST_LIST_SIZE, FORECAST_LIST_SIZE, Task
-from buycast.sources.scratch import materialize, new_folder
+from buycast.sources.scratch import materialize, output_folder
 from buycast.sources.submission import read_submission, with_product, write_submission
 
 
@@ -21,14 +21,14 @@ def submission_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's list at the forecast cutoff, also written as a submission file."""
     users = standings(shop.actions(spark, data_dir), [shop.FORECAST_CUTOFF]).where("is_candidate")
     listed = materialize(top_list(users, "score", FORECAST_LIST_SIZE))
-    write_submission(listed, f"{new_folder(spark, 'baseline')}/submission.csv")
+    write_submission(listed, f"{output_folder(spark, 'baseline')}/submission.csv")
     return with_product(listed).select("place", "user_id", "sku_id", "score")
 
 
 def submission_file_f11(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's backtest list judged as its recipient would: from the written file alone."""
     users = _backtest_standings(spark, data_dir).where("is_candidate")
-    path = f"{new_folder(spark, 'baseline')}/submission.csv"
+    path = f"{output_folder(spark, 'baseline')}/backtest.csv"
     write_submission(materialize(top_list(users, "score", BACKTEST_LIST_SIZE)), path)
     truth = buyers(shop.actions(spark, data_dir), [shop.BACKTEST_CUTOFF])
     return list_quality(read_submission(spark, path), truth)
@@ -48,7 +48,8 @@ def hits_and_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def f11_by_list_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's F11 for every list length, to choose how many users to submit."""
-    return rankings.quality_by_list_size(_backtest_standings(spark, data_dir))
+    lists = rankings.quality_by_list_size(_backtest_standings(spark, data_dir))
+    return lists.drop("score", "label", "n_truth")
 
 
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ from buycast.operators.candidates import (
 )
 from buycast.operators.frames import stack
 from buycast.plans.datasets import Datasets
+from buycast.plans.ingest import Warehouse
 from buycast.queries import shop
 from buycast.settings import Task
 from buycast.sources.event_log import EventLog
-from buycast.sources.scratch import materialize
+from buycast.sources.scratch import materialize, reusable_folder
 
 log = logging.getLogger(__name__)
 
@@ -69,23 +70,40 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def truth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases of each evaluation window, saved once so that backtests can reload them."""
     actions = shop.actions(spark, data_dir)
-    saved = Datasets(shop.workspace(spark, data_dir, "truth", "user_actions"))
+    state = shop.state_of(spark, data_dir, "user_actions")
+    saved = Datasets(reusable_folder(spark, "backtest"), state)
     starts = (shop.BACKTEST_TRAIN_CUTOFF, shop.BACKTEST_CUTOFF, shop.FORECAST_TRAIN_CUTOFF)
     return stack(saved.truth(actions, start, Task().labels_end(start)) for start in starts)
 
 
+def _saved_set(spark: SparkSession, data_dir: str, **cutoffs: Sequence[date]) -> DataFrame:
+    state = shop.state_of(spark, data_dir, "user_actions", "user_profiles")
+    saved = Datasets(reusable_folder(spark, "sets"), state)
+    (found,) = saved.sets(*shop.actions_and_profiles(spark, data_dir), **cutoffs)
+    return found.rows.drop("cutoff")
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's training set, saved and read back: 206 packed features and the label."""
-    actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    saved = Datasets(shop.workspace(spark, data_dir, "sets", "user_actions", "user_profiles"))
-    return saved.training(actions, profiles, shop.FORECAST_TRAIN_CUTOFF).rows.drop("cutoff")
+    return _saved_set(spark, data_dir, training=[shop.FORECAST_TRAIN_CUTOFF])
 
 
 def scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's scoring set, saved and read back: the same features without a label."""
-    actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    saved = Datasets(shop.workspace(spark, data_dir, "sets", "user_actions", "user_profiles"))
-    return saved.scoring(actions, profiles, shop.FORECAST_CUTOFF).rows.drop("cutoff")
+    return _saved_set(spark, data_dir, scoring=[shop.FORECAST_CUTOFF])
+
+
+def feature_sets_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest's and the forecast's four sets from the raw files, by way of the saved extract.
+
+    The scoring sets have a null ``label``.
+    """
+    folder = shop.warehouse_folder(spark)
+    inputs = Warehouse(spark, folder).feature_inputs(*shop.raw_files(data_dir), Task())
+    scoring = (shop.BACKTEST_CUTOFF, shop.FORECAST_CUTOFF)
+    saved = Datasets(folder, inputs.state)
+    sets = saved.sets(inputs.actions, inputs.profiles, shop.TRAIN_CUTOFFS, scoring)
+    return stack((found.rows for found in sets), fill_missing=True)
 
 
 def sliding_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,19 @@ from buycast.reports.data_quality import delivery_quality, profile_gaps
 from buycast.settings import Task
 from buycast.sources.action_files import audit_action_lines
 from buycast.sources.schemas import ACTION_COLUMNS
-from buycast.sources.scratch import new_folder
+from buycast.sources.scratch import output_folder, reusable_folder
 
 TASK = Task()
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, shop.warehouse_folder(spark))
 
 
 def action_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the monthly action files as one typed log, saved by action date."""
-    load = _new_warehouse(spark).load_actions(shop.action_lines(spark, data_dir))
+    state = shop.state_of(spark, data_dir, "action_csv_lines")
+    load = _warehouse(spark).load_actions(shop.action_lines(spark, data_dir), inputs=state)
     return load.rows.drop(DATE_COLUMN)
 
 
@@ -31,27 +32,30 @@ def action_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GBK profile files as a saved table with one row per user."""
-    return _new_warehouse(spark).load_profiles(shop.profile_lines(spark, data_dir)).rows
+    state = shop.state_of(spark, data_dir, "profile_csv_lines")
+    return _warehouse(spark).load_profiles(shop.profile_lines(spark, data_dir), inputs=state).rows
 
 
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored profiles with the profile files merged in, and each row's change."""
-    warehouse = _new_warehouse(spark)
+    warehouse = Warehouse(spark, output_folder(spark, "merged-profiles"))
     warehouse.profiles.replace(shop.profiles(spark, data_dir))
     return warehouse.upsert_profiles(shop.profile_lines(spark, data_dir)).rows
 
 
 def category_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target category's lines of all action files, saved for later feature work."""
-    load = _new_warehouse(spark).load_extract(shop.action_lines(spark, data_dir), TASK.category)
-    return load.rows.drop(DATE_COLUMN)
+    lines = shop.action_lines(spark, data_dir)
+    state = shop.state_of(spark, data_dir, "action_csv_lines")
+    return _warehouse(spark).load_extract(lines, TASK.category, inputs=state).rows.drop(DATE_COLUMN)
 
 
 def category_window_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target category's lookback before the training cutoff, served from its extract."""
     lookback = TASK.lookback(shop.FORECAST_TRAIN_CUTOFF)
-    warehouse = Warehouse(spark, shop.workspace(spark, data_dir, "extract", "user_actions"))
-    return warehouse.category_window(shop.actions(spark, data_dir), TASK.category, lookback)
+    warehouse = Warehouse(spark, reusable_folder(spark, "log-extract"))
+    state = shop.state_of(spark, data_dir, "user_actions")
+    return warehouse.category_window(shop.actions(spark, data_dir), TASK.category, lookback, state)
 
 
 def all_category_window_slice(spark: SparkSession, data_dir: str) -> DataFrame:

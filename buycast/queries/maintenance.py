@@ -7,13 +7,13 @@ from buycast.operators.slices import deliveries
 from buycast.plans.incremental import CumulativeState, DailyRollup
 from buycast.plans.snapshots import DailySnapshots, RepairableSnapshot
 from buycast.queries import shop
-from buycast.sources.scratch import new_folder
 
 
 def feature_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily snapshots: backfilled up to the backtest, then resumed up to the forecast."""
     actions = shop.actions(spark, data_dir)
-    snapshots = DailySnapshots(spark, new_folder(spark, "snapshots"))
+    folder = shop.resumable_folder(spark, data_dir, "snapshots")
+    snapshots = DailySnapshots(spark, folder)
     for last in (shop.BACKTEST_CUTOFF, shop.FORECAST_CUTOFF):
         snapshots.backfill(actions, each_day(shop.BACKTEST_TRAIN_CUTOFF, last))
     return snapshots.table.read()
@@ -23,7 +23,8 @@ def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts per user and category from three deliveries, of which the second comes twice."""
     bounds = (shop.FORECAST_TRAIN_CUTOFF, shop.FORECAST_CUTOFF)
     parts = deliveries(shop.actions(spark, data_dir), bounds)
-    rollup = DailyRollup(spark, new_folder(spark, "rollup"))
+    folder = shop.resumable_folder(spark, data_dir, "rollup")
+    rollup = DailyRollup(spark, folder)
     for number in (0, 1, 2, 1):
         rollup.merge(parts[number], f"delivery-{number}")
     return rollup.table.read()
@@ -32,7 +33,8 @@ def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_features_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-history features at the forecast cutoff, reached step by step from saved state."""
     actions = shop.actions(spark, data_dir)
-    state = CumulativeState(spark, new_folder(spark, "cumulative-state"))
+    folder = shop.resumable_folder(spark, data_dir, "cumulative-state")
+    state = CumulativeState(spark, folder)
     for cutoff in shop.ALL_CUTOFFS:
         state.advance(actions, cutoff)
     return state.features()
@@ -41,6 +43,7 @@ def cumulative_features_roll_forward(spark: SparkSession, data_dir: str) -> Data
 def late_row_snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose snapshot changes once the actions received after its cutoff are added."""
     actions = shop.actions(spark, data_dir)
-    snapshot = RepairableSnapshot(spark, new_folder(spark, "snapshot"), shop.FORECAST_TRAIN_CUTOFF)
+    folder = shop.resumable_folder(spark, data_dir, "snapshot")
+    snapshot = RepairableSnapshot(spark, folder, shop.FORECAST_TRAIN_CUTOFF)
     snapshot.save(actions)
     return snapshot.repair(actions)

@@ -1,23 +1,32 @@
 """The forecast, its backtests, and the studies of the model behind them."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buycast.features.assembly import training_set
+from buycast.functions.time import date_literal, each_day
 from buycast.models.boosted_trees import train
 from buycast.models.inspection import importances, loss_curve
 from buycast.models.linear import linear_scores
-from buycast.operators.candidates import buyers
-from buycast.plans.backtest import Holdout, backtest, calibrated_scores, rolling_backtest
+from buycast.operators.candidates import buyers, standings
+from buycast.operators.ranking import top_list
+from buycast.operators.slices import deliveries
+from buycast.plans.backtest import Backtest, Holdout, calibrated_scores, rolling_backtest
 from buycast.plans.experiments import ablate_families, search_settings
 from buycast.plans.forecast import Forecast
+from buycast.plans.recurring import RecurringForecast
 from buycast.plans.scoring import score_with_saved_model, train_and_save
 from buycast.queries import shop
+from buycast.reports.comparison import f11_gain
+from buycast.reports.rankings import model_standings, quality_by_list_size
 from buycast.settings import BACKTEST_TREES, FORECAST_TREES, Task
-from buycast.sources.scratch import new_folder
+from buycast.sources.scratch import materialize, output_folder, reusable_folder
 
 FORECAST = Forecast(shop.FORECAST_TRAIN_CUTOFF, shop.FORECAST_CUTOFF)
+BACKTEST = Backtest(shop.BACKTEST_TRAIN_CUTOFF, shop.BACKTEST_CUTOFF)
+RECURRING_CUTOFFS = each_day(date(2016, 4, 6), shop.FORECAST_CUTOFF, step=5)
 LAST_THREE_CUTOFFS = (*shop.STACKED_CUTOFFS[-2:], shop.BACKTEST_CUTOFF)
 
 
@@ -29,18 +38,28 @@ def _backtest_holdout(spark: SparkSession, data_dir: str, task: Task = Task()) -
 
 def forecast_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw action and profile files to a submission file; returns every candidate."""
-    archives = ("action_csv_lines", "profile_csv_lines")
-    action_files, profile_files = (shop.table_path(data_dir, name) for name in archives)
-    output = shop.workspace(spark, data_dir, "forecast", *archives)
-    return FORECAST.from_files(spark, action_files, profile_files, output)
+    return FORECAST.from_files(spark, *shop.raw_files(data_dir), shop.warehouse_folder(spark))
 
 
 def forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users likeliest to buy after the forecast cutoff, also written as a submission file."""
-    submission = f"{new_folder(spark, 'forecast')}/submission.csv"
+    submission = f"{output_folder(spark, 'forecast')}/submission.csv"
     return FORECAST.from_tables(*shop.actions_and_profiles(spark, data_dir), submission)
 
 
+def recurring_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three forecasts, each from what had been received by its cutoff, and who then bought."""
+    actions, profiles = shop.actions_and_profiles(spark, data_dir)
+    output = shop.resumable_folder(spark, data_dir, "recurring-forecast", "user_profiles")
+    job = RecurringForecast(spark, output)
+    *before_cutoffs, rest = deliveries(actions, RECURRING_CUTOFFS)
+    for cutoff, delivery in zip(RECURRING_CUTOFFS, before_cutoffs, strict=True):
+        job.receive(delivery, f"until-{cutoff}")
+        job.run(profiles, cutoff)
+    job.receive(rest, "rest")
+    return job.read()
+
+
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every submitted user, the three features each that raised and lowered the score most.
 
@@ -53,14 +72,44 @@ def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_f11(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast run a week earlier, its list judged against the purchases that followed."""
     actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    output = shop.workspace(spark, data_dir, "backtest", "user_actions")
-    return backtest(actions, profiles, shop.BACKTEST_TRAIN_CUTOFF, shop.BACKTEST_CUTOFF, output)
+    log_state = shop.state_of(spark, data_dir, "user_actions")
+    return BACKTEST.from_tables(actions, profiles, reusable_folder(spark, "backtest"), log_state)
+
+
+def backtest_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest straight from the raw files, reusing what a forecast saved from them."""
+    return BACKTEST.from_files(spark, *shop.raw_files(data_dir), shop.warehouse_folder(spark))
+
+
+def model_f11_by_list_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest's F11 for every length of the model's list, to choose how many to submit."""
+    _, scores = _backtest_holdout(spark, data_dir).fit()
+    truth = buyers(shop.actions(spark, data_dir), [shop.BACKTEST_CUTOFF])
+    return quality_by_list_size(materialize(model_standings(scores, truth))).selectExpr(
+        "list_size",
+        "user_id",
+        "score AS prob",
+        "label = 1 AS is_buyer",
+        "* EXCEPT (list_size, user_id, score, label)",
+    )
+
+
+def f11_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model's backtest list beats the baseline's, with a 95% confidence interval."""
+    _, scores = _backtest_holdout(spark, data_dir).fit()
+    users = materialize(standings(shop.actions(spark, data_dir), [shop.BACKTEST_CUTOFF]))
+    candidates = users.where("is_candidate")
+    by_model = top_list(scores, "prob", BACKTEST.list_size)
+    by_activity = top_list(candidates, "score", BACKTEST.list_size)
+    gain = f11_gain(candidates, users.where("label = 1"), by_model, by_activity)
+    return gain.selectExpr(f"{date_literal(shop.BACKTEST_CUTOFF)} AS cutoff", "*")
 
 
 def rolling_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest at three cutoffs, to see whether the model's quality holds over time."""
     actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    return rolling_backtest(actions, profiles, LAST_THREE_CUTOFFS, new_folder(spark, "backtest"))
+    output = output_folder(spark, "rolling-backtest")
+    return rolling_backtest(actions, profiles, LAST_THREE_CUTOFFS, output)
 
 
 def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +135,7 @@ def sliding_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three later cutoffs scored with a model that was trained once, saved and loaded again."""
     actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    output = new_folder(spark, "scoring")
+    output = output_folder(spark, "scoring")
     model_path, scores_path = f"{output}/model", f"{output}/scores"
     train_cutoff, *later = shop.ALL_CUTOFFS
     train_and_save(actions, profiles, [train_cutoff], model_path, BACKTEST_TREES)
@@ -114,7 +163,7 @@ def model_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     truth = buyers(shop.actions(spark, data_dir), [shop.BACKTEST_CUTOFF])
     holdout = _backtest_holdout(spark, data_dir)
-    return search_settings(holdout, truth, choices, new_folder(spark, "best-model"))
+    return search_settings(holdout, truth, choices, output_folder(spark, "best-model"))
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:

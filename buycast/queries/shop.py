@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from buycast.sources import schemas
-from buycast.sources.scratch import reusable_folder
+from buycast.sources.files import fingerprint
+from buycast.sources.scratch import output_folder, reusable_folder
 
 BACKTEST_TRAIN_CUTOFF = date(2016, 4, 4)
 BACKTEST_CUTOFF = date(2016, 4, 9)
@@ -26,9 +27,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def workspace(spark: SparkSession, data_dir: str, purpose: str, *tables: str) -> str:
-    """The folder in which a rerun finds what was saved from ``tables``, unless they changed."""
-    return reusable_folder(spark, purpose, *(table_path(data_dir, name) for name in tables))
+def state_of(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A name for the present content of ``tables``."""
+    return fingerprint(spark, *(table_path(data_dir, name) for name in tables))
+
+
+def resumable_folder(spark: SparkSession, data_dir: str, purpose: str, *more_tables: str) -> str:
+    """The folder of a job that continues where its last run over the same log stopped."""
+    tables = ("user_actions", *more_tables)
+    return output_folder(spark, purpose, *(table_path(data_dir, name) for name in tables))
+
+
+def raw_files(data_dir: str) -> tuple[str, str]:
+    """The archived action files and profile files."""
+    return table_path(data_dir, "action_csv_lines"), table_path(data_dir, "profile_csv_lines")
+
+
+def warehouse_folder(spark: SparkSession) -> str:
+    """Where all queries that start from the raw files keep what they load and build."""
+    return reusable_folder(spark, "warehouse")
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from buycast.operators.slices import DATE_COLUMN
 from buycast.plans.scoring import train_and_save
 from buycast.queries import shop
 from buycast.settings import BACKTEST_LIST_SIZE, BACKTEST_TREES, Task
-from buycast.sources.scratch import new_folder
+from buycast.sources.table import Versions
 from buycast.streaming.features import DailyUserCounts, TrailingHourFeatures, UserState
 from buycast.streaming.ingest import CategoryExtract
 from buycast.streaming.job import StreamJob
@@ -30,30 +30,35 @@ def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
 
 def stream_category_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target category's extract, kept current from the stream."""
-    job = CategoryExtract(spark, new_folder(spark, "extract-stream"))
+    folder = shop.resumable_folder(spark, data_dir, "extract-stream")
+    job = CategoryExtract(spark, folder)
     return _replayed(job, data_dir).drop(DATE_COLUMN)
 
 
 def stream_daily_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's daily actions by type, without rows that came too late or from wrong clocks."""
-    return _replayed(DailyUserCounts(spark, new_folder(spark, "daily-counts")), data_dir)
+    folder = shop.resumable_folder(spark, data_dir, "daily-counts")
+    return _replayed(DailyUserCounts(spark, folder), data_dir)
 
 
 def stream_trailing_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 16-hour features, refreshed every four hours."""
-    job = TrailingHourFeatures(spark, new_folder(spark, "hour-features"), SEASON)
+    folder = shop.resumable_folder(spark, data_dir, "hour-features")
+    job = TrailingHourFeatures(spark, folder, SEASON)
     return _replayed(job, data_dir)
 
 
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's cumulative counts, active days and last-seen times."""
-    return _replayed(UserState(spark, new_folder(spark, "user-state"), SEASON), data_dir)
+    folder = shop.resumable_folder(spark, data_dir, "user-state")
+    return _replayed(UserState(spark, folder, SEASON), data_dir)
 
 
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's active users, labelled by the purchases that stream in around them."""
     first = SEASON.first_day + timedelta(days=1)
-    job = DailyLabels(spark, new_folder(spark, "labels"), first, shop.FORECAST_CUTOFF)
+    folder = shop.resumable_folder(spark, data_dir, "labels")
+    job = DailyLabels(spark, folder, first, shop.FORECAST_CUTOFF)
     return _replayed(job, data_dir)
 
 
@@ -61,14 +66,17 @@ def stream_submission_f11(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits and F11 of the baseline's backtest list, hour by hour as purchases stream in."""
     users = standings(shop.actions(spark, data_dir), [shop.BACKTEST_CUTOFF]).where("is_candidate")
     listed = top_list(users, "score", BACKTEST_LIST_SIZE)
-    job = SubmissionTracker(listed, new_folder(spark, "submission-tracker"), shop.BACKTEST_CUTOFF)
+    folder = shop.resumable_folder(spark, data_dir, "submission-tracker")
+    job = SubmissionTracker(listed, folder, shop.BACKTEST_CUTOFF)
     return _replayed(job, data_dir)
 
 
 def stream_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's probabilities, rescored with a saved model as users' actions arrive."""
     actions, profiles = shop.actions_and_profiles(spark, data_dir)
-    model_path = new_folder(spark, "model")
-    train_and_save(actions, profiles, [shop.BACKTEST_TRAIN_CUTOFF], model_path, BACKTEST_TREES)
-    job = LiveScores(profiles, new_folder(spark, "live-scores"), model_path, shop.BACKTEST_CUTOFF)
+    folder = shop.resumable_folder(spark, data_dir, "live-scores", "user_profiles")
+    model_path = f"{folder}/model"
+    if Versions(spark, model_path).latest() is None:
+        train_and_save(actions, profiles, [shop.BACKTEST_TRAIN_CUTOFF], model_path, BACKTEST_TREES)
+    job = LiveScores(profiles, folder, model_path, shop.BACKTEST_CUTOFF)
     return _replayed(job, data_dir)

@@ -17,6 +17,13 @@ from buycast.operators.metrics import list_quality
 from buycast.operators.ranking import best_first, running_totals, top_list, with_places
 
 
+def model_standings(scores: DataFrame, truth: DataFrame) -> DataFrame:
+    """Standings from one cutoff's ``prob`` of each candidate and its distinct buyers."""
+    ranked = scores.selectExpr("user_id", "prob AS score", "true AS is_candidate")
+    users = ranked.join(truth.selectExpr("user_id", "1 AS label"), "user_id", "full")
+    return users.fillna({"is_candidate": False, "label": 0})
+
+
 def _ranked(standings: DataFrame) -> DataFrame:
     """Add ``place`` and the ``hits`` up to it. Buyers who are no candidates come last."""
     order = [F.desc("is_candidate"), *best_first("score")]
@@ -40,11 +47,12 @@ def outcomes(standings: DataFrame, list_size: int) -> DataFrame:
 def quality_by_list_size(standings: DataFrame) -> DataFrame:
     """For one cutoff, the figures of every possible list; ``is_best`` marks the shortest best."""
     ranked = _ranked(standings)
-    rates = list_rates(listed="place")
+    rates = list_rates(listed="list_size")
     lists = (
         ranked.where("is_candidate")
         .withColumn("n_truth", ranked.selectExpr("count_if(label = 1)").scalar())
-        .select(*named(list_size="place"), "user_id", "hits", *named(**rates))
+        .selectExpr("place AS list_size", "user_id", "score", "label", "n_truth", "hits")
+        .select("*", *named(**rates))
     )
     best_size = lists.orderBy(F.desc("f11"), "list_size").limit(1).select("list_size").scalar()
     return lists.withColumn("is_best", F.col("list_size") == best_size)

@@ -34,14 +34,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def reusable_folder(spark: SparkSession, purpose: str, *inputs: str) -> str:
-    """A path that a rerun gets again for as long as the files under ``inputs`` stay the same.
+def output_folder(spark: SparkSession, purpose: str, *inputs: str) -> str:
+    """Where a standing job saves its product: the same path in the workspace on every run.
 
-    It lies in the folder named by ``spark.buycast.workspace``, where later applications find it
-    too. Without that setting it lies in this application's own part of the shared folder.
+    The workspace is the folder named by ``spark.buycast.workspace``; without one, each run gets a
+    new folder. A job that resumes from what it finds names its ``inputs``, and starts afresh in
+    another folder when the files under them change.
+    """
+    workspace = spark.conf.get(WORKSPACE_SETTING, None)
+    if not workspace:
+        return new_folder(spark, purpose)
+    return f"{workspace}/{purpose}" + (f"-{fingerprint(spark, *inputs)}" if inputs else "")
+
+
+def reusable_folder(spark: SparkSession, purpose: str) -> str:
+    """Where jobs share stages that note their own inputs, and so are rebuilt when those change.
+
+    It lies in the workspace or, without one, in this application's part of the shared folder.
     """
     own_part = f"{shared_folder(spark)}/{spark.sparkContext.applicationId}"
-    return f"{spark.conf.get(WORKSPACE_SETTING, own_part)}/{purpose}-{fingerprint(spark, *inputs)}"
+    return f"{spark.conf.get(WORKSPACE_SETTING, own_part)}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -47,7 +47,19 @@ def many_partitions(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     """Tables of about 2,000 candidates whose activity predicts their purchases."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    """Ten times as many users, enough to judge a model in the small categories too."""
+    return sample_tables("sf0.1")
+
+
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
 @pytest.fixture(scope="session")

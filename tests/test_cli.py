@@ -2,18 +2,21 @@
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from buycast.cli import main
+from buycast.operators.candidates import buyers
+from buycast.operators.slices import deliveries
+from buycast.sources.table import Table
 from tests.rows import files_under
 from tests.stops import Stopped, stop_before_publishing
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-FEW_TREES = json.dumps({"n_trees": 2, "max_depth": 2, "feature_share": 1})
+FEW_TREES = json.dumps({"n_trees": 2, "max_depth": 2})
 
 
 @pytest.fixture
@@ -21,7 +24,7 @@ def raw_files(tmp_path) -> Path:
     """Files of a made-up shop in which an action of type 2 always leads to a purchase."""
     rng = random.Random(3)
     actions, profiles = ["time,user_id,sku_id,cate,type"], ["user_id,age,sex,user_lv_cd"]
-    for user in range(300):
+    for user in range(800):
         profiles.append(f"{user},26-35岁,0,{rng.randint(1, 5)}")
         for cutoff in (datetime(2016, 4, 11), datetime(2016, 4, 16)):
             is_keen = rng.random() < 0.2
@@ -74,8 +77,8 @@ def test_a_forecast_resumes_after_a_stop_and_notices_changed_files(raw_files, ca
     (raw_files / "profiles.csv").write_text("user_id,age,sex,user_lv_cd")
     with pytest.raises(Stopped), stop_before_publishing("scoring_sets/2016-04-16"):
         forecast()
-    assert (output / "profiles" / "version=2").exists()
-    assert not (output / "action_log" / "version=2").exists()
+    assert (output / "profiles" / "_versions" / "version=2").exists()
+    assert not (output / "action_log" / "_versions" / "version=2").exists()
 
 
 def test_train_and_score_are_separate_runs(messy_shop, tmp_path, capsys):
@@ -90,18 +93,44 @@ def test_train_and_score_are_separate_runs(messy_shop, tmp_path, capsys):
     assert first_shown_row(capsys).keys() == {"cutoff", "cate", "user_id", "prob", "place"}
 
 
-def test_a_backtest_shows_the_figures_of_the_whole_list(messy_shop, tmp_path, capsys):
+def test_a_backtest_reuses_its_truth_only_while_the_log_is_unchanged(
+    spark, actions, messy_shop, tmp_path, capsys
+):
+    def n_truth() -> int:
+        run(
+            "backtest",
+            actions=tmp_path / "log",
+            profiles=f"{messy_shop}/user_profiles.parquet",
+            output=tmp_path,
+            train_cutoff="2016-04-04",
+            score_cutoff="2016-04-09",
+            list_size=10,
+            trees=FEW_TREES,
+        )
+        figures = first_shown_row(capsys)
+        assert figures["n_predicted"] == "10"
+        return int(figures["n_truth"])
+
+    log, (early, late) = Table(spark, str(tmp_path / "log")), deliveries(actions, [date(2016, 4, 11)])
+    log.append(early)
+    partial, saved = n_truth(), files_under(tmp_path / "truth")
+    assert (n_truth(), files_under(tmp_path / "truth")) == (partial, saved)
+    log.append(late)
+    assert partial < n_truth() == buyers(actions, [date(2016, 4, 9)]).count()
+
+
+def test_a_backtest_runs_straight_from_raw_files(raw_files, capsys):
     run(
-        "backtest",
-        actions=f"{messy_shop}/user_actions.parquet",
-        profiles=f"{messy_shop}/user_profiles.parquet",
-        output=tmp_path,
-        train_cutoff="2016-04-04",
-        score_cutoff="2016-04-09",
-        list_size=10,
+        "backtest-files",
+        action_files=raw_files / "actions.csv",
+        profile_files=raw_files / "profiles.csv",
+        output=raw_files / "output",
+        train_cutoff="2016-04-11",
+        score_cutoff="2016-04-16",
+        list_size=40,
         trees=FEW_TREES,
     )
-    assert first_shown_row(capsys)["n_predicted"] == "10"
+    assert first_shown_row(capsys)["hits"] == "40"
 
 
 def test_a_standing_query_is_saved_as_parquet(spark, messy_shop, tmp_path):

@@ -8,24 +8,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from buycast.errors import FeatureMismatchError, LeakageError, MissingClassError
+from buycast.errors import (
+    FeatureMismatchError,
+    LeakageError,
+    MissingClassError,
+    SettingsMismatchError,
+)
 from buycast.features.assembly import scoring_set
-from buycast.models.boosted_trees import PurchaseModel, min_leaf_rows, train
+from buycast.models.boosted_trees import PurchaseModel, train
 from buycast.models.calibration import Calibration
 from buycast.models.inspection import contributions
 from buycast.operators.frames import small_table
 from buycast.operators.slices import deliveries
-from buycast.plans.backtest import Holdout
+from buycast.plans.backtest import Backtest, Holdout
 from buycast.plans.forecast import Forecast
+from buycast.plans.recurring import RecurringForecast
 from buycast.plans.scoring import score_with_saved_model
 from buycast.queries import prediction, shop, shop_sql
 from buycast.settings import Task, TreeSettings
+from buycast.sources.scratch import materialize
 from buycast.sources.table import Table
 from buycast.streaming.scoring import LiveScores
 from buycast.streaming.sources import action_stream
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import tuples
-from tests.stops import stop_before_publishing
+from tests.stops import Stopped, stop_before_publishing
 
 FEW_TREES = TreeSettings(max_depth=3, n_trees=4)
 TRAIN_CUTOFF, SCORE_CUTOFF = date(2016, 4, 4), date(2016, 4, 9)
@@ -76,8 +83,9 @@ def test_a_model_refuses_other_features_and_cutoffs_before_its_labels_end(holdou
 
 def test_jobs_refuse_overlapping_cutoffs_before_any_work():
     too_early = date(2016, 4, 8)
-    with pytest.raises(LeakageError):
-        Forecast(TRAIN_CUTOFF, too_early)
+    for job in (Forecast, Backtest):
+        with pytest.raises(LeakageError):
+            job(TRAIN_CUTOFF, too_early)
     with pytest.raises(LeakageError):
         Holdout.build(None, None, [date(2016, 3, 1), TRAIN_CUTOFF], too_early)
 
@@ -89,9 +97,13 @@ def test_training_on_one_class_fails_clearly(holdout, label):
         train(one_class)
 
 
-@pytest.mark.parametrize(("n_rows", "leaf_rows"), [(100, 24), (1000, 50), (10**9, 108)])
-def test_leaves_grow_with_the_set_between_two_bounds(n_rows, leaf_rows):
-    assert min_leaf_rows(6, n_rows) == leaf_rows
+@pytest.mark.parametrize(("child_weight", "leaf_rows"), [(4, 72), (6, 108)])
+@pytest.mark.parametrize("n_rows", [300, 1500])
+def test_the_leaf_size_follows_the_child_weight_alone(holdout, n_rows, child_weight, leaf_rows):
+    some = replace(holdout.training, rows=holdout.training.rows.sort("user_id").limit(n_rows))
+    trees = train(some, TreeSettings(min_child_weight=child_weight, n_trees=1)).trees
+    assert trees.getMinInstancesPerNode() == leaf_rows
+    assert trees.getFeatureSubsetStrategy() == "1.0"
 
 
 @pytest.mark.parametrize("weighted", [False, True])
@@ -182,3 +194,53 @@ def test_live_scores_equal_batch_scores_despite_reversed_arrival_and_a_stop(
     lookback = actions.where(f"cate = 8 AND {Task().lookback(SCORE_CUTOFF).holds()}")
     counts = lookback.dropna(subset="user_id").groupBy("user_id").count()
     assert tuples(live, "user_id", "n_actions") == tuples(counts)
+
+
+def test_live_scores_refuse_another_cutoff_or_model(spark, holdout, profiles, model_path, tmp_path):
+    def catch_up(model: str, cutoff: date) -> None:
+        job = LiveScores(profiles, str(tmp_path / "job"), model, cutoff)
+        job.catch_up(action_stream(spark, str(tmp_path / "landing")))
+
+    (tmp_path / "landing").mkdir()
+    train(holdout.training, replace(FEW_TREES, n_trees=1)).save(spark, str(tmp_path / "newer"))
+    catch_up(model_path, SCORE_CUTOFF)
+    with pytest.raises(SettingsMismatchError, match="another cutoff"):
+        catch_up(model_path, date(2016, 4, 16))
+    with pytest.raises(SettingsMismatchError, match="another model"):
+        catch_up(str(tmp_path / "newer"), SCORE_CUTOFF)
+
+
+def test_the_forecast_ranks_without_its_features(actions, profiles, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr("buycast.plans.forecast.materialize", explained)
+    forecast = Forecast(TRAIN_CUTOFF, SCORE_CUTOFF, trees=FEW_TREES)
+    forecast.from_tables(actions, profiles, str(tmp_path / "list.csv"))
+    (top_k,) = (line for line in capsys.readouterr().out.splitlines() if "TakeOrdered" in line)
+    assert "features" not in top_k
+
+
+def test_a_recurring_forecast_survives_stops_and_replays(spark, actions, profiles, tmp_path):
+    def job(name: str) -> RecurringForecast:
+        return RecurringForecast(spark, str(tmp_path / name), trees=FEW_TREES)
+
+    early, late = deliveries(actions, [SCORE_CUTOFF])
+    smooth = job("smooth")
+    smooth.receive(early, "early")
+    smooth.run(profiles, SCORE_CUTOFF)
+    published = smooth.read()
+    smooth.receive(late, "late")
+    assert_same_rows(smooth.read().drop("bought"), published.drop("bought"))
+    assert smooth.read().where("bought").count() > published.where("bought").count()
+
+    with pytest.raises(Stopped), stop_before_publishing("extract"):
+        job("troubled").receive(early, "early")
+    for delivery, name in [(early, "early"), (late, "late"), (early, "early")]:
+        job("troubled").receive(delivery, name)
+    with pytest.raises(Stopped), stop_before_publishing("buyers"):
+        job("troubled").run(profiles, SCORE_CUTOFF)
+    job("troubled").run(profiles, SCORE_CUTOFF)
+    assert job("troubled").log.read().count() == actions.count()
+    assert_same_rows(job("troubled").read(), smooth.read())

@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 
 from buycast.models.boosted_trees import PurchaseModel
-from buycast.queries import prediction, shop, shop_sql, streams
+from buycast.operators.candidates import standings
+from buycast.queries import baseline, prediction, shop, shop_sql, streams
 from buycast.sources.table import read_stored
-from tests.compare import run_sql
-from tests.rows import pairwise_auc
+from tests.compare import assert_same_rows, run_sql
+from tests.rows import files_under, pairwise_auc
 
 
 @pytest.fixture
@@ -42,8 +43,9 @@ def buyers(sample_shop):
 @pytest.fixture
 def output(monkeypatch, tmp_path) -> Path:
     """The folder in which the query under test saves its results."""
-    monkeypatch.setattr(prediction, "new_folder", lambda *_: str(tmp_path))
-    monkeypatch.setattr(shop, "workspace", lambda *_: str(tmp_path))
+    for module in (prediction, shop):
+        for folder in ("output_folder", "reusable_folder"):
+            monkeypatch.setattr(module, folder, lambda *_: str(tmp_path))
     return tmp_path
 
 
@@ -64,8 +66,8 @@ def assert_ranked(scores: pd.DataFrame) -> None:
     assert best_first(scores).place.tolist() == list(range(1, len(scores) + 1))
 
 
-def assert_submitted(listed: pd.DataFrame, output: Path) -> None:
-    lines = (output / "submission.csv").read_text().splitlines()
+def assert_submitted(listed: pd.DataFrame, output: Path, name: str = "submission.csv") -> None:
+    lines = (output / name).read_text().splitlines()
     assert lines == ["user_id,sku_id", *(f"{user},-1" for user in best_first(listed).user_id)]
 
 
@@ -77,14 +79,28 @@ def test_the_forecast_lists_users_who_buy_more_than_the_rest(run, labels, output
     assert_submitted(listed, output)
 
 
-def test_the_forecast_from_archived_files_ranks_every_candidate(run, output):
-    ranked = run(prediction.forecast_from_files)
-    assert ranked.prob.nunique() > 20
+def test_the_forecast_from_archived_files_ranks_every_candidate(spark, large_shop, output):
+    ranked = prediction.forecast_from_files(spark, large_shop).toPandas()
+    users = standings(read_stored(spark, str(output / "action_log")), [shop.FORECAST_CUTOFF])
+    truth = users.where("is_candidate").toPandas().set_index("user_id").label.sort_index()
+    assert held_out_auc(ranked, truth) >= 0.75
     assert ranked.submitted.tolist() == (ranked.place <= 1000).tolist()
     assert_ranked(ranked)
     assert_submitted(ranked[ranked.submitted], output)
 
 
+def test_the_backtest_from_files_reuses_a_forecasts_loads(spark, sample_shop, output):
+    prediction.forecast_from_files(spark, sample_shop)
+    loads = [output / name for name in ("action_log", "profiles", "extract_8")]
+    loaded = [files_under(folder) for folder in loads]
+
+    from_files = prediction.backtest_from_files(spark, sample_shop)
+
+    assert [files_under(folder) for folder in loads] == loaded
+    tables = (read_stored(spark, str(folder)) for folder in loads[:2])
+    assert_same_rows(from_files, prediction.BACKTEST.from_tables(*tables, str(output / "other")))
+
+
 def test_every_submitted_user_gets_reasons_in_order_of_strength(run):
     reasons = run(prediction.score_explanations).sort_values("strength")
     assert_ranked(reasons.drop_duplicates("user_id"))
@@ -104,7 +120,45 @@ def test_the_backtest_counts_hits_place_by_place(run, labels, buyers, output):
     np.testing.assert_allclose(listed.f11, 6 * hits / (5 * listed.place + len(bought)))
     assert listed.precision_rate.iloc[-1] >= 1.8 * labels("2016-04-09").mean()
     assert_ranked(listed)
-    assert_submitted(listed, output)
+    assert_submitted(listed, output, "backtest.csv")
+
+
+def test_every_length_of_the_models_list_is_rated(run, labels, buyers):
+    lists, bought = best_first(run(prediction.model_f11_by_list_size)), buyers("2016-04-09")
+    hits = lists.user_id.isin(bought).cumsum()
+    assert lists.list_size.tolist() == list(range(1, len(lists) + 1))
+    assert lists.hits.tolist() == lists.is_buyer.cumsum().tolist() == hits.tolist()
+    assert set(lists.n_truth) == {len(bought)}
+    np.testing.assert_allclose(lists.f11, 6 * hits / (5 * lists.list_size + len(bought)))
+    assert lists.index[lists.is_best].tolist() == [lists.f11.idxmax()]
+    assert held_out_auc(lists, labels("2016-04-09")) >= 0.75
+
+
+def test_the_models_gain_is_measured_against_the_baselines_own_list(run, labels, buyers):
+    (gain,) = run(prediction.f11_gain_interval).itertuples()
+    bought = buyers("2016-04-09")
+    assert gain.n_users == len({*labels("2016-04-09").index, *bought})
+    assert gain.baseline_hits == (run(baseline.hits_and_misses).outcome == "hit").sum()
+    extra_hits = gain.model_hits - gain.baseline_hits
+    assert gain.f11_gain == pytest.approx(6 * extra_hits / (5 * 710 + len(bought)))
+    assert gain.gain_low < gain.f11_gain < gain.gain_high
+
+
+def test_recurring_forecasts_know_only_what_had_arrived(spark, sample_shop, run, buyers, output):
+    by_cutoff = run(prediction.recurring_forecast).groupby("cutoff")
+    log = shop.actions(spark, sample_shop).where("cate = 8 AND user_id IS NOT NULL").toPandas()
+    assert len(by_cutoff) == 3
+    for cutoff, scores in by_cutoff:
+        known = log[log.received_at < pd.Timestamp(cutoff)]
+        age = (pd.Timestamp(cutoff) - known.action_time) / pd.Timedelta(days=1)
+        recent = known.user_id[(age > 0) & (age <= 30)].value_counts()
+        bought = known.user_id[(age > 0) & (age <= 5) & (known.action_type == 4)]
+        assert dict(zip(scores.user_id, scores.n_actions)) == recent.to_dict()
+        assert set(scores.n_positive) == {len({*bought} & {*known.user_id[(age > 5) & (age <= 35)]})}
+        assert scores.bought.tolist() == scores.user_id.isin(buyers(cutoff)).tolist()
+        assert pairwise_auc(scores.prob, scores.bought) >= 0.7
+        assert_ranked(scores)
+        assert_submitted(scores[scores.submitted], output, f"submissions/{cutoff}.csv")
 
 
 def test_rolling_figures_follow_from_the_saved_scores(spark, run, labels, buyers, output):
@@ -127,10 +181,12 @@ def test_batch_and_streamed_scores_agree_and_separate_buyers(run, labels):
     assert dict(zip(streamed.user_id, streamed.prob)) == dict(zip(batch.user_id, batch.prob))
 
 
-def test_one_model_scores_every_category(run, labels):
+def test_one_model_scores_every_category(spark, run, labels, large_shop):
     scores = run(prediction.every_category_scores)
-    assert scores.cate.nunique() == 10
     assert held_out_auc(scores[scores.cate == 8], labels("2016-04-09")) >= 0.75
+    by_category = prediction.every_category_scores(spark, large_shop).toPandas().groupby("cate")
+    assert len(by_category) == 10
+    assert min(pairwise_auc(rows.prob, rows.label) for _, rows in by_category) >= 0.8
 
 
 def test_stacked_cutoffs_all_count_as_training_rows(run, labels):

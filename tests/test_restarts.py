@@ -6,15 +6,17 @@ from datetime import date
 import pytest
 
 from buycast.errors import SettingsMismatchError
-from buycast.functions.time import Period, each_day
+from buycast.features.assembly import training_set
+from buycast.functions.time import Period, each_day, is_cutoff
 from buycast.plans.datasets import Datasets
 from buycast.plans.incremental import CumulativeState, DailyRollup
 from buycast.plans.ingest import Warehouse
 from buycast.plans.snapshots import DailySnapshots, RepairableSnapshot
-from buycast.queries import datasets, maintenance_sql
+from buycast.queries import baseline, datasets, ingest, maintenance, maintenance_sql, shop, streams
 from buycast.session import temporary_settings
 from buycast.settings import Task
 from buycast.sources.scratch import WORKSPACE_SETTING
+from buycast.sources.table import Table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import action, action_log, files_under, tuples
 from tests.stops import Stopped, stop_before_publishing
@@ -23,11 +25,10 @@ CUTOFF = date(2016, 4, 11)
 
 
 def test_saved_sets_are_reused_without_reading_the_log(spark, actions, profiles, tmp_path):
-    saved = Datasets(str(tmp_path))
-    training = saved.training(actions, profiles, CUTOFF)
-    scoring = saved.scoring(actions, profiles, CUTOFF)
+    saved = Datasets(str(tmp_path), "monday's log")
+    training, scoring = saved.sets(actions, profiles, [CUTOFF], [CUTOFF])
     before = files_under(tmp_path)
-    assert_same_rows(saved.training(action_log(spark), profiles, CUTOFF).rows, training.rows)
+    assert_same_rows(saved.sets(action_log(spark), profiles, [CUTOFF])[0].rows, training.rows)
     assert_same_rows(scoring.rows, training.rows.drop("label"))
     assert files_under(tmp_path) == before
 
@@ -37,12 +38,13 @@ def test_truth_is_rebuilt_after_a_stop_or_for_another_task(spark, tmp_path):
         spark, action(1, "2016-04-11", kind=4), action(2, "2016-04-12", kind=4, cate=4)
     )
     window = (CUTOFF, date(2016, 4, 16))
-    saved = Datasets(str(tmp_path))
+    saved = Datasets(str(tmp_path), "monday's log")
     with pytest.raises(Stopped), stop_before_publishing():
         saved.truth(log.union(log), *window)
     assert tuples(saved.truth(log, *window)) == [(*window, 1)]
     assert tuples(saved.truth(action_log(spark), *window)) == [(*window, 1)]
-    assert tuples(Datasets(str(tmp_path), Task(category=4)).truth(log, *window)) == [(*window, 2)]
+    other_task = Datasets(str(tmp_path), "monday's log", Task(category=4))
+    assert tuples(other_task.truth(log, *window)) == [(*window, 2)]
 
 
 def test_a_standing_query_reuses_what_it_saved_until_its_table_changes(spark, tmp_path):
@@ -63,11 +65,45 @@ def test_a_standing_query_reuses_what_it_saved_until_its_table_changes(spark, tm
 def test_a_window_is_served_from_the_extracts_own_dates(spark, tmp_path, capsys):
     log = action_log(spark, action(1, "2016-04-09 23:59:59"), action(2, "2016-04-10"))
     warehouse, last_day = Warehouse(spark, str(tmp_path)), Period.days_before(CUTOFF, 1)
-    warehouse.category_window(log, 8, last_day)
-    served = warehouse.category_window(action_log(spark), 8, last_day)
+    warehouse.category_window(log, 8, last_day, "first")
+    served = warehouse.category_window(action_log(spark), 8, last_day, "first")
     assert tuples(served, "user_id") == [(2,)]
     served.explain()
     assert "PartitionFilters: [isnotnull(action_date" in capsys.readouterr().out
+    assert warehouse.category_window(log.union(log), 8, last_day, "grown").count() == 2
+
+
+def test_standing_queries_find_their_own_outputs_again_in_a_workspace(spark, messy_shop, tmp_path):
+    def run(*queries) -> list[int]:
+        with temporary_settings(spark, {WORKSPACE_SETTING: str(tmp_path)}):
+            return [query(spark, messy_shop).count() for query in queries]
+
+    resuming = (maintenance.feature_snapshot_backfill, streams.stream_category_extract)
+    counts, finished = run(*resuming), sorted(tmp_path.rglob("*.parquet"))
+    assert (run(*resuming), sorted(tmp_path.rglob("*.parquet"))) == (counts, finished)
+
+    replacing = (ingest.category_extract, baseline.submission_export)
+    assert run(*replacing) == run(*replacing)
+    assert len(list(tmp_path.rglob("submission.csv"))) == 1
+    (extract,) = tmp_path.rglob("extract_8")
+    assert len(Table(spark, str(extract)).unused_folders()) == 1
+
+
+def test_sets_from_the_saved_extract_equal_those_from_the_log(spark, sample_shop, tmp_path):
+    with temporary_settings(spark, {WORKSPACE_SETTING: str(tmp_path)}):
+        ingest.category_extract(spark, sample_shop)
+        found = datasets.feature_sets_from_extract(spark, sample_shop)
+        finished = files_under(tmp_path)
+        datasets.feature_sets_from_extract(spark, sample_shop)
+        warehouse = Warehouse(spark, shop.warehouse_folder(spark))
+
+    assert files_under(tmp_path) == finished
+    assert warehouse.extract(8).unused_folders() == []
+    inputs = warehouse.feature_inputs(*shop.raw_files(sample_shop), Task())
+    assert not any("action_log" in path for path in inputs.actions.inputFiles())
+    whole = training_set(warehouse.action_log.read(), inputs.profiles, shop.ALL_CUTOFFS).rows
+    label = f"if({is_cutoff(*shop.TRAIN_CUTOFFS)}, label, NULL) AS label"
+    assert_same_rows(found, whole.selectExpr("cutoff", "user_id", "features", label))
 
 
 def test_a_backfill_resumes_with_the_missing_cutoffs(spark, actions, messy_shop, tmp_path):
