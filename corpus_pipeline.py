@@ -1,9 +1,9 @@
 """From raw documents to packed token ids for training.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir``
-is the folder of the corpus's tables. All stages but the last return the columns of ``docs``, whatever
-other columns those include. Rows without a ``doc_id`` go, a null text is an empty one, and an empty
-table passes through as an empty table.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
+``sf_dir`` is the folder of the corpus's tables. All stages but the last return the columns of
+``docs``, whatever other columns those include. Rows without a ``doc_id`` go, a null text is an
+empty one, and an empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,12 @@ from buycast.sources.scratch import new_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those of uncertain language; fill in a missing ``lang``.
 
-    The model is learned from the labels of the documents that are not held out.
+    The model is learned from the labels of the documents that are not held out. Without any such
+    label, no language can be judged and every text with a letter stays.
     """
     model = train_language_model(docs.where(~corpus.held_out()))
+    if not model.languages:
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     known = identify_languages(docs, model).where(
         (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= corpus.MIN_LANGUAGE_SCORE)
     )
