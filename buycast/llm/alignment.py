@@ -20,7 +20,7 @@ class Alignment(NamedTuple):
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
-    """The best local alignment, computed a row of the table at a time in memory linear in the passage.
+    """The best local alignment, computed with one row of the table in memory at a time.
 
     Gaps cost the same for each word, so those along a row are resolved by one running maximum.
     """

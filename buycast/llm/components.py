@@ -20,9 +20,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     In each step every node joins the member of its neighbourhood that comes first in a fresh random
     order, and each such cluster becomes one node, named after its smallest member. That removes a
     constant share of the nodes whatever the graph's shape, so chains need a logarithmic number of
-    steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A node
-    with very many links is combined before each shuffle and salted in each join. Once at most
-    ``links_per_task`` links are left, one task finishes them. Links of a node to itself are ignored.
+    steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A node with
+    very many links is combined before each shuffle and salted in each join. Once at most
+    ``links_per_task`` links are left, one task finishes them. Links of a node to itself are
+    ignored.
     """
     links = settle(links.select("a", "b").where("a != b"))
     steps: list[DataFrame] = []

@@ -1,11 +1,12 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Rare word n-grams of the items serve as seeds. A passage that holds a seed is joined to its item, and
-a Smith-Waterman alignment around the seed decides whether it is a copy. Words are compared without
-regard to case, punctuation or Unicode presentation forms.
+Rare word n-grams of the items serve as seeds. A passage that holds a seed is joined to its item,
+and a Smith-Waterman alignment around the seed decides whether it is a copy. Words are compared
+without regard to case, punctuation or Unicode presentation forms.
 
-An n-gram is rare if the corpus's word frequencies make it unlikely to arise by chance. Its own count
-would be the wrong measure: an item that leaked into many documents would then have no rare n-gram.
+An n-gram is rare if the corpus's word frequencies make it unlikely to arise by chance. Its own
+count would be the wrong measure: an item that leaked into many documents would then have no rare
+n-gram.
 """
 
 import string
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buycast.functions.columns import named
@@ -46,7 +47,7 @@ class LeakRules:
             of the words to be replaced, or half of them to be cut off.
         long_run: A copy of any item also is what scores as much as so many verbatim words.
         min_item_words: Shorter items cannot be told from chance and are not looked for.
-        chance_hits: The seeds of all items together may hit this share of a corpus's words by chance.
+        chance_hits: All seeds together may hit this share of a corpus's words by chance.
         max_sharing: An n-gram that more items share belongs to their template and is not rare.
         min_seeds: An item's rarest n-grams are seeds even if they are not rare.
     """
@@ -88,7 +89,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     aligned = map_slices(
         _candidates(passages, seeds, items),
         _align_slice,
-        "doc_id long, text_hash long, item_id long, points long, score double, start long, stop long",
+        "doc_id long, text_hash long, item_id long, "
+        "points long, score double, start long, stop long",
         sized_by="passage",
     )
     return (
@@ -100,7 +102,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """For every row with an id: ``doc_id``, ``contaminated``, ``n_items`` and its best leak, if any.
+    """For every row with an id: ``doc_id``, ``contaminated``, ``n_items`` and its best leak.
 
     Equal scores go to the smaller ``item_id``. Null and empty texts are clean, as is everything if
     the benchmark is empty. Each repeated row gets its result, and other columns are ignored.
@@ -169,11 +171,11 @@ def _seeds(texts: DataFrame, items: DataFrame, n_grams: int, rules: LeakRules) -
     )
     sharing = possible.groupBy("gram").agg(F.count_distinct("item").alias("sharing"))
     templates = sharing.where(f"sharing > {rules.max_sharing}")
-    rarity = "row_number() OVER (PARTITION BY item ORDER BY sharing NULLS FIRST, chance, item_place)"
+    rarest_first = Window.partitionBy("item").orderBy("sharing", "chance", "item_place")
     is_rare = F.isnull("sharing") & (F.col("chance") <= rules.chance_hits / n_grams)
     return settle(
         lookup_join(possible, templates, ["gram"], spread_by="item")
-        .withColumn("rarity", F.expr(rarity))
+        .withColumn("rarity", F.row_number().over(rarest_first))
         .where(is_rare | (F.col("rarity") <= rules.min_seeds))
         .groupBy("gram")
         .agg(F.collect_list(F.struct("item", "item_place")).alias("uses"))
@@ -196,7 +198,8 @@ def _passages_with_seeds(
     grams = gram_hashes(np.concatenate(documents), seed_words)
     hits = np.flatnonzero(seeds.value.may_hold(grams))
     owners = np.searchsorted(bounds, hits, side="right") - 1
-    opens = np.flatnonzero((np.diff(owners, prepend=-1) > 0) | (np.diff(hits, prepend=0) > 2 * reach))
+    out_of_reach = np.diff(hits, prepend=0) > 2 * reach
+    opens = np.flatnonzero((np.diff(owners, prepend=-1) > 0) | out_of_reach)
 
     passages = []
     for owner, near in zip(owners[opens].tolist(), np.split(hits, opens)[1:], strict=True):
@@ -210,11 +213,12 @@ def _passages_with_seeds(
 
 
 def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of an item and the part of a passage over which its seeds lay it, with room for edits."""
+    """Pairs of an item and the part of a passage where its seeds place it, with room for edits."""
     where = [*TEXT_KEY, "offset"]
-    hits = lookup_join(passages.select(*where, F.inline("hits")), seeds, ["gram"], "doc_id", "inner")
+    hits = passages.select(*where, F.inline("hits"))
     meetings = (
-        hits.select(*where, "place", F.inline("uses"))
+        lookup_join(hits, seeds, ["gram"], spread_by="doc_id", how="inner")
+        .select(*where, "place", F.inline("uses"))
         .groupBy(*where, "item")
         .agg(F.expr("collect_set(place - item_place) AS diagonals"))
     )

@@ -44,8 +44,8 @@ def embedding_groups(
     how rarely one above it is missed.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
-    has no label. Vectors of different lengths do not link. A repeated row is one vector and gets its
-    result twice; different vectors under one id are judged apart. Other columns are ignored.
+    has no label. Vectors of different lengths do not link. A repeated row is one vector and gets
+    its result twice; different vectors under one id are judged apart. Other columns are ignored.
     """
     digest = "unhex(md5(to_json(struct(label, embedding))))"
     rows = vectors.where("vec_id IS NOT NULL").selectExpr(

@@ -29,7 +29,7 @@ class HashFilter:
 
 
 def broadcast_filter(rows: DataFrame, column: str) -> Broadcast:
-    """A ``HashFilter`` of a column of 64-bit hashes. Spark builds it; only its slots are collected."""
+    """A ``HashFilter`` of a column of 64-bit hashes. Only its finished slots are collected."""
     slot_bits = min(math.ceil(math.log2(4 * rows.count() + 2)), MAX_SLOT_BITS)
     pattern = " | ".join(f"shiftleft(1L, int(shiftright({column}, {at}) & 63))" for at in _SHIFTS)
     used = (

@@ -7,7 +7,6 @@ corpus. Only the classifier itself is fitted on a sample, of at most ``max_examp
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +67,8 @@ class LanguageModel:
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         features, counts = _gram_counts(words)
-        logits = _tf_idf(features, counts, self.idf) @ self.weights.take(self.rows[features], axis=0)
+        weights = self.weights.take(self.rows[features], axis=0)
+        logits = _tf_idf(features, counts, self.idf) @ weights
         chances = softmax(logits.astype(np.float64) / self.temperature)
         return self.languages[chances.argmax()], float(chances.max())
 
@@ -94,7 +94,8 @@ def train_language_model(
         examples = training if seen[lang] % CALIBRATION_EVERY else calibration
         for view in views:
             features, counts = (view[name].values.to_numpy() for name in ("features", "counts"))
-            examples.append(Example(features, _tf_idf(features, counts, idf), languages.index(lang)))
+            values = _tf_idf(features, counts, idf)
+            examples.append(Example(features, values, languages.index(lang)))
 
     weights = optimizer.fit(training, N_FEATURES, len(languages))
     used = weights.any(axis=1)
@@ -108,7 +109,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row with an id as the struct ``row``, with ``lang_pred`` and ``score`` from its text alone.
+    """Each row with an id as the struct ``row``, with the ``lang_pred`` and ``score`` of its text.
 
     A text that is null or has no letter is ``und`` with score 0. Repeated rows stay repeated.
     """
@@ -137,7 +138,7 @@ def _words(text: bytes) -> list[str]:
 
 
 def _gram_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed n-grams of 1 to ``LONGEST_GRAM`` characters, and how often each occurs."""
+    """The distinct hashed n-grams of 1 to ``LONGEST_GRAM`` characters, and their counts."""
     characters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4")
     grams = [characters * _MIX]
     for length in range(1, LONGEST_GRAM):
@@ -186,8 +187,8 @@ def _sample(labelled: DataFrame, max_examples: int, seed: int) -> pa.Table:
         .withColumn("order", F.expr("draw / pow(2, 63) / share"))
         .where("order < 1")
     )
-    viewed = map_slices(drawn, _views, f"order double, tie long, lang string, views array<{_COUNTS}>")
-    usable = viewed.where("size(views) > 0")
+    columns = f"order double, tie long, lang string, views array<{_COUNTS}>"
+    usable = map_slices(drawn, _views, columns).where("size(views) > 0")
     return usable.orderBy("order", "tie", "lang").limit(max_examples).toArrow()
 
 

@@ -35,9 +35,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     [``start``, ``stop``), its template's ``label`` and ``base``, and as ``score`` the share of the
     template's words that were found. Overlapping places all count.
 
-    Every row with an id gets a result, repeated rows included. A null or empty text has no words and
-    no spans, and other columns are ignored. The templates are broadcast, and are refused if they hold
-    more than ``MAX_TEMPLATE_BYTES`` or if one has fewer than ``GRAM_WORDS`` words.
+    Every row with an id gets a result, repeated rows included. A null or empty text has no words
+    and no spans, and other columns are ignored. The templates are broadcast, and are refused if
+    they hold more than ``MAX_TEMPLATE_BYTES`` or if one has fewer than ``GRAM_WORDS`` words.
     """
     wordings = _wordings(docs, templates)
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0).alias("words")
@@ -72,17 +72,18 @@ def _wordings(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     return small_table(
         docs.sparkSession,
         rows,
-        "template int, label string, words array<string>, min_score double, base boolean, drift int",
+        "template int, label string, words array<string>, "
+        "min_score double, base boolean, drift int",
     )
 
 
 def _grams(texts: DataFrame, *keep: str) -> DataFrame:
-    """The ``gram`` that starts at each ``place`` of ``words``, filled up with empty words at the end.
+    """The ``gram`` that starts at each ``place`` of ``words``, padded with empty words.
 
     One more row, marked ``is_end``, has the number of words as its place.
     """
     shifted = (
-        f"concat(slice(words, {at + 1}, size(words)), array_repeat('', least({at}, size(words)) + 1))"
+        f"slice(words, {at + 1}, size(words)) || array_repeat('', least({at}, size(words)) + 1)"
         for at in range(GRAM_WORDS)
     )
     parts = ", ".join(f"run.`{at}`" for at in range(GRAM_WORDS))
@@ -95,7 +96,7 @@ def _grams(texts: DataFrame, *keep: str) -> DataFrame:
 
 
 def _merged_diagonals(hits: DataFrame) -> DataFrame:
-    """The ``votes`` of each chain of diagonals that lie within their template's drift of the last."""
+    """The ``votes`` of each chain of diagonals that are at most their template's drift apart."""
     in_order = f"OVER (PARTITION BY {', '.join(TEXT_KEY)}, template ORDER BY diagonal)"
     return (
         hits.withColumn("diagonal", F.expr("place - offset"))

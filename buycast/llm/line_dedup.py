@@ -43,9 +43,9 @@ def keep_bitmaps(
     ``keep_first``, so does each key's first line in the order of ids and positions.
 
     Returns ``doc_id``, ``text_hash``, ``n_lines``, ``n_dropped`` and ``keep_runs``: the bitmap as
-    the (start, length) of each run of kept lines, counted from 0. A null or empty text has one empty
-    line. Rows without an id are left out, repeated rows count once and share one bitmap, and other
-    columns are ignored. ``hot_lines`` changes only the plan: see ``_hot_keys``.
+    the (start, length) of each run of kept lines, counted from 0. A null or empty text has one
+    empty line. Rows without an id are left out, repeated rows count once and share one bitmap, and
+    other columns are ignored. ``hot_lines`` changes only the plan: see ``_hot_keys``.
     """
     keys = F.transform(_lines(), lambda line: ascii_lower(F.btrim(line, F.lit(WHITE_SPACE))))
     hashes = F.transform(keys, lambda key: F.when(F.length(key) >= min_length, _hash(key)))

@@ -53,7 +53,7 @@ class Mixture:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and, as ``n_tokens``, the words between ASCII white space."""
+    """``doc_id``, ``lang``, ``source`` and, as ``n_tokens``, the number of words."""
     words = F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("n_tokens")
     return settle(texts_of(docs, "lang", "source").select("doc_id", "lang", "source", words))
 
@@ -61,9 +61,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def plan_mix(counts: DataFrame, mixture: Mixture) -> DataFrame:
     """What to take from each leaf, given rows like those of ``word_counts`` in any unit of tokens.
 
-    Returns ``path`` (domain, language, source), the ``tokens`` there are, the ``budget``, the number
-    of whole ``epochs`` and ``last_draw``, where the prefix of the next epoch ends (null for none).
-    The prefix is the shortest that reaches the budget, which it passes by less than one document.
+    Returns ``path`` (domain, language, source), the ``tokens`` there are, the ``budget``, the
+    number of whole ``epochs`` and ``last_draw``, where the prefix of the next epoch ends (null for
+    none). The prefix is the shortest that reaches the budget, which it passes by less than one
+    document.
     """
     placed = counts.select("doc_id", "n_tokens", _path(mixture))
     leaves = placed.groupBy("path").agg(*named(tokens="sum(n_tokens)", n_docs="count(*)"))
@@ -146,9 +147,9 @@ def _with_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
 def _share_out(families: DataFrame) -> DataFrame:
     """Split each ``node``'s budget among its children by water-filling.
 
-    Children fill up in the order of capacity per weight. If those before a child are full, the others
-    get what is left at one ``level`` of tokens per weight. The true level is the highest of these.
-    Rounding running totals keeps the sum of the whole-numbered budgets exact.
+    Children fill up in the order of capacity per weight. If those before a child are full, the
+    others get what is left at one ``level`` of tokens per weight. The true level is the highest of
+    these. Rounding running totals keeps the sum of the whole-numbered budgets exact.
     """
     filling = "PARTITION BY node ORDER BY capacity / weight, child ROWS BETWEEN"
     so_far = f"OVER ({filling} UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -187,7 +188,7 @@ def _last_draws(placed: DataFrame, leaves: DataFrame, mixture: Mixture) -> DataF
 
 
 def _where_budget_ends(drawn: DataFrame, order: str) -> DataFrame:
-    """Each leaf's value of ``order`` that reaches its ``missing`` tokens, and those missing there."""
+    """Each leaf's value of ``order`` that reaches its ``missing`` tokens, and those still due."""
     return (
         drawn.groupBy("path", "missing", order)
         .agg(F.sum("n_tokens").alias("here"))

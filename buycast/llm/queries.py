@@ -42,7 +42,7 @@ def token_round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document keeps when the lines found in ten documents or more are dropped from all."""
+    """What each document keeps without the lines that ten documents or more hold."""
     docs = corpus.table(spark, data_dir, "documents")
     kept = apply_bitmaps(docs, keep_bitmaps(docs, min_documents=10, min_length=1))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -1,14 +1,14 @@
 """Finding, for each passage that repeats earlier text, a few earlier passages that hold that text.
 
 Every window of every document is hashed. Of the windows with one hash, those of the first document
-go on as *entries* (hash, document, passage), and each later one becomes a *link* from its passage to
-that document's. A task does this for what it holds and deals the remaining entries into buckets by
-the leading bits of their hashes, where it is done again. So a window that a third of all documents
-share leaves each task once.
-
-Entries travel as compressed blocks, about nine bytes each, and not as rows. To keep the blocks large
-however many buckets the corpus needs, a shuffle splits a bucket in at most ``2 ** fan_out_bits``,
-and more shuffles follow until the buckets are small enough.
+go on as *entries* (hash, document, passage), and each later one becomes a *link* from its passage
+to that document's. A task does this for what it holds and deals the remaining entries into buckets
+by the leading bits of their hashes, where it is done again. So a window that a third of all
+documents share leaves each task once.
+
+Entries travel as compressed blocks, about nine bytes each, and not as rows. To keep the blocks
+large however many buckets the corpus needs, a shuffle splits a bucket in at most ``2 **
+fan_out_bits``, and more shuffles follow until the buckets are small enough.
 """
 
 import math

@@ -4,8 +4,8 @@ A fingerprint is cut into segments, and their bit counts make it a point. Flippi
 that point one step along one axis, so the Manhattan distance of two points is a lower bound of
 their fingerprints' Hamming distance.
 
-Between any two neighbouring counts of an axis stands a wall, and the walls are coloured in turn.
-A walk of ``d`` steps crosses walls of at most ``d`` colours. So with one grid for each way of taking
+Between any two neighbouring counts of an axis stands a wall, and the walls are coloured in turn. A
+walk of ``d`` steps crosses walls of at most ``d`` colours. So with one grid for each way of taking
 down the walls of ``d`` colours, any two points within distance ``d`` share a cell in some grid.
 
 Points are stored with each count in unary, one bit per wall. A cell is then the point under a mask,
@@ -95,7 +95,8 @@ def fingerprint_links(
     """Links (a, b) that connect all distinct fingerprints at most ``max_distance`` bits apart.
 
     Points are paired only in cells of at most ``cell_capacity``. Those of fuller cells, as found
-    amid a large group of near copies, are connected exactly and in linear work by ``_via_midpoints``.
+    amid a large group of near copies, are connected exactly and in linear work by
+    ``_via_midpoints``.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
@@ -137,10 +138,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _point(fingerprint: str) -> str:
     """SQL for the segments' bit counts, each written in unary in its segment's place."""
     segment = (1 << SEGMENT_BITS) - 1
-    return " | ".join(
-        f"shiftleft(shiftleft(1L, bit_count(shiftright({fingerprint}, {at}) & {segment})) - 1, {at})"
+    counts = {
+        at: f"bit_count(shiftright({fingerprint}, {at}) & {segment})"
         for at in range(0, BITS, SEGMENT_BITS)
-    )
+    }
+    return " | ".join(f"shiftleft(shiftleft(1L, {n}) - 1, {at})" for at, n in counts.items())
 
 
 def _grid_masks(n_points: int, max_distance: int) -> list[int]:

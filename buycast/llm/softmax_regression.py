@@ -10,7 +10,7 @@ TEMPERATURES = np.geomspace(0.02, 50, 400)
 
 
 class Example(NamedTuple):
-    """A sparse vector, as distinct feature numbers and their values, and the number of its class."""
+    """A sparse vector, as distinct feature numbers and their values, and its class."""
 
     features: np.ndarray
     values: np.ndarray
@@ -29,7 +29,7 @@ class Ftrl:
     See McMahan and others, "Ad click prediction: a view from the trenches", 2013.
 
     Attributes:
-        alpha, beta: A weight's learning rate is ``alpha / (beta + √(its squared gradients so far))``.
+        alpha, beta: A weight's learning rate is ``alpha / (beta + √Σ gradient²)``.
         l1: A weight is exactly zero until its accumulated gradient exceeds this.
         l2: Shrinks all weights.
     """

@@ -91,7 +91,8 @@ def _matches(texts: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
         )
     )
     popular, others = passages.where("shard < 0"), passages.where("shard >= 0")
-    built = map_groups(popular.where("is_source"), ["shard"], _build, "shard long, automaton binary")
+    sources = popular.where("is_source")
+    built = map_groups(sources, ["shard"], _build, "shard long, automaton binary")
     automata = texts.sparkSession.sparkContext.broadcast(
         {shard: pickle.loads(automaton) for shard, automaton in built.collect()}
     )
@@ -102,7 +103,7 @@ def _matches(texts: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
 
 
 def _passages_wanted(links: DataFrame, sharding: Sharding) -> DataFrame:
-    """By document, which passage goes to which shard in which role. Broadcast shards are negative."""
+    """The shards and roles of each document's passages. Broadcast shards are negative."""
     size = sharding.shard_passages
     demand = settle(links.groupBy(*_SOURCE).count())
     n_sources = demand.count()

@@ -34,7 +34,7 @@ class SuffixAutomaton:
 
     @classmethod
     def build(cls, doc_ids: np.ndarray, passages: Sequence[np.ndarray]) -> "SuffixAutomaton":
-        """Read at least one passage, in the order of ids: a state's first use is then its earliest."""
+        """Read one passage or more by ascending id, so that a state's first use is its earliest."""
         order = np.argsort(doc_ids, kind="stable")
         pieces = [np.append(passages[index], BLANK) for index in order]
         vocabulary, symbols = np.unique(np.concatenate(pieces), return_inverse=True)

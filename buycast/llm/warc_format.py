@@ -26,7 +26,7 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, under lower-case names, and the block of each record of an uncompressed stream."""
+    """Each record's fields, under lower-case names, and its block, from an uncompressed stream."""
     while line := stream.readline():
         if line.isspace():
             continue

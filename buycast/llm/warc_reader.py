@@ -117,7 +117,8 @@ def _gather_segments(segments: DataFrame) -> DataFrame:
         "payload": "binary(concat_ws('', cast(segments.payload AS array<string>)))",
         "problem": _SEGMENT_PROBLEM,
     }
-    return records.withColumn("copy", F.expr("explode(sequence(1L, copies))")).select(named(**whole))
+    repeated = records.withColumn("copy", F.expr("explode(sequence(1L, copies))"))
+    return repeated.select(*named(**whole))
 
 
 def _scan(batches: Iterator[pa.RecordBatch], with_payloads: bool) -> Iterator[Columns]:
@@ -151,6 +152,7 @@ def _uncompressed(source: pa.NativeFile) -> BinaryIO:
 
 def _row(path: str, fields: dict[str, str], block: bytes) -> _Row:
     algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    is_base32_sha1 = algorithm.lower() == "sha1" and len(digest) == 32
     return _Row(
         path,
         record_id=fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
@@ -158,7 +160,7 @@ def _row(path: str, fields: dict[str, str], block: bytes) -> _Row:
         page_id=integer(fields.get("page-id")),
         url=fields.get("warc-target-uri"),
         refers_to_record=fields.get("warc-refers-to"),
-        payload_digest=digest.upper() if algorithm.lower() == "sha1" and len(digest) == 32 else None,
+        payload_digest=digest.upper() if is_base32_sha1 else None,
         payload=block,
         is_http=fields.get("content-type", "").startswith("application/http"),
         segment=integer(fields.get("warc-segment-number")),

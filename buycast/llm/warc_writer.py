@@ -1,4 +1,4 @@
-"""Writing web pages as WARC archives, with revisit records for copies and segments for long pages."""
+"""Writing web pages as WARC archives, with revisits for copies and segments for long pages."""
 
 import base64
 import string
@@ -56,8 +56,8 @@ def write_warc(
     stored as a response and the others as revisits of it. Records carry a field ``Page-ID``.
 
     A missing url is written as ``UNKNOWN_URL``, and characters that no header may hold are
-    percent-encoded. Rows without an id are left out, a repeated row gives the same record twice, and
-    other columns are ignored. An empty table gives an empty manifest.
+    percent-encoded. Rows without an id are left out, a repeated row gives the same record twice,
+    and other columns are ignored. An empty table gives an empty manifest.
     """
     spark = pages.sparkSession
     rows = (

@@ -22,7 +22,8 @@ def plain_points(item, passage):
     for word in item:
         row = [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[at] - 1))
+            paired = above[at] + (2 if word == other else -1)
+            row.append(max(0, paired, above[at + 1] - 1, row[at] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -30,7 +31,8 @@ def plain_points(item, passage):
 def edited(rng, text, share):
     """A made-up paraphrase: about ``share`` of the words are replaced, left out or added to."""
     edits = ("changed", "", "{} added")
-    return " ".join(rng.choice(edits).format(w) if rng.random() < share else w for w in text.split())
+    words = (rng.choice(edits).format(w) if rng.random() < share else w for w in text.split())
+    return " ".join(words)
 
 
 @settings(deadline=None, database=None, max_examples=300)

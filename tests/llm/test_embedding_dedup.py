@@ -49,7 +49,8 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, tile_vectors):
     rng = np.random.default_rng(2)
     centres = unit(rng.normal(size=(40, 32)))
     chosen = np.concatenate([np.zeros(70, int), rng.integers(40, size=130)])
-    matrix = (centres[chosen] + rng.normal(scale=0.024, size=(200, 32))) * rng.uniform(1, 9, (200, 1))
+    matrix = centres[chosen] + rng.normal(scale=0.024, size=(200, 32))
+    matrix *= rng.uniform(1, 9, (200, 1))
     matrix = np.vstack([matrix, matrix[:20], matrix[:5]]).astype(np.float32)
     labels = (rng.random(len(matrix)) < 0.2).astype(int)
     ids = rng.permutation(len(matrix)).tolist()
@@ -68,7 +69,7 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     alone = [(2 * n + copy, vector, 1) for n, vector in enumerate(odd) for copy in (0, 1)]
     alone += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1)]
-    linked = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e-30, 2e-30], 1), (32, [1e30, 2e30], 1)]
+    linked = [*[(30, [1.0, 2.0], 1)] * 2, (31, [1e-30, 2e-30], 1), (32, [1e30, 2e30], 1)]
 
     found = embedding_groups(vectors(spark, [*alone, *linked, (None, [1.0, 2.0], 1)]))
 

@@ -47,7 +47,8 @@ def test_the_model_does_not_depend_on_partitioning(docs, model):
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = [*ODD_DOCS, (1, "12 + 3 = 15 ½ …"), (2, "東"), (3, "the thing " * 200_000)]
-    found = rows_of(identify_languages(documents(spark, rows), model), "row.doc_id", "lang_pred", "score")
+    identified = identify_languages(documents(spark, rows), model)
+    found = rows_of(identified, "row.doc_id", "lang_pred", "score")
 
     assert len(found) == len(with_ids(rows))
     for doc_id, lang, score in found:

@@ -26,7 +26,8 @@ def test_base_phrases_are_found_exactly_where_their_words_stand(spark):
         (n, "".join(rng.choice(pieces) + rng.choice(gaps) for _ in range(rng.randrange(30))))
         for n in range(150)
     ]
-    docs += [*ODD_DOCS, *docs[:5], (200, "cc by nc " * 3000), (201, prose(rng, 50_000) + " cc by nc")]
+    docs += [*ODD_DOCS, *docs[:5]]
+    docs += [(200, "cc by nc " * 3000), (201, prose(rng, 50_000) + " cc by nc")]
 
     expected = []
     phrases = [(phrase.label, words_of(phrase.text)) for phrase in BASE_PHRASES]
@@ -50,7 +51,8 @@ def test_base_phrases_are_found_exactly_where_their_words_stand(spark):
 def test_neighbouring_diagonals_join_an_edited_notice_into_one_span(spark):
     bsd = next(notice.text for notice in NOTICES if notice.label == "bsd")
     # Edited for the test: no diagonal of the second text holds even half of the notice.
-    edited = bsd.replace("binary forms", "binary (compiled) forms").replace("are permitted", "are hereby fully permitted")
+    edited = bsd.replace("binary forms", "binary (compiled) forms")
+    edited = edited.replace("are permitted", "are hereby fully permitted")
     halves = bsd.replace("modification,", "modification " + "far " * 30)
 
     assert spans_by_document(spark, [f"Intro. {bsd}. {bsd}", edited, halves, bsd[:60]]) == [

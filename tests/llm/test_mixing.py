@@ -39,7 +39,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, budgets):
 def test_a_leaf_gives_whole_epochs_and_the_shortest_prefix_of_the_next(spark, many_partitions):
     rng = random.Random(7)
     sources = ["blog"] * 8 + ["news", "novel"]
-    rows = [(n, rng.choice(["en", "de"]), rng.choice(sources), rng.randrange(50)) for n in range(900)]
+    rows = [(n, ["en", "de"][n % 2], rng.choice(sources), rng.randrange(50)) for n in range(900)]
     counts = small_table(spark, rows, COUNTS).repartition(5)
     mixture = replace(TREE, max_epochs=2.5, seed=11)
     plan = plan_mix(counts, mixture)
@@ -49,16 +49,16 @@ def test_a_leaf_gives_whole_epochs_and_the_shortest_prefix_of_the_next(spark, ma
     for leaf in leaves:
         members = counts.where(f"lang = '{leaf.path[1]}' AND source = '{leaf.path[2]}'")
         taken = leaf.epochs * leaf.tokens
-        for row in members.selectExpr("*", f"xxhash64(11, {leaf.epochs}L, doc_id) AS draw").sort(
-            "draw"
-        ).collect():
+        drawn = members.selectExpr("*", f"xxhash64(11, {leaf.epochs}L, doc_id) AS draw")
+        for row in drawn.sort("draw").collect():
             copies = leaf.epochs + (taken < leaf.budget)
             expected += [(row.doc_id, epoch) for epoch in range(copies)]
             taken += row.n_tokens
 
     assert sum(leaf.budget for leaf in leaves) == sum(row[3] for row in rows)
     assert {leaf.epochs for leaf in leaves} == {0, 2}
-    assert rows_of(select_copies(counts, plan, mixture), "row.doc_id", "epoch") == in_order(expected)
+    copies = select_copies(counts, plan, mixture)
+    assert rows_of(copies, "row.doc_id", "epoch") == in_order(expected)
 
 
 def test_odd_rows_are_mixed_with_all_their_columns(spark):

@@ -68,7 +68,8 @@ def test_a_missing_language_is_filled_in(stages):
 
 def test_mixing_moves_the_languages_towards_their_weights(stages):
     def english_share(docs):
-        return docs.selectExpr("sum(if(lang = 'en', length(text), 0)) / sum(length(text))").first()[0]
+        share = "sum(length(text)) FILTER (WHERE lang = 'en') / sum(length(text))"
+        return docs.selectExpr(share).first()[0]
 
     assert english_share(stages["benchmark_decontamination"]) > 0.55
     assert english_share(stages["source_mixing"]) == pytest.approx(0.45, abs=0.08)
@@ -77,7 +78,8 @@ def test_mixing_moves_the_languages_towards_their_weights(stages):
 
 def test_the_token_files_hold_the_mix(stages):
     tokenizer, start, expected = Tokenizer.from_file(corpus.tokenizer_file()), 0, []
-    for row in stages["source_mixing"].selectExpr("*", "xxhash64(text) AS tie").sort("doc_id", "tie").collect():
+    mixed = stages["source_mixing"].selectExpr("doc_id", "text", "xxhash64(text) AS tie")
+    for row in mixed.sort("doc_id", "tie").collect():
         tokens = np.array([*tokenizer.encode(row.text).ids, 0], "<u4")
         expected.append((row.doc_id, start, len(tokens), zlib.crc32(tokens.tobytes())))
         start += len(tokens)

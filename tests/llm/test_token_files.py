@@ -88,7 +88,8 @@ def test_files_hold_every_text_in_id_order(spark, many_partitions, tokenizer, tm
     found = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
 
     expected = [(n, [*tokenizer.encode(text).ids, 0]) for n, text in with_ids(docs)]
-    assert sorted((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in found) == sorted(expected)
+    read_back = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found]
+    assert sorted(read_back) == sorted(expected)
     assert [row.doc_id for row in found] == sorted(n for n, _ in expected)
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
     assert manifest.count() > 8

@@ -87,7 +87,8 @@ def test_segments_are_reassembled_across_files_and_damage_is_reported(spark, tmp
     files = archives(
         spark,
         tmp_path,
-        continuation("good", 3, c, size) + continuation("gap", 3, c, size) + response("gap", a, first),
+        continuation("good", 3, c, size),
+        continuation("gap", 3, c, size) + response("gap", a, first),
         gzip.compress(continuation("good", 2, b) * 2 + response("good", a, first)),
         response("short", a, first) + continuation("short", 2, b + c, size + 1),
         response("open", a, first) + continuation("orphan", 2, b, size),
