@@ -67,17 +67,16 @@ def lookup_join(
     on: Sequence[str],
     spread_by: str | None,
     how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` with one row per key.
 
-    The lookup is measured, and broadcast if it fits ``broadcast_bytes``. Otherwise each key's rows
+    The lookup is measured, and broadcast if it fits ``BROADCAST_BYTES``. Otherwise each key's rows
     are salted by their ``spread_by`` column, and a lookup row is repeated for the salts in use.
     Where no key can be hot, ``spread_by`` is None and the large lookup is joined without salt.
     """
     lookup = materialize(lookup)
     size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= broadcast_bytes:
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     if spread_by is None:
         return rows.join(lookup.hint("merge"), list(on), how)

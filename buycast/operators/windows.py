@@ -92,8 +92,9 @@ class WindowGrid:
     def spread(self, relevant: DataFrame, merge_first: bool = False) -> DataFrame:
         """One tally for each relevant action, cutoff and window that holds the action.
 
-        With ``merge_first``, a user's actions on a product are one tally as long as no window starts
-        or ends between them. That pays where a user's rows lie together, so that it needs no shuffle.
+        With ``merge_first``, a user's actions on a product are one tally as long as no window
+        starts or ends between them. That pays where a user's rows lie together, so that it needs no
+        shuffle.
         """
         tallies = self._tally.of_each(relevant)
         if merge_first:

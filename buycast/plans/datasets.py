@@ -37,7 +37,7 @@ class Datasets:
         training: Sequence[date] = (),
         scoring: Sequence[date] = (),
     ) -> list[FeatureSet]:
-        """The labelled set of each ``training`` cutoff, then the unlabelled one of each ``scoring``.
+        """A labelled set per ``training`` cutoff, then an unlabelled one per ``scoring`` cutoff.
 
         Those not yet saved are built in one pass. Each is saved under its cutoff with one named
         column per feature, and its columns are checked against the catalogue when it is read.

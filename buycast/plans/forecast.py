@@ -47,8 +47,8 @@ class Forecast:
         """For each listed user, the features that raised and lowered their log odds most."""
         model, candidates = self.fit(actions, profiles)
         listed = self._top_list(model, candidates)
-        users = replace(candidates, rows=candidates.rows.join(F.broadcast(listed), "user_id", "semi"))
-        reasons = main_reasons(model, users.materialized(), n_reasons).drop("cutoff")
+        users = materialize(candidates.rows.join(F.broadcast(listed), "user_id", "semi"))
+        reasons = main_reasons(model, replace(candidates, rows=users), n_reasons).drop("cutoff")
         return listed.select("user_id", "place", "prob").join(reasons, "user_id", "left")
 
     def from_files(

@@ -42,7 +42,7 @@ class Load:
 
 @dataclass(frozen=True)
 class FeatureInputs:
-    """Saved tables for one task's features, and a name for the ``state`` of the files behind them."""
+    """Saved tables for one task's features, and the ``state`` of the files behind them."""
 
     actions: DataFrame
     profiles: DataFrame
@@ -82,7 +82,8 @@ class Warehouse:
 
     def saved_extract(self, actions: DataFrame, category: int, inputs: str) -> DataFrame:
         """A category's extract, saved from ``actions`` first unless it stems from ``inputs``."""
-        return self.extract(category).ensure(lambda: _extract_rows(actions, category), inputs=inputs)
+        extract = self.extract(category)
+        return extract.ensure(lambda: _extract_rows(actions, category), inputs=inputs)
 
     def category_window(
         self, actions: DataFrame, category: int, period: Period, inputs: str

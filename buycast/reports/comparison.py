@@ -23,10 +23,15 @@ def f11_gain(
 ) -> DataFrame:
     """One row: the model's F11 less the baseline's, with a paired bootstrap interval over users.
 
-    The gain depends only on how many users there are of each of eight kinds. Spark counts those, and
-    drawing users with replacement is then the same as drawing eight multinomial counts.
+    The gain depends only on how many users there are of each of eight kinds. Spark counts those,
+    and drawing users with replacement is then the same as drawing eight multinomial counts.
     """
-    marks = {0: candidates, BUYER: truth, ON_MODEL_LIST: model_list, ON_BASELINE_LIST: baseline_list}
+    marks = {
+        0: candidates,
+        BUYER: truth,
+        ON_MODEL_LIST: model_list,
+        ON_BASELINE_LIST: baseline_list,
+    }
     marked = stack(users.selectExpr("user_id", f"{mark} AS mark") for mark, users in marks.items())
     kinds = marked.groupBy("user_id").agg(*named(kind="bit_or(mark)"))
     found = dict(kinds.groupBy("kind").count().collect())

@@ -36,8 +36,8 @@ class DailyUserCounts(StreamJob):
     """Each user's actions by type per day.
 
     Rows received before they happened, or more than ``max_delay_hours`` after, go to a side output.
-    Every other row is counted, in whatever order it arrives: a batch adds to the saved counts of its
-    own dates, so there is no watermark that a wrong clock could move.
+    Every other row is counted, in whatever order it arrives: a batch adds to the saved counts of
+    its own dates, so there is no watermark that a wrong clock could move.
     """
 
     def __init__(

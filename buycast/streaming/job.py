@@ -112,7 +112,8 @@ def append_once(
 ) -> None:
     """Append a batch's rows, unless the table got them just before the job stopped.
 
-    A partition in which layers pile up is rewritten as one, from what ``compact`` makes of its rows.
+    A partition in which layers pile up is rewritten as one, from what ``compact`` makes of its
+    rows.
     """
     if batch_id > table.notes().get("batch_id", -1):
         table.append(rows, compact, batch_id=batch_id)

@@ -111,7 +111,8 @@ def test_a_backtest_reuses_its_truth_only_while_the_log_is_unchanged(
         assert figures["n_predicted"] == "10"
         return int(figures["n_truth"])
 
-    log, (early, late) = Table(spark, str(tmp_path / "log")), deliveries(actions, [date(2016, 4, 11)])
+    log = Table(spark, str(tmp_path / "log"))
+    early, late = deliveries(actions, [date(2016, 4, 11)])
     log.append(early)
     partial, saved = n_truth(), files_under(tmp_path / "truth")
     assert (n_truth(), files_under(tmp_path / "truth")) == (partial, saved)

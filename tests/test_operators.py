@@ -95,9 +95,13 @@ def test_auc_is_null_without_positives(scores):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
-def test_lookups_are_broadcast_only_when_they_fit(spark, scores, how, broadcast_bytes, capsys):
+@pytest.mark.parametrize("spread_by", ["user_id", None])
+def test_lookups_are_broadcast_only_when_they_fit(
+    spark, scores, how, broadcast_bytes, spread_by, capsys, monkeypatch
+):
+    monkeypatch.setattr("buycast.operators.skew.BROADCAST_BYTES", broadcast_bytes)
     names = small_table(spark, [(5, "five"), (1, "one"), (99, "unused")], "team int, name string")
-    joined = lookup_join(scores, names, ["team"], "user_id", how, broadcast_bytes)
+    joined = lookup_join(scores, names, ["team"], spread_by, how)
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == (broadcast_bytes > 0)
     assert_same_rows(joined, scores.join(names, "team", how))

@@ -154,7 +154,8 @@ def test_recurring_forecasts_know_only_what_had_arrived(spark, sample_shop, run,
         recent = known.user_id[(age > 0) & (age <= 30)].value_counts()
         bought = known.user_id[(age > 0) & (age <= 5) & (known.action_type == 4)]
         assert dict(zip(scores.user_id, scores.n_actions)) == recent.to_dict()
-        assert set(scores.n_positive) == {len({*bought} & {*known.user_id[(age > 5) & (age <= 35)]})}
+        trained_on = known.user_id[(age > 5) & (age <= 35)]
+        assert set(scores.n_positive) == {len({*bought} & {*trained_on})}
         assert scores.bought.tolist() == scores.user_id.isin(buyers(cutoff)).tolist()
         assert pairwise_auc(scores.prob, scores.bought) >= 0.7
         assert_ranked(scores)

@@ -24,6 +24,9 @@ from tests.compare import assert_matches_sql
 from tests.rows import action, action_log, tuples
 from tests.stops import stop_before_publishing
 
+user_state = partial(UserState, period=streams.SEASON)
+hour_features = partial(TrailingHourFeatures, period=streams.SEASON)
+
 
 @pytest.fixture
 def path(tmp_path) -> str:
@@ -44,8 +47,8 @@ def deliver(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        (partial(UserState, period=streams.SEASON), streams_sql.STATE_PER_USER),
-        (partial(TrailingHourFeatures, period=streams.SEASON), streams_sql.COUNTS_PER_SLIDING_WINDOW),
+        (user_state, streams_sql.STATE_PER_USER),
+        (hour_features, streams_sql.COUNTS_PER_SLIDING_WINDOW),
         (DailyUserCounts, streams_sql.ON_TIME_COUNTS_PER_DAY),
     ],
     ids=["user state", "hour features", "daily counts"],
@@ -108,8 +111,8 @@ def test_every_job_refuses_to_resume_with_other_settings(spark, tmp_path):
         (ActionFileIngest, [other_task]),
         (CategoryExtract, [other_task]),
         (DailyUserCounts, [other_task, {"max_delay_hours": 1}]),
-        (partial(UserState, period=streams.SEASON), [other_task, other_period, {"user_buckets": 2}]),
-        (partial(TrailingHourFeatures, period=streams.SEASON), [other_period, {"hours": 8}]),
+        (user_state, [other_task, other_period, {"user_buckets": 2}]),
+        (hour_features, [other_period, {"hours": 8}]),
         (partial(DailyLabels, first=day, last=day), [other_task, {"first": date(2016, 4, 1)}]),
         (tracker, [{"users": (2,)}, {"cutoff": date(2016, 4, 1)}]),
     ]
@@ -128,7 +131,8 @@ def test_forty_batches_neither_read_nor_rewrite_a_date_they_do_not_touch(spark,
 
     landing = tmp_path / "landing"
     landing.mkdir()
-    job, stream = DailyUserCounts(spark, path), action_stream(spark, str(landing), files_per_batch=1)
+    job = DailyUserCounts(spark, path)
+    stream = action_stream(spark, str(landing), files_per_batch=1)
     land(0, "2016-04-01")
     job.catch_up(stream)
     # Spoiled on purpose, so that any batch that reads this date fails.
