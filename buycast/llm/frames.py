@@ -35,4 +35,5 @@ def computed_once(*columns: Column | str) -> Column:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
     with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows)
+        # A DataFrame reads the setting when it is made, so a new one is made here.
+        return materialize(rows.select("*"))
