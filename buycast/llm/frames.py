@@ -27,11 +27,6 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def computed_once(*columns: Column | str) -> Column:
-    """Select costly columns so that later filters and explodes do not compute them again."""
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
     with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buycast.errors import RefusedInputError
-from buycast.llm.frames import computed_once, texts_of, whole_row
+from buycast.functions.columns import computed_once
+from buycast.llm.frames import texts_of, whole_row
 from buycast.llm.softmax_regression import Example, Ftrl, fit_temperature, softmax
 from buycast.llm.tasks import (
     Columns,

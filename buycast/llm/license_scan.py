@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buycast.functions.columns import named
-from buycast.llm.frames import TEXT_KEY, computed_once, settle, texts_of
+from buycast.functions.columns import computed_once, named
+from buycast.llm.frames import TEXT_KEY, settle, texts_of
 from buycast.llm.license_templates import TEMPLATES, Template
 from buycast.llm.words import ascii_lower
 from buycast.operators.frames import small_table

@@ -7,8 +7,8 @@ which is small enough to store and can be applied to the texts whenever they are
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buycast.functions.columns import named
-from buycast.llm.frames import TEXT_KEY, computed_once, settle, texts_of
+from buycast.functions.columns import computed_once, named
+from buycast.llm.frames import TEXT_KEY, settle, texts_of
 from buycast.llm.words import ascii_lower
 from buycast.operators.skew import lookup_join
 
