@@ -1,4 +1,4 @@
-"""Encoding texts with a ``tokenizers`` vocabulary, without encoding a common word again and again."""
+"""Encoding texts with a ``tokenizers`` vocabulary, without encoding common words over and over."""
 
 import json
 import os
@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 REMEMBERED_WORDS = 500_000
-ENCODED_AT_ONCE = 2048
+WORDS_PER_CALL = 256
 
 _IDS = pa.large_list(pa.uint32())
 
@@ -27,47 +28,52 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_white_space(json.loads(definition))
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._token_bytes = _token_bytes(json.loads(definition), self.largest_id)
         self._capacity = remembered_words
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], _IDS)
         self._uses = np.zeros(0, np.int64)
 
-    @property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the place in them at which each text ends."""
-        texts = texts.cast(pa.large_binary())
-        if not self._by_word:
+        texts = _valid_utf8(texts.cast(pa.large_binary()))
+        if self._token_bytes is None:
             ids = self._tokenize(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
-        words, text_ends = _cut_into_words(texts)
-        ids = self._look_up(words)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[text_ends]
+        content, bounds = _content(texts)
+        is_cut = _safe_cuts(content)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        ids = self._look_up(_pieces(content, cuts))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
 
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
         n_known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        ids = pa.concat_arrays([self._ids, self._tokenize(coded.dictionary[n_known:])])
+        ids = pa.concat_arrays([self._ids, self._tokenize_words(coded.dictionary[n_known:])])
         codes = coded.indices[n_known:]
 
         uses = np.bincount(codes.to_numpy(), minlength=len(ids))
         uses[:n_known] += self._uses
-        commonest = np.argsort(-uses, kind="stable")[: self._capacity]
+        commonest = np.sort(np.argsort(-uses, kind="stable")[: self._capacity])
         self._words, self._ids = coded.dictionary.take(commonest), ids.take(commonest)
         self._uses = uses[commonest]
         return ids.take(codes)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Words go to the tokenizer end to end, and the tokens' lengths tell them apart again."""
+        content, bounds = _content(words)
+        ends_a_run = ~_safe_cuts(content)[bounds]
+        ends_a_run[::WORDS_PER_CALL] = True
+        ids = self._tokenize(_pieces(content, bounds[ends_a_run])).values
+        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, bounds, "right"), ids)
+
     def _tokenize(self, texts: pa.Array) -> pa.LargeListArray:
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(texts), ENCODED_AT_ONCE):
-            some = texts.slice(start, ENCODED_AT_ONCE).to_pylist()
-            strings = [text.decode(errors="replace") for text in some]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+        encode = self._tokenizer.encode_batch_fast
+        strings = (text.as_py().decode() for text in texts)
+        return pa.array((encode([s], add_special_tokens=False)[0].ids for s in strings), _IDS)
 
 
 @lru_cache(maxsize=1)
@@ -78,37 +84,56 @@ def task_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _splits_before_white_space(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _token_bytes(definition: dict, largest_id: int) -> np.ndarray | None:
+    """The bytes of text that each id stands for; None unless texts may be encoded word by word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", [])
+    if not (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in definition.get("added_tokens", [])
-        )
-    )
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(letter.isspace() for token in added for letter in token["content"])
+    ):
+        return None
+    lengths = np.zeros(largest_id + 1, np.int64)
+    lengths[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    for token in added:
+        lengths[token["id"]] = len(token["content"].encode())
+    return lengths
+
+
+def _valid_utf8(texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    """Stray bytes become replacement characters."""
+    try:
+        texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], texts.type)
+    return texts
+
+
+def _safe_cuts(content: np.ndarray) -> np.ndarray:
+    """For each place, the end included, whether a blank surely follows a visible character."""
+    blanks = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
+    last, second, third = (content.take(blanks - back, mode="clip") for back in (1, 2, 3))
+    # White space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
+    visible = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    is_safe = np.zeros(len(content) + 1, bool)
+    is_safe[blanks[visible]] = True
+    return is_safe
 
 
-def _cut_into_words(texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that surely follows a visible character.
+def _content(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, not copied, and the places at which they start and end."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
-    Returns the pieces, which share the texts' memory, and the number of pieces up to each text's end.
-    """
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    data = texts.buffers()[2].slice(int(bounds[0]), int(bounds[-1] - bounds[0]))
-    bounds = bounds - bounds[0]
-    content = np.frombuffer(data, np.uint8)
-    blanks = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
-    last, second_last, third_last = (content.take(blanks - back, mode="clip") for back in (1, 2, 3))
-    # White space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
-    visible = (last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
 
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[blanks[visible]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), data])
-    return words, np.searchsorted(cuts, bounds[1:])
+def _pieces(content: np.ndarray, cuts: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
