@@ -34,7 +34,7 @@ def scoring_set(
 
 def _feature_set(actions: DataFrame, profiles: DataFrame, assembler: Assembler) -> FeatureSet:
     def find_candidates(relevant: DataFrame) -> DataFrame:
-        return assembler.candidates(assembler.grid.spread(relevant, merge_first=True))
+        return assembler.candidates(assembler.grid.spread(relevant))
 
     _, candidates = concurrently(
         actions.sparkSession,
