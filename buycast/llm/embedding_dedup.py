@@ -2,7 +2,8 @@
 
 No pair ever becomes a row. A cell's vectors are compared as matrices, in tiles of bounded size, and
 a tile reports only each vector's number of links and a spanning forest. A pair that shares several
-cells counts in the one with the smallest id.
+cells counts in the one with the smallest id. Counting every vector's links exactly takes work that
+is quadratic in a group of distinct near copies, but that work is spread over many tasks.
 """
 
 from collections.abc import Iterator
@@ -47,9 +48,11 @@ def embedding_groups(
     has no label. Vectors of different lengths do not link. A repeated row is one vector and gets
     its result twice; different vectors under one id are judged apart. Other columns are ignored.
     """
-    digest = "unhex(md5(to_json(struct(label, embedding))))"
-    rows = vectors.where("vec_id IS NOT NULL").selectExpr(
-        "bigint(vec_id) AS vec_id", "embedding", "label", f"if({_COMPARABLE}, {digest}, NULL) AS key"
+    digest = "array(xxhash64(label, embedding), xxhash64(1, label, embedding))"
+    rows = vectors.where("vec_id IS NOT NULL").select(
+        "embedding",
+        "label",
+        *named(vec_id="bigint(vec_id)", key=f"if({_COMPARABLE}, {digest}, NULL)"),
     )
     members = settle(rows.select("vec_id", "key"))
     points = _distinct_points(rows, members)
@@ -108,23 +111,27 @@ def _tiles(points: DataFrame, cells: DataFrame, tile_vectors: int) -> DataFrame:
     count a pair, so the others are discarded while rows still hold ids and no vectors.
     """
     entries = cells.selectExpr("node", "explode(cells) AS cell")
-    shared = (
+    shared = settle(
         entries.groupBy("cell")
         .agg(*named(size="count(*)", first="min(node)", members="bit_xor(xxhash64(node))"))
         .where("size > 1")
         .groupBy("size", "first", "members")
         .agg(F.min("cell").alias("cell"))
-        .selectExpr("cell", f"int(ceil(size / {tile_vectors})) AS blocks")
+        .drop("members")
     )
-    wanted = (
-        lookup_join(entries, shared, ["cell"], "node", "inner")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("cell", "blocks")).alias("wanted"))
+    members = lookup_join(entries, shared, ["cell"], "node", "inner")
+    if not shared.where(f"size > {tile_vectors}").isEmpty():
+        members = _with_crowds_merged(settle(members), tile_vectors)
+    wanted = members.groupBy("node").agg(
+        *named(
+            wanted=f"collect_list(struct(cell, int(ceil(size / {tile_vectors})) AS blocks))",
+            crowd="if(min(cell) < 0, min(cell), node)",
+        )
     )
     return (
         wanted.join(cells.hint("merge"), "node")
         .join(points.hint("merge"), "node")
-        .selectExpr("node", "scope", "copies", "embedding", "cells", "inline(wanted)")
+        .selectExpr("node", "scope", "copies", "embedding", "cells", "crowd", "inline(wanted)")
         .withColumn("block", F.expr("int(pmod(xxhash64(node), blocks))"))
         .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -132,12 +139,37 @@ def _tiles(points: DataFrame, cells: DataFrame, tile_vectors: int) -> DataFrame:
     )
 
 
+def _with_crowds_merged(members: DataFrame, tile_vectors: int) -> DataFrame:
+    """Replace overlapping large cells by their union, a *crowd*, where that has fewer pairs.
+
+    A large group of near copies fills dozens of cells with almost the same vectors. As one crowd,
+    which is a cell with a negative id, its pairs are compared once.
+    """
+    large = members.where(f"size > {tile_vectors}")
+    overlaps = connected_components(large.selectExpr("node AS a", "first AS b").distinct())
+    placed = settle(large.join(overlaps, "node"))
+    crowds = (
+        placed.groupBy("component_id")
+        .agg(*named(crowd_size="count(DISTINCT node)", pairs_apart="sum(double(size))"))
+        .where("pow(crowd_size, 2) < pairs_apart")
+    )
+    merged = lookup_join(placed, crowds, ["component_id"], spread_by="node").selectExpr(
+        "node",
+        "if(crowd_size IS NULL, cell, -1 - component_id) AS cell",
+        "coalesce(crowd_size, size) AS size",
+    )
+    return merged.distinct().union(members.where(f"size <= {tile_vectors}").select(merged.columns))
+
+
 def _compare_tile(tile: pa.Table, tables: int, min_cosine: float) -> Columns:
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
     nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
     units = _units(tile)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     close = units[left] @ units[right].T >= min_cosine
+    if cell >= 0:
+        crowds = tile["crowd"].to_numpy()
+        close &= crowds[left, None] != crowds[right]
     in_left, in_right = np.nonzero(np.triu(close, 1) if low == high else close)
     a, b = left[in_left], right[in_right]
 

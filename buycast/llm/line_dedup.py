@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from buycast.functions.columns import computed_once, named
 from buycast.llm.frames import TEXT_KEY, settle, texts_of
 from buycast.llm.words import ascii_lower
-from buycast.operators.skew import lookup_join
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 HOT_LINES = 2_000
@@ -80,7 +79,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     A text that has no bitmap, also one that changed since the bitmaps were made, stays whole.
     """
     cuts = bitmaps.where("n_dropped > 0").select(*TEXT_KEY, "n_dropped", "keep_runs")
-    joined = lookup_join(texts_of(docs), cuts, TEXT_KEY, spread_by=None)
+    joined = texts_of(docs).join(cuts.hint("merge"), TEXT_KEY, "left")
     kept = "flatten(transform(keep_runs, run -> slice(lines, run.start + 1, run.length)))"
     return joined.select(
         "doc_id", "n_dropped", "keep_runs", computed_once(_lines().alias("lines"))

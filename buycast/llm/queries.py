@@ -10,6 +10,7 @@ from buycast.functions.columns import named
 from buycast.llm import corpus
 from buycast.llm.decontamination import leak_report
 from buycast.llm.embedding_dedup import embedding_groups
+from buycast.llm.frames import settle
 from buycast.llm.language_id import identify_languages, train_language_model
 from buycast.llm.license_scan import scan_licenses
 from buycast.llm.line_dedup import apply_bitmaps, keep_bitmaps
@@ -67,7 +68,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC, and report each one as a reader of the archives finds it."""
     files = write_warc(corpus.table(spark, data_dir, "pages"), new_folder(spark, "warc"))
-    return resolve_revisits(read_warc(files, with_payloads=False)).select(
+    return resolve_revisits(settle(read_warc(files, with_payloads=False))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
     )
 

@@ -29,7 +29,7 @@ PASSAGE_WINDOWS = 64
 BUCKET_BYTES = 4 * 1024 * 1024
 FAN_OUT_BITS = 13
 
-_BLOCKS = "bucket long, part long, entries binary, links binary"
+_BLOCKS = "bucket int, part long, entries binary, links binary"
 _LINKS = "doc_id long, passage long, source_id long, source_passage long"
 _ENTRY_FIELDS, _LINK_FIELDS = 3, 4
 
@@ -59,6 +59,8 @@ def passage_links(
     for bits in later:
         split = partial(_split_bucket, bits=bits, final_bits=final_bits)
         blocks = map_groups(blocks, ["bucket", "part"], split, _BLOCKS)
+    # Dealt in turn, because hashing so few and large buckets would give some tasks many of them.
+    blocks = blocks.repartitionById(min(1 << final_bits, 8 * tasks), "bucket")
     return map_groups(blocks, ["bucket"], _finish_bucket, _LINKS).distinct()
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from buycast.functions.columns import array_of
+from buycast.functions.columns import array_of, named
 from buycast.llm.components import connected_components
 from buycast.llm.frames import TEXT_KEY, settle, texts_of, whole_row
 from buycast.llm.tasks import Columns, map_slices, utf8_values
@@ -51,19 +51,19 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     fingerprint zero and so form one group. Equal fingerprints are merged before any join.
     """
     prints = settle(fingerprints(docs, shingle_words))
-    distinct = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    ids = named(first_id="min(doc_id)", last_id="max(doc_id)")
+    distinct = settle(prints.groupBy("fingerprint").agg(*ids))
     labels = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
-    labels = labels.toDF("fingerprint", "label")
-    labelled = settle(
-        distinct.join(labels, "fingerprint", "left").withColumn(
-            "label", F.coalesce("label", "fingerprint")
-        )
+    shared = settle(
+        distinct.join(labels.toDF("fingerprint", "label").hint("merge"), "fingerprint", "left")
+        .where("label IS NOT NULL OR first_id < last_id")
+        .withColumn("label", F.coalesce("label", "fingerprint"))
     )
-    names = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = lookup_join(labelled, names, ["label"], spread_by="fingerprint")
+    names = shared.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    groups = lookup_join(shared, names, ["label"], spread_by="fingerprint")
     return lookup_join(
         prints, groups.select("fingerprint", "component_id"), ["fingerprint"], spread_by="doc_id"
-    ).select("doc_id", "text_hash", "fingerprint", "component_id")
+    ).select(*TEXT_KEY, "fingerprint", *named(component_id="coalesce(component_id, doc_id)"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

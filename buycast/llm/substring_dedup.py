@@ -70,9 +70,9 @@ def remove_repeated_spans(
     """
     texts = texts_of(docs)
     found = _matches(texts, min_words, sharding).groupBy(*TEXT_KEY)
-    found = found.agg(F.collect_set(F.array("start", "stop")).alias("matches"))
+    found = settle(found.agg(F.collect_set(F.array("start", "stop")).alias("matches")))
     return map_slices(
-        lookup_join(texts, found, TEXT_KEY, spread_by=None),
+        texts.join(found.hint("merge"), TEXT_KEY, "left"),
         _remove,
         "doc_id long, n_words long, n_removed long, "
         "spans array<struct<start: long, stop: long>>, text string",
@@ -85,7 +85,7 @@ def _matches(texts: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
     wanted = _passages_wanted(settle(links), sharding)
     passages = settle(
         map_slices(
-            lookup_join(texts, wanted, ["doc_id"], spread_by=None, how="inner"),
+            texts.join(wanted.hint("merge"), "doc_id"),
             partial(_cut_passages, min_words=min_words),
             "shard long, is_source boolean, doc_id long, text_hash long, start long, words binary",
         )

@@ -85,7 +85,7 @@ def read_warc(files: DataFrame, with_payloads: bool = True) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give revisits the ``payload_bytes`` of their response, and its page as ``refers_to``.
 
-    Both stay null if that response is not among the records.
+    Both stay null if that response is not among the records, which are read three times.
     """
     referred = records.where("record_type = 'revisit'").select("refers_to_record").distinct()
     responses = (
