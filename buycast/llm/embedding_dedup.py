@@ -2,8 +2,8 @@
 
 No pair ever becomes a row. A cell's vectors are compared as matrices, in tiles of bounded size, and
 a tile reports only each vector's number of links and a spanning forest. A pair that shares several
-cells counts in the one with the smallest id. Counting every vector's links exactly takes work that
-is quadratic in a group of distinct near copies, but that work is spread over many tasks.
+cells counts in the one with the smallest id. Exact copies are merged before hashing, and large
+groups of near copies are dealt with by ``vector_crowds``.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ from buycast.llm.components import connected_components, smallest_reachable
 from buycast.llm.e8_lattice import TABLE_SHIFT, LatticeHash
 from buycast.llm.frames import settle
 from buycast.llm.tasks import Columns, map_groups, map_partitions
+from buycast.llm.vector_crowds import crowd_cores, merge_crowds, unit_vectors
 from buycast.operators.skew import lookup_join
 
 TILE_VECTORS = 512
@@ -62,14 +63,7 @@ def embedding_groups(
             points.select("node", "scope", "embedding"), work, "node long, cells array<long>"
         )
     )
-    found = settle(
-        map_groups(
-            _tiles(points, cells, tile_vectors),
-            ["cell", "scope", "low", "high"],
-            partial(_compare_tile, tables=hashing.tables, min_cosine=min_cosine),
-            "node long, n_links long, root long",
-        )
-    )
+    found = settle(_links(points, cells, min_cosine, hashing.tables, tile_vectors))
     return lookup_join(members, _summaries(points, found), ["key"], "vec_id").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
@@ -100,18 +94,46 @@ def _hash_points(
             alike = batch.filter(pc.equal(lengths, length))
             for start in range(0, len(alike), HASHED_AT_ONCE):
                 rows = alike.slice(start, HASHED_AT_ONCE)
-                cells = hashing.cells(_units(rows), rows["scope"].to_numpy(), min_cosine)
+                cells = hashing.cells(unit_vectors(rows), rows["scope"].to_numpy(), min_cosine)
                 yield rows["node"], list(cells.reshape(len(rows), -1))
 
 
-def _tiles(points: DataFrame, cells: DataFrame, tile_vectors: int) -> DataFrame:
-    """The vectors of each shared cell, cut into blocks and sent to every tile of two blocks.
+def _links(
+    points: DataFrame, cells: DataFrame, min_cosine: float, tables: int, tile_vectors: int
+) -> DataFrame:
+    """Rows whose ``n_links`` add up to each ``node``'s, and whose ``root``s connect its group."""
+
+    def compare(members: DataFrame) -> DataFrame:
+        return map_groups(
+            _tiles(members, points, cells, tile_vectors),
+            ["cell", "scope", "low", "high"],
+            partial(_compare_tile, tables=tables, min_cosine=min_cosine),
+            "node long, n_links long, root long",
+        )
+
+    entries = cells.selectExpr("node", "explode(cells) AS cell")
+    shared = _shared_cells(entries)
+    members = lookup_join(entries, shared, ["cell"], "node", "inner")
+    if shared.where(f"size > {tile_vectors}").isEmpty():
+        return compare(members.selectExpr("*", "false AS in_core", "0 AS core_size"))
+
+    members = merge_crowds(settle(members), tile_vectors)
+    cores = crowd_cores(members, points, min_cosine, tile_vectors)
+    marked = (
+        lookup_join(members, cores.groupBy("cell").count(), ["cell"], spread_by="node")
+        .join(cores.hint("merge"), ["node", "cell"], "left")
+        .selectExpr("*", "root IS NOT NULL AS in_core", "coalesce(count, 0) AS core_size")
+    )
+    return compare(marked).union(cores.drop("cell"))
+
+
+def _shared_cells(entries: DataFrame) -> DataFrame:
+    """The cells that hold several vectors, with their ``size`` and ``first`` node.
 
     Close vectors share most of their cells. Of the cells with the same members only the first can
     count a pair, so the others are discarded while rows still hold ids and no vectors.
     """
-    entries = cells.selectExpr("node", "explode(cells) AS cell")
-    shared = settle(
+    return settle(
         entries.groupBy("cell")
         .agg(*named(size="count(*)", first="min(node)", members="bit_xor(xxhash64(node))"))
         .where("size > 1")
@@ -119,12 +141,19 @@ def _tiles(points: DataFrame, cells: DataFrame, tile_vectors: int) -> DataFrame:
         .agg(F.min("cell").alias("cell"))
         .drop("members")
     )
-    members = lookup_join(entries, shared, ["cell"], "node", "inner")
-    if not shared.where(f"size > {tile_vectors}").isEmpty():
-        members = _with_crowds_merged(settle(members), tile_vectors)
+
+
+def _tiles(members: DataFrame, points: DataFrame, cells: DataFrame, tile_vectors: int) -> DataFrame:
+    """The vectors of each cell, cut into blocks and sent to every tile of two blocks.
+
+    The blocks of a core are numbered last, and get no tile with each other.
+    """
+    fringe, core = (f"ceil(({n}) / {tile_vectors})" for n in ("size - core_size", "core_size"))
+    block = f"if(in_core, {fringe} + pmod(xxhash64(node), {core}), pmod(xxhash64(node), {fringe}))"
+    partners = f"if(in_core, {fringe}, {fringe} + {core})"
     wanted = members.groupBy("node").agg(
         *named(
-            wanted=f"collect_list(struct(cell, int(ceil(size / {tile_vectors})) AS blocks))",
+            wanted=f"collect_list(struct(cell, {block} AS block, {partners} AS partners))",
             crowd="if(min(cell) < 0, min(cell), node)",
         )
     )
@@ -132,39 +161,17 @@ def _tiles(points: DataFrame, cells: DataFrame, tile_vectors: int) -> DataFrame:
         wanted.join(cells.hint("merge"), "node")
         .join(points.hint("merge"), "node")
         .selectExpr("node", "scope", "copies", "embedding", "cells", "crowd", "inline(wanted)")
-        .withColumn("block", F.expr("int(pmod(xxhash64(node), blocks))"))
-        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+        .where("partners > 0")
+        .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
-    )
-
-
-def _with_crowds_merged(members: DataFrame, tile_vectors: int) -> DataFrame:
-    """Replace overlapping large cells by their union, a *crowd*, where that has fewer pairs.
-
-    A large group of near copies fills dozens of cells with almost the same vectors. As one crowd,
-    which is a cell with a negative id, its pairs are compared once.
-    """
-    large = members.where(f"size > {tile_vectors}")
-    overlaps = connected_components(large.selectExpr("node AS a", "first AS b").distinct())
-    placed = settle(large.join(overlaps, "node"))
-    crowds = (
-        placed.groupBy("component_id")
-        .agg(*named(crowd_size="count(DISTINCT node)", pairs_apart="sum(double(size))"))
-        .where("pow(crowd_size, 2) < pairs_apart")
+        .drop("partners", "partner")
     )
-    merged = lookup_join(placed, crowds, ["component_id"], spread_by="node").selectExpr(
-        "node",
-        "if(crowd_size IS NULL, cell, -1 - component_id) AS cell",
-        "coalesce(crowd_size, size) AS size",
-    )
-    return merged.distinct().union(members.where(f"size <= {tile_vectors}").select(merged.columns))
 
 
 def _compare_tile(tile: pa.Table, tables: int, min_cosine: float) -> Columns:
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
     nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
-    units = _units(tile)
+    units = unit_vectors(tile)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     close = units[left] @ units[right].T >= min_cosine
     if cell >= 0:
@@ -185,12 +192,6 @@ def _compare_tile(tile: pa.Table, tables: int, min_cosine: float) -> Columns:
     return nodes[linked], n_links[linked].astype(np.int64), roots[linked]
 
 
-def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    matrix = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # so that no square overflows or vanishes
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _summaries(points: DataFrame, found: DataFrame) -> DataFrame:
     """``n_links`` and ``component_id`` by ``key``, for the points with a link or a copy."""
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))

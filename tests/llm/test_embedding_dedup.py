@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from buycast.llm import embedding_dedup
 from buycast.llm.e8_lattice import STEPS, LatticeHash, nearest_point
 from buycast.llm.embedding_dedup import embedding_groups
 from buycast.operators.frames import small_table
@@ -44,12 +45,14 @@ def test_pairs_at_the_threshold_share_a_cell_and_strangers_do_not(dimensions):
     assert share_meeting(first, strangers) <= 0.005
 
 
-@pytest.mark.parametrize("tile_vectors", [512, 16])
-def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, tile_vectors):
+@pytest.mark.parametrize(
+    ("tile_vectors", "noises"), [(512, [0.024]), (16, [0.024]), (8, [0.002, 0.015, 0.03])]
+)
+def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, tile_vectors, noises):
     rng = np.random.default_rng(2)
     centres = unit(rng.normal(size=(40, 32)))
     chosen = np.concatenate([np.zeros(70, int), rng.integers(40, size=130)])
-    matrix = centres[chosen] + rng.normal(scale=0.024, size=(200, 32))
+    matrix = centres[chosen] + rng.normal(size=(200, 32)) * rng.choice(noises, (200, 1))
     matrix *= rng.uniform(1, 9, (200, 1))
     matrix = np.vstack([matrix, matrix[:20], matrix[:5]]).astype(np.float32)
     labels = (rng.random(len(matrix)) < 0.2).astype(int)
@@ -65,6 +68,23 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, tile_vectors):
     assert rows_of(embedding_groups(table, tile_vectors=tile_vectors)) == in_order(expected)
 
 
+def test_a_large_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        crowd_rows.append(tiles.where("cell < 0").count())
+        return tiles
+
+    make_tiles, crowd_rows = embedding_dedup._tiles, []
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    rng = np.random.default_rng(3)
+    matrix = unit(rng.normal(size=16)) + rng.normal(scale=0.002, size=(3000, 16))
+
+    found = embedding_groups(vectors(spark, ((n, v, 1) for n, v in enumerate(matrix.tolist()))))
+
+    assert rows_of(found) == in_order((n, 2999, 0, n == 0) for n in range(3000))
+    assert crowd_rows == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     alone = [(2 * n + copy, vector, 1) for n, vector in enumerate(odd) for copy in (0, 1)]
