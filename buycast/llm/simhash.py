@@ -69,12 +69,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row, with all its columns, of the first document of each of ``simhash_groups``.
 
-    Of rows that repeat an id and a text, one stays, chosen by a hash of all its columns.
+    Of rows that repeat an id and a text, one stays, chosen by a hash of its other columns.
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
     kept = groups.where("doc_id = component_id").select(*TEXT_KEY).distinct()
     repeat_no = F.row_number().over(Window.partitionBy(*TEXT_KEY).orderBy("tie"))
-    rows = texts_of(docs, whole_row()).withColumn("tie", F.xxhash64(F.to_json("row"))).drop("text")
+    tie = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    rows = texts_of(docs, whole_row()).withColumn("tie", tie).drop("text")
     distinct = rows.withColumn("repeat_no", repeat_no).where("repeat_no = 1")
     return distinct.join(kept.hint("merge"), TEXT_KEY, "left_semi").select("row.*")
 
