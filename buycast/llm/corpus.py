@@ -1,12 +1,18 @@
 """The corpus's tables, and the settings with which its standing jobs run."""
 
+import logging
 import os
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buycast.llm.mixing import Mixture
 from buycast.queries.shop import table_path
+from buycast.sources.scratch import output_folder
+
+log = logging.getLogger(__name__)
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -32,6 +38,19 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def release_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for one run's files, named by its time; in the workspace if there is one."""
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    folder = f"{output_folder(spark, purpose)}/{name}"
+    log.info("writing %s to %s", purpose, folder)
+    return folder
+
+
+def settings() -> str:
+    """All of the settings above as text, by which saved stages tell whether they still hold."""
+    return repr((SHINGLE_WORDS, MAX_BIT_DISTANCE, END_OF_DOCUMENT, MIN_LANGUAGE_SCORE, MIXTURE))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The vocabulary's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -20,7 +20,6 @@ from buycast.llm.substring_dedup import remove_repeated_spans
 from buycast.llm.token_files import read_token_files, write_token_files
 from buycast.llm.warc_reader import read_warc, resolve_revisits
 from buycast.llm.warc_writer import write_warc
-from buycast.sources.scratch import new_folder
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +33,9 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``docs`` as token files, by default to a new shared folder, and read back checksums."""
+    """Write ``docs`` as token files, by default to a new release, and read back checksums."""
     spark = docs.sparkSession
-    folder = folder or new_folder(spark, "tokens")
+    folder = folder or corpus.release_folder(spark, "tokens")
     write_token_files(docs, folder, corpus.tokenizer_file(), corpus.END_OF_DOCUMENT)
     written = read_token_files(spark, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -67,7 +66,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC, and report each one as a reader of the archives finds it."""
-    files = write_warc(corpus.table(spark, data_dir, "pages"), new_folder(spark, "warc"))
+    files = write_warc(corpus.table(spark, data_dir, "pages"), corpus.release_folder(spark, "warc"))
     return resolve_revisits(settle(read_warc(files, with_payloads=False))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
     )
