@@ -4,8 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 ``sf_dir`` is the folder of the corpus's tables. All stages but the last return the columns of
 ``docs``, whatever other columns those include. Rows without a ``doc_id`` go, a null text is an
 empty one, and an empty table passes through as an empty table.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES``.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +20,17 @@ from buycast.llm.language_id import UNDETERMINED, identify_languages, train_lang
 from buycast.llm.mixing import mix
 from buycast.llm.queries import token_round_trip
 from buycast.llm.simhash import drop_near_copies
-from buycast.sources.scratch import new_folder
+from buycast.queries.shop import table_path
+from buycast.sources.scratch import output_folder
+from buycast.sources.table import Versions
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those of uncertain language; fill in a missing ``lang``.
 
     The model is learned from the labels of the documents that are not held out. Without any such
-    label, no language can be judged and every text with a letter stays.
+    label, no language can be judged and every text with a letter stays. Repeated rows stay or go
+    together, and of equally likely languages the first by name is taken.
     """
     model = train_language_model(docs.where(~corpus.held_out()))
     if not model.languages:
@@ -35,22 +43,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group, and one row of it if it is repeated."""
+    """Keep the smallest ``doc_id`` of each SimHash group, and one row of it if it is repeated.
+
+    All texts without a word form one group.
+    """
     return drop_near_copies(docs, corpus.SHINGLE_WORDS, corpus.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a copy of an item of the table ``benchmark``."""
+    """Drop every row whose text holds a copy of an item of the table ``benchmark``.
+
+    Empty texts are clean, as is everything if there is no item. Repeated rows stay or go together.
+    """
     return drop_leaks(docs, corpus.table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat rows until domains, languages and sources have their target weights."""
+    """Leave out and repeat rows until domains, languages and sources have their target weights.
+
+    A null language or source has the weight of an unlisted one. Repeated rows all count.
+    """
     return mix(docs, corpus.MIXTURE)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, as token ids, and return what the files hold of each."""
+    """Write every row, repeats included, as token ids, and return what the files hold of each.
+
+    Rows that share an id lie side by side, and an empty text is the end id alone.
+    """
     return token_round_trip(docs)
 
 
@@ -64,10 +84,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, saving each result in the shared folder."""
-    folder = new_folder(spark, "corpus")
-    docs = corpus.table(spark, sf_dir, "documents")
+    """Apply the stages to the table ``documents``, saving each result as Parquet.
+
+    With a workspace, a run that stopped goes on after the last stage that it finished for the same
+    tables and settings. Without one, every run starts afresh in the shared folder.
+    """
+    tables = (table_path(sf_dir, name) for name in ("documents", "benchmark"))
+    folder = output_folder(spark, "corpus", *tables)
+    docs, made_from = corpus.table(spark, sf_dir, "documents"), corpus.settings()
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        saved = Versions(spark, f"{folder}/{name}")
+        if (saved.latest() or {}).get("made_from") != made_from:
+            version = saved.next_number()
+            stage(spark, docs, sf_dir).write.parquet(saved.folder(version))
+            saved.publish(version, made_from=made_from)
+        made_from = saved.folder(saved.latest()["version"])
+        docs = spark.read.parquet(made_from)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    tables = parser.parse_args().tables
+    logging.basicConfig(level=logging.INFO)
+    written = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), tables)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
