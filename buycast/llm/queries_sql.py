@@ -63,3 +63,45 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id)
        min(root) AS component_id, min(root) = vec_id AS kept
 FROM reached GROUP BY vec_id
 """
+
+ARCHIVE_RECORD_PER_PAGE = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS html FROM pages),
+hashed AS (
+    SELECT page_id, strlen(html) AS payload_bytes, unhex(sha1(html))::BIT::VARCHAR AS bits,
+           min(page_id) OVER (PARTITION BY html) AS first_id
+    FROM payloads
+)
+SELECT page_id, payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, 5 * n + 1, 5))::INTEGER]
+           FOR n IN range(32)], '') AS payload_digest,
+       if(page_id = first_id, 'response', 'revisit') AS record_type,
+       nullif(first_id, page_id) AS refers_to, NULL::VARCHAR AS problem
+FROM hashed
+"""
+
+BASE_PHRASES_PER_DOCUMENT = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split
+),
+runs AS (
+    SELECT doc_id, place, string_agg(word || ' ', '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+    FROM placed
+),
+phrases(phrase, label) AS (
+    VALUES ('under the mit license ', 'mit'), ('apache license version 2 ', 'apache-2'),
+           ('cc by nc ', 'cc-by-nc')
+),
+found AS (SELECT doc_id, place, label FROM runs JOIN phrases ON starts_with(run, phrase))
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
+       min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN found USING (doc_id) GROUP BY ALL
+"""

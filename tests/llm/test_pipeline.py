@@ -3,11 +3,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from buycast.llm import corpus
 from buycast.operators.frames import small_table
+from buycast.session import temporary_settings
+from buycast.sources.scratch import WORKSPACE_SETTING
 from tests.llm.corpora import ODD_DOCS, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -90,3 +93,31 @@ def test_an_empty_corpus_runs_through(spark, sample_shop, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, sample_shop, []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert result.collect() == []
+
+
+def test_a_run_in_a_workspace_resumes_unless_settings_changed(
+    spark, sample_shop, tmp_path, monkeypatch
+):
+    def recorded(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where("isnull(raise_error('stopped'))" if len(calls) == 2 else "doc_id > 1")
+
+        return name, stage
+
+    calls = []
+    stages = [recorded("first"), recorded("second"), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    rows = [(doc_id, "a text", "en", "src0", 6) for doc_id in (1, 2)]
+    tables = write_tables(spark, tmp_path, sample_shop, rows)
+
+    with temporary_settings(spark, {WORKSPACE_SETTING: f"{tmp_path}/workspace"}):
+        with pytest.raises(PySparkException, match="stopped"):
+            corpus_pipeline.run(spark, tables)
+        assert ids(corpus_pipeline.run(spark, tables)) == {2: 1}
+        assert calls == ["first", "second", "second"]
+
+        monkeypatch.setattr(corpus, "MIN_LANGUAGE_SCORE", 0.9)
+        corpus_pipeline.run(spark, tables)
+        assert calls[3:] == ["first", "second"]
+    assert len(list(tmp_path.glob("workspace/tokens/*/manifest"))) == 2

@@ -13,6 +13,7 @@ STATEMENTS = {
     queries.embedding_near_dedup: queries_sql.LINKS_AND_GROUP_PER_VECTOR,
     queries.line_dedup: queries_sql.LINES_KEPT_PER_DOCUMENT,
     queries.substring_dedup: queries_sql.WORDS_KEPT_PER_DOCUMENT,
+    queries.warc_round_trip: queries_sql.ARCHIVE_RECORD_PER_PAGE,
 }
 
 
@@ -21,13 +22,17 @@ def test_query_matches_its_statement(spark, sample_shop, query):
     assert_matches_sql(query(spark, sample_shop), STATEMENTS[query], sample_shop)
 
 
+def test_the_base_phrases_of_the_license_scan_match_their_statement(spark, sample_shop):
+    base = queries.license_scan(spark, sample_shop).drop("labels", "score")
+    assert_matches_sql(base, queries_sql.BASE_PHRASES_PER_DOCUMENT, sample_shop)
+
+
 @pytest.mark.parametrize(
     "query",
     [
         *STATEMENTS,
         queries.simhash_near_dedup,
         queries.source_mixing,
-        queries.warc_round_trip,
         queries.benchmark_decontamination,
     ],
 )
