@@ -151,8 +151,8 @@ def _gram_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Of unit length, with logarithmic counts so that repetition does not outweigh variety."""
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
+    """Of unit length. Counts are not damped, so a mixed text leans to its larger part."""
+    values = counts.astype(np.float32) * idf[features]
     return values / np.sqrt(values @ values)
 
 
