@@ -21,8 +21,8 @@ from buycast.llm.tasks import (
     Columns,
     map_partitions,
     map_slices,
+    prepare_session,
     slices,
-    supply_library,
     utf8_values,
 )
 from buycast.operators.frames import small_table
@@ -121,7 +121,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    supply_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(_PREDICTION)

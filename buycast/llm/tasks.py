@@ -20,11 +20,23 @@ from buycast.sources.scratch import new_folder
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 SLICE_BYTES = 4 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make this library reach the executors, and have rows reach Python a slice at a time.
+
+    Spark's own batches hold up to 64 MB, of which each task keeps several copies outside the heap.
+    A batch size that the session sets itself stays.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, present and future, once for each application."""
     if spark.sparkContext in _supplied:
         return
@@ -46,12 +58,14 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each partition's batches. It yields columns in the order of ``schema``."""
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield _batch(columns, arrow_schema)
+        # The worker lives on, and Arrow would keep this task's peak for as long.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -70,7 +84,7 @@ def map_groups(
     rows: DataFrame, by: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each group as a whole. The caller must have bounded the groups' size."""
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -82,13 +96,12 @@ def map_groups(
 def slices(
     batches: Iterable[pa.RecordBatch], sized_by: str, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of at most ``max_bytes``; a larger row forms a run of its own."""
+    """Cut batches into runs that end with the row at which they reach ``max_bytes``."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[sized_by]).to_numpy(), dtype=np.int64)
         start = 0
         while start < len(ends):
-            limit = max_bytes + (ends[start - 1] if start else 0)
-            stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+            stop = 1 + int(np.searchsorted(ends, max_bytes + (ends[start - 1] if start else 0)))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -46,6 +46,7 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(_pieces(content, cuts))
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
 
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
