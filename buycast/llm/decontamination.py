@@ -26,7 +26,7 @@ from buycast.llm.alignment import MATCH, align
 from buycast.llm.frames import TEXT_KEY, settle, texts_of, whole_row
 from buycast.llm.hash_filter import broadcast_filter
 from buycast.llm.tasks import Columns, columns_of, map_slices, utf8_values
-from buycast.llm.words import gram_hashes, word_hashes
+from buycast.llm.words import Words, gram_hashes
 from buycast.operators.skew import lookup_join
 
 WORD_BYTES = 8
@@ -122,11 +122,15 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     return lookup_join(rows, leaky, TEXT_KEY, None, "left_anti").select("row.*")
 
 
-def _normal_words(text: bytes) -> np.ndarray:
+def _normal_words(rows: pa.RecordBatch) -> Words:
+    return Words([_normal_text(text) for text in utf8_values(rows["text"])])
+
+
+def _normal_text(text: bytes) -> bytes:
     if not text.isascii():
         folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
         text = _OTHER_SEPARATORS.sub(" ", folded).encode()
-    return word_hashes(text.translate(_ASCII_FOLDING))
+    return text.translate(_ASCII_FOLDING)
 
 
 def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -146,8 +150,9 @@ def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _hash_items(rows: pa.RecordBatch, seed_words: int) -> Columns:
-    items = [_normal_words(text) for text in utf8_values(rows["text"])]
-    return rows["doc_id"], items, [gram_hashes(words, seed_words) for words in items]
+    words = _normal_words(rows)
+    items = words.by_text(words.hashes())
+    return rows["doc_id"], items, [gram_hashes(item, seed_words) for item in items]
 
 
 def _seeds(texts: DataFrame, items: DataFrame, n_grams: int, rules: LeakRules) -> DataFrame:
@@ -184,7 +189,7 @@ def _seeds(texts: DataFrame, items: DataFrame, n_grams: int, rules: LeakRules) -
 
 def _count_words(rows: pa.RecordBatch, wanted: Broadcast) -> Columns:
     """Counts of the wanted words, and under a null word that of all others."""
-    words = np.concatenate([_normal_words(text) for text in utf8_values(rows["text"])])
+    words = _normal_words(rows).hashes()
     found, counts = np.unique(words[wanted.value.may_hold(words)], return_counts=True)
     return [*found.tolist(), None], np.append(counts, len(words) - counts.sum())
 
@@ -193,9 +198,10 @@ def _passages_with_seeds(
     rows: pa.RecordBatch, seeds: Broadcast, seed_words: int, reach: int
 ) -> Columns:
     """The stretches within ``reach`` words of a likely seed, with the places of those seeds."""
-    documents = [_normal_words(text) for text in utf8_values(rows["text"])]
-    bounds = np.cumsum([0, *map(len, documents)])
-    grams = gram_hashes(np.concatenate(documents), seed_words)
+    words = _normal_words(rows)
+    hashes, bounds = words.hashes(), words.bounds
+    documents = words.by_text(hashes)
+    grams = gram_hashes(hashes, seed_words)
     hits = np.flatnonzero(seeds.value.may_hold(grams))
     owners = np.searchsorted(bounds, hits, side="right") - 1
     out_of_reach = np.diff(hits, prepend=0) > 2 * reach

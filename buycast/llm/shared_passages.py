@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from buycast.llm.frames import TEXT_KEY
 from buycast.llm.tasks import Columns, map_groups, map_partitions, slices, utf8_values
-from buycast.llm.words import gram_hashes, word_hashes
+from buycast.llm.words import Words, gram_hashes
 
 PASSAGE_WINDOWS = 64
 BUCKET_BYTES = 4 * 1024 * 1024
@@ -68,10 +68,10 @@ def _from_texts(
     batches: Iterator[pa.RecordBatch], window: int, bits: int, final_bits: int
 ) -> Iterator[Columns]:
     for rows in slices(batches, "text"):
-        documents = [word_hashes(text) for text in utf8_values(rows["text"])]
-        sizes = np.fromiter(map(len, documents), np.int64)
-        hashes = gram_hashes(np.concatenate(documents), window)
-        places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        words = Words(utf8_values(rows["text"]))
+        sizes = np.diff(words.bounds)
+        hashes = gram_hashes(words.hashes(), window)
+        places = np.arange(len(words)) - np.repeat(words.bounds[:-1], sizes)
         whole = np.flatnonzero(places + window <= np.repeat(sizes, sizes))
         doc_ids = np.repeat(rows["doc_id"].to_numpy(), sizes)
         entries = np.stack([hashes[whole], doc_ids[whole], places[whole] // PASSAGE_WINDOWS])
@@ -130,7 +130,7 @@ def _pack(fields: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     if not fields.size:
         return b""
     planes = np.ascontiguousarray(fields).view(np.uint8).reshape(len(fields), -1, 8)
-    return compressor.compress(planes.transpose(0, 2, 1).tobytes())
+    return compressor.compress(np.ascontiguousarray(planes.transpose(0, 2, 1)))
 
 
 def _unpack(blocks: pa.ChunkedArray, n_fields: int) -> np.ndarray:

@@ -15,7 +15,6 @@ import math
 import pickle
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from buycast.llm.frames import TEXT_KEY, settle, texts_of
 from buycast.llm.shared_passages import BUCKET_BYTES, FAN_OUT_BITS, PASSAGE_WINDOWS, passage_links
 from buycast.llm.suffix_automaton import BLANK, SuffixAutomaton
 from buycast.llm.tasks import Columns, columns_of, map_groups, map_slices, utf8_values
-from buycast.llm.words import word_hashes
+from buycast.llm.words import Words
 from buycast.operators.skew import lookup_join
 
 # So many consecutive passages of a source share a shard, so that a long copy visits few shards.
@@ -133,12 +132,12 @@ def _passages_wanted(links: DataFrame, sharding: Sharding) -> DataFrame:
 def _cut_passages(rows: pa.RecordBatch, min_words: int) -> Columns:
     passages = []
     keys = zip(rows["doc_id"].to_pylist(), rows["text_hash"].to_pylist(), strict=True)
-    texts = utf8_values(rows["text"])
-    for key, text, wanted in zip(keys, texts, rows["wanted"].to_pylist(), strict=True):
-        words = word_hashes(text)
+    words = Words(utf8_values(rows["text"]))
+    texts = words.by_text(words.hashes())
+    for key, hashes, wanted in zip(keys, texts, rows["wanted"].to_pylist(), strict=True):
         for use in wanted:
             start = use["passage"] * PASSAGE_WINDOWS
-            passage = words[start : start + PASSAGE_WINDOWS + min_words - 1]
+            passage = hashes[start : start + PASSAGE_WINDOWS + min_words - 1]
             passages.append((use["shard"], use["is_source"], *key, start, passage.tobytes()))
     return columns_of(passages)
 
@@ -186,17 +185,18 @@ def _maximal_spans(
 
 
 def _remove(rows: pa.RecordBatch) -> Columns:
-    results = []
-    for text, matches in zip(utf8_values(rows["text"]), rows["matches"].to_pylist(), strict=True):
-        kept = words = text.split()
-        spans = []
-        if matches:
-            keep = np.ones(len(words), bool)
-            for start, stop in matches:
-                keep[start:stop] = False
-            edges = np.flatnonzero(np.diff(keep, prepend=True, append=True)).tolist()
-            spans = list(zip(edges[::2], edges[1::2], strict=True))
-            kept = list(compress(words, keep.tolist()))
-        results.append((len(words), len(words) - len(kept), spans, b" ".join(kept)))
-    *counts, texts = columns_of(results)
-    return rows["doc_id"], *counts, pa.array(texts, pa.binary()).view(pa.string())
+    words = Words(utf8_values(rows["text"]))
+    keep = np.ones(len(words), bool)
+    spans = list(map(_strike_out, words.by_text(keep), rows["matches"].to_pylist()))
+    n_removed = [sum(stop - start for start, stop in own) for own in spans]
+    return rows["doc_id"], np.diff(words.bounds), n_removed, spans, words.joined(keep)
+
+
+def _strike_out(keep: np.ndarray, matches: list[list[int]] | None) -> list[tuple[int, int]]:
+    """Clear a text's matches in ``keep``, and return the maximal spans that they form."""
+    if not matches:
+        return []
+    for start, stop in matches:
+        keep[start:stop] = False
+    edges = np.flatnonzero(np.diff(keep, prepend=True, append=True)).tolist()
+    return list(zip(edges[::2], edges[1::2], strict=True))
