@@ -6,7 +6,7 @@ without regard to case, punctuation or Unicode presentation forms.
 
 An n-gram is rare if the corpus's word frequencies make it unlikely to arise by chance. Its own
 count would be the wrong measure: an item that leaked into many documents would then have no rare
-n-gram.
+n-gram. Nor does it matter how many items share it, as the questions on one reading text do.
 """
 
 import string
@@ -48,7 +48,6 @@ class LeakRules:
         long_run: A copy of any item also is what scores as much as so many verbatim words.
         min_item_words: Shorter items cannot be told from chance and are not looked for.
         chance_hits: All seeds together may hit this share of a corpus's words by chance.
-        max_sharing: An n-gram that more items share belongs to their template and is not rare.
         min_seeds: An item's rarest n-grams are seeds even if they are not rare.
     """
 
@@ -57,7 +56,6 @@ class LeakRules:
     min_item_words: int = 6
     seed_words: int = 3
     chance_hits: float = 1e-3
-    max_sharing: int = 8
     min_seeds: int = 4
 
 
@@ -156,7 +154,7 @@ def _hash_items(rows: pa.RecordBatch, seed_words: int) -> Columns:
 
 
 def _seeds(texts: DataFrame, items: DataFrame, n_grams: int, rules: LeakRules) -> DataFrame:
-    """Each seed ``gram`` with its ``uses``: the items that have it, and at which ``item_place``."""
+    """One row for each seed ``gram``, ``item`` that has it and ``item_place`` where it stands."""
     words = items.selectExpr(
         "item", "posexplode(arrays_zip(words, grams)) AS (item_place, at)"
     ).selectExpr("item", "item_place", "at.words AS word", "at.grams AS gram")
@@ -167,23 +165,19 @@ def _seeds(texts: DataFrame, items: DataFrame, n_grams: int, rules: LeakRules) -
 
     in_gram = f"""OVER (PARTITION BY item ORDER BY item_place
         ROWS BETWEEN CURRENT ROW AND {rules.seed_words - 1} FOLLOWING)"""
-    possible = settle(
+    possible = (
         lookup_join(words, counts, ["word"], spread_by="item")
         .withColumn("chance", F.expr(f"exp(sum(ln(n / {corpus_words or 1})) {in_gram})"))
         .withColumn("n_present", F.expr(f"count(n) {in_gram}"))
         .where(f"n_present = {rules.seed_words}")
         .select("item", "item_place", "gram", "chance")
     )
-    sharing = possible.groupBy("gram").agg(F.count_distinct("item").alias("sharing"))
-    templates = sharing.where(f"sharing > {rules.max_sharing}")
-    rarest_first = Window.partitionBy("item").orderBy("sharing", "chance", "item_place")
-    is_rare = F.isnull("sharing") & (F.col("chance") <= rules.chance_hits / n_grams)
+    rarest_first = Window.partitionBy("item").orderBy("chance", "item_place")
+    is_rare = F.col("chance") <= rules.chance_hits / n_grams
     return settle(
-        lookup_join(possible, templates, ["gram"], spread_by="item")
-        .withColumn("rarity", F.row_number().over(rarest_first))
+        possible.withColumn("rarity", F.row_number().over(rarest_first))
         .where(is_rare | (F.col("rarity") <= rules.min_seeds))
-        .groupBy("gram")
-        .agg(F.collect_list(F.struct("item", "item_place")).alias("uses"))
+        .select("gram", "item", "item_place")
     )
 
 
@@ -222,9 +216,9 @@ def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
     """Pairs of an item and the part of a passage where its seeds place it, with room for edits."""
     where = [*TEXT_KEY, "offset"]
     hits = passages.select(*where, F.inline("hits"))
+    # A hit meets every item that has its gram, each in a row of its own.
     meetings = (
         lookup_join(hits, seeds, ["gram"], spread_by="doc_id", how="inner")
-        .select(*where, "place", F.inline("uses"))
         .groupBy(*where, "item")
         .agg(F.expr("collect_set(place - item_place) AS diagonals"))
     )

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from buycast.llm.alignment import align
 from buycast.llm.decontamination import drop_leaks, find_leaks, leak_report
+from buycast.operators import skew
 from buycast.operators.frames import small_table
 from tests.llm.corpora import ODD_DOCS, documents, in_order, prose, rows_of, with_clashes, with_ids
 
@@ -28,6 +29,17 @@ def plain_points(item, passage):
     return best
 
 
+def plain_leaks(docs, items):
+    """Every document aligned with every item."""
+    leaks = []
+    for doc_id, text in docs:
+        for item_id, item in items:
+            points = plain_points(item.split(), text.split())
+            if points >= min(len(item.split()), 26):
+                leaks.append((doc_id, item_id, points / 2 / len(item.split())))
+    return in_order(leaks)
+
+
 def edited(rng, text, share):
     """A made-up paraphrase: about ``share`` of the words are replaced, left out or added to."""
     edits = ("changed", "", "{} added")
@@ -63,6 +75,21 @@ def test_leaks_equal_an_alignment_of_every_document_with_every_item(spark):
     assert rows_of(found, "doc_id", "item_id", "score") == in_order(expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_a_passage_that_many_items_share_leaks_them_all(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(10)
+    passage, questions = prose(rng, 59), [prose(rng, 8) for _ in range(20)]
+    items = [(n, f"{passage} {question}") for n, question in enumerate(questions)]
+    copies = [passage, edited(rng, passage, 0.2), " ".join(passage.split()[30:45]), items[3][1]]
+    docs = [(n, f"{prose(rng, 40)} {text}") for n, text in enumerate([*copies, *questions])]
+
+    expected = plain_leaks(docs, items)
+    found = find_leaks(documents(spark, docs), benchmark(spark, items))
+    assert len(expected) == len(copies) * len(items)
+    assert rows_of(found, "doc_id", "item_id", "score") == expected
+
+
 def test_case_punctuation_and_length_do_not_hide_a_copy(spark):
     rng = random.Random(9)
     item = "Where is the café of the first town, and who's there?"
