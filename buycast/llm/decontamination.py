@@ -45,9 +45,11 @@ class LeakRules:
     Attributes:
         min_score: A copy has this share of the points of a verbatim one. One half allows a third
             of the words to be replaced, or half of them to be cut off.
-        long_run: A copy of any item also is what scores as much as so many verbatim words.
+        long_run: A copy of any item also is what scores as much as so many verbatim words. The
+            rarest n-gram of each such run is a seed, so that no verbatim run is missed.
         min_item_words: Shorter items cannot be told from chance and are not looked for.
-        chance_hits: All seeds together may hit this share of a corpus's words by chance.
+        max_chance: An n-gram is rare if it starts at no more than this share of a corpus's words
+            by chance. An item has the same seeds whatever else the benchmark holds.
         min_seeds: An item's rarest n-grams are seeds even if they are not rare.
     """
 
@@ -55,7 +57,7 @@ class LeakRules:
     long_run: int = 13
     min_item_words: int = 6
     seed_words: int = 3
-    chance_hits: float = 1e-3
+    max_chance: float = 1e-6
     min_seeds: int = 4
 
 
@@ -68,8 +70,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     of it are sure to be broadcast, and only the passages around their hits are shuffled.
     """
     items = _items(benchmark, rules)
-    n_grams, longest = items.selectExpr("sum(size(grams))", "max(size(words))").first()
-    seeds = _seeds(texts_of(docs), items, n_grams or 1, rules)
+    longest = items.selectExpr("max(size(words))").first()[0]
+    seeds = _seeds(texts_of(docs), items, rules)
     cut = partial(
         _passages_with_seeds,
         seeds=broadcast_filter(seeds, "gram"),
@@ -153,7 +155,7 @@ def _hash_items(rows: pa.RecordBatch, seed_words: int) -> Columns:
     return rows["doc_id"], items, [gram_hashes(item, seed_words) for item in items]
 
 
-def _seeds(texts: DataFrame, items: DataFrame, n_grams: int, rules: LeakRules) -> DataFrame:
+def _seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for each seed ``gram``, ``item`` that has it and ``item_place`` where it stands."""
     words = items.selectExpr(
         "item", "posexplode(arrays_zip(words, grams)) AS (item_place, at)"
@@ -173,10 +175,16 @@ def _seeds(texts: DataFrame, items: DataFrame, n_grams: int, rules: LeakRules) -
         .select("item", "item_place", "gram", "chance")
     )
     rarest_first = Window.partitionBy("item").orderBy("chance", "item_place")
-    is_rare = F.col("chance") <= rules.chance_hits / n_grams
+    along = Window.partitionBy("item").orderBy("item_place")
+    run_grams = max(rules.long_run - rules.seed_words + 1, 1)
+    run, runs_around = along.rangeBetween(0, run_grams - 1), along.rangeBetween(1 - run_grams, 0)
+    least_in_run = F.when(F.count("*").over(run) == run_grams, F.min("chance").over(run))
+    limit = F.greatest(F.max("least_in_run").over(runs_around), F.lit(rules.max_chance))
     return settle(
         possible.withColumn("rarity", F.row_number().over(rarest_first))
-        .where(is_rare | (F.col("rarity") <= rules.min_seeds))
+        .withColumn("least_in_run", least_in_run)
+        .withColumn("chance_limit", limit)
+        .where(f"chance <= chance_limit OR rarity <= {rules.min_seeds}")
         .select("gram", "item", "item_place")
     )
 

@@ -90,6 +90,22 @@ def test_a_passage_that_many_items_share_leaks_them_all(spark, monkeypatch, broa
     assert rows_of(found, "doc_id", "item_id", "score") == expected
 
 
+def test_a_large_benchmark_hides_no_copy_made_of_frequent_words(spark):
+    rng = random.Random(11)
+    frequent, usual, rare = prose(rng, 20).split(), prose(rng, 24).split(), prose(rng, 10).split()
+    item = (0, " ".join([*frequent, *usual, *rare]))
+    runs = [" ".join(frequent[at : at + 13]) for at in range(8)]
+    reworded = " ".join("changed" if at % 5 == 4 else word for at, word in enumerate(usual))
+    clean = [" ".join(reversed([*frequent * 3, *usual, *rare])), prose(rng, 100)]
+    docs = list(enumerate([*runs, reworded, *clean]))
+
+    expected = plain_leaks(docs, [item])
+    assert len(expected) == len(runs) + 1
+    for others in ([], [(n, prose(rng, 50)) for n in range(1, 500)]):
+        found = find_leaks(documents(spark, docs), benchmark(spark, [item, *others]))
+        assert rows_of(found, "doc_id", "item_id", "score") == expected
+
+
 def test_case_punctuation_and_length_do_not_hide_a_copy(spark):
     rng = random.Random(9)
     item = "Where is the café of the first town, and who's there?"
