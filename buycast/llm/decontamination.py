@@ -7,6 +7,8 @@ without regard to case, punctuation or Unicode presentation forms.
 An n-gram is rare if the corpus's word frequencies make it unlikely to arise by chance. Its own
 count would be the wrong measure: an item that leaked into many documents would then have no rare
 n-gram. Nor does it matter how many items share it, as the questions on one reading text do.
+
+An item too short to be recognised after edits is looked for word for word, as one n-gram.
 """
 
 import string
@@ -47,7 +49,8 @@ class LeakRules:
             of the words to be replaced, or half of them to be cut off.
         long_run: A copy of any item also is what scores as much as so many verbatim words. The
             rarest n-gram of each such run is a seed, so that no verbatim run is missed.
-        min_item_words: Shorter items cannot be told from chance and are not looked for.
+        min_item_words: A shorter item counts only verbatim: anywhere in a text if it is rare,
+            and otherwise where it is the whole text.
         max_chance: An n-gram is rare if it starts at no more than this share of a corpus's words
             by chance. An item has the same seeds whatever else the benchmark holds.
         min_seeds: An item's rarest n-grams are seeds even if they are not rare.
@@ -69,33 +72,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     items without an id or a text are ignored. The benchmark may be of any size: only Bloom filters
     of it are sure to be broadcast, and only the passages around their hits are shuffled.
     """
-    items = _items(benchmark, rules)
-    longest = items.selectExpr("max(size(words))").first()[0]
-    seeds = _seeds(texts_of(docs), items, rules)
-    cut = partial(
-        _passages_with_seeds,
-        seeds=broadcast_filter(seeds, "gram"),
-        seed_words=rules.seed_words,
-        reach=2 * (longest or 0),
-    )
-    passages = settle(
-        map_slices(
-            texts_of(docs),
-            cut,
-            "doc_id long, text_hash long, offset long, passage binary, "
-            "hits array<struct<place: long, gram: long>>",
-        )
-    )
-    aligned = map_slices(
-        _candidates(passages, seeds, items),
-        _align_slice,
-        "doc_id long, text_hash long, item_id long, "
-        "points long, score double, start long, stop long",
-        sized_by="passage",
-    )
+    texts, items = texts_of(docs), _items(benchmark, rules)
+    shares = _word_shares(texts, items)
+    copies = _aligned_copies(texts, items.where("NOT is_short"), shares, rules)
+    if not (short_items := items.where("is_short")).isEmpty():
+        copies = copies.unionByName(_verbatim_copies(texts, short_items, shares, rules))
     return (
-        aligned.where(f"score >= {rules.min_score} OR points >= {MATCH * rules.long_run}")
-        .groupBy(*TEXT_KEY, "item_id")
+        copies.groupBy(*TEXT_KEY, "item_id")
         .agg(F.expr("max_by(struct(score, start, stop), (score, -start, stop)) AS best"))
         .select(*TEXT_KEY, "item_id", "best.*")
     )
@@ -138,39 +121,121 @@ def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = texts_of(benchmark.selectExpr("item_id AS doc_id", "text"))
     hashed = map_slices(
         texts,
-        partial(_hash_items, seed_words=rules.seed_words),
-        "item_id long, words array<long>, grams array<long>",
+        partial(_hash_items, rules=rules),
+        "item_id long, words array<long>, grams array<long>, is_short boolean",
     )
     return settle(
-        hashed.where(f"size(words) >= {max(rules.min_item_words, rules.seed_words)}")
-        .groupBy("words", "grams")
+        hashed.where("size(words) > 0")
+        .groupBy("words", "grams", "is_short")
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", F.xxhash64("words"))
     )
 
 
-def _hash_items(rows: pa.RecordBatch, seed_words: int) -> Columns:
+def _hash_items(rows: pa.RecordBatch, rules: LeakRules) -> Columns:
     words = _normal_words(rows)
     items = words.by_text(words.hashes())
-    return rows["doc_id"], items, [gram_hashes(item, seed_words) for item in items]
+    is_short = [len(item) < max(rules.min_item_words, rules.seed_words) for item in items]
+    grams = [
+        gram_hashes(item, len(item) if short else rules.seed_words)
+        for item, short in zip(items, is_short, strict=True)
+    ]
+    return rows["doc_id"], items, grams, is_short
+
+
+def _word_shares(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``word`` of the items that the texts hold, with its ``share`` of all their words."""
+    vocabulary = broadcast_filter(items.selectExpr("explode(words) AS word").distinct(), "word")
+    counted = map_slices(texts, partial(_count_words, wanted=vocabulary), "word long, n long")
+    counts = settle(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    corpus_words = counts.selectExpr("sum(n)").first()[0]
+    return counts.selectExpr("word", f"n / {corpus_words or 1} AS share")
+
+
+def _aligned_copies(
+    texts: DataFrame, items: DataFrame, shares: DataFrame, rules: LeakRules
+) -> DataFrame:
+    """The alignments around the items' seeds that score as copies."""
+    longest = items.selectExpr("max(size(words))").first()[0]
+    seeds = _seeds(items, shares, rules)
+    cut = partial(
+        _passages_with_seeds,
+        seeds=broadcast_filter(seeds, "gram"),
+        seed_words=rules.seed_words,
+        reach=2 * (longest or 0),
+    )
+    passages = settle(
+        map_slices(
+            texts,
+            cut,
+            "doc_id long, text_hash long, offset long, passage binary, "
+            "hits array<struct<place: long, gram: long>>",
+        )
+    )
+    aligned = map_slices(
+        _candidates(passages, seeds, items.select("item", "item_id", "words")),
+        _align_slice,
+        "doc_id long, text_hash long, item_id long, "
+        "points long, score double, start long, stop long",
+        sized_by="passage",
+    )
+    is_copy = f"score >= {rules.min_score} OR points >= {MATCH * rules.long_run}"
+    return aligned.where(is_copy).drop("points")
+
+
+def _verbatim_copies(
+    texts: DataFrame, items: DataFrame, shares: DataFrame, rules: LeakRules
+) -> DataFrame:
+    """The places where short items stand word for word, and are rare or fill the whole text."""
+    words = items.selectExpr("item_id", "grams[0] AS gram", "explode(words) AS word")
+    chance = F.product(F.coalesce("share", F.lit(0.0)))
+    phrases = settle(
+        lookup_join(words, shares, ["word"], spread_by="gram")
+        .groupBy("gram", "item_id")
+        .agg((chance <= rules.max_chance).alias("is_rare"))
+    )
+    search = partial(
+        _phrase_places,
+        rare=broadcast_filter(phrases.where("is_rare"), "gram"),
+        lengths=items.selectExpr("collect_set(size(words))").first()[0],
+    )
+    places = map_slices(
+        texts, search, "doc_id long, text_hash long, gram long, start long, stop long, n_words long"
+    )
+    return (
+        lookup_join(settle(places), phrases, ["gram"], spread_by="doc_id", how="inner")
+        .where("is_rare OR stop - start = n_words")
+        .selectExpr(*TEXT_KEY, "item_id", "1D AS score", "start", "stop")
+    )
 
 
-def _seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+def _phrase_places(rows: pa.RecordBatch, rare: Broadcast, lengths: list[int]) -> Columns:
+    """The n-grams of the given lengths that are likely a rare item, or that are a whole text."""
+    words = _normal_words(rows)
+    hashes, bounds, sizes = words.hashes(), words.bounds, np.diff(words.bounds)
+    places = []
+    for length in lengths:
+        grams = gram_hashes(hashes, length)
+        hits = np.union1d(np.flatnonzero(rare.value.may_hold(grams)), bounds[:-1][sizes == length])
+        owners = np.searchsorted(bounds, hits, side="right") - 1
+        starts = hits - bounds[owners]
+        found = np.stack([owners, grams[hits], starts, starts + length, sizes[owners]])
+        places.append(found[:, starts + length <= sizes[owners]])
+    owners, *columns = np.concatenate(places, axis=1)
+    return *(rows[name].take(owners) for name in TEXT_KEY), *columns
+
+
+def _seeds(items: DataFrame, shares: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for each seed ``gram``, ``item`` that has it and ``item_place`` where it stands."""
     words = items.selectExpr(
         "item", "posexplode(arrays_zip(words, grams)) AS (item_place, at)"
     ).selectExpr("item", "item_place", "at.words AS word", "at.grams AS gram")
-    vocabulary = broadcast_filter(words.select("word").distinct(), "word")
-    counted = map_slices(texts, partial(_count_words, wanted=vocabulary), "word long, n long")
-    counts = settle(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    corpus_words = counts.selectExpr("coalesce(sum(n), 0)").first()[0]
-
     in_gram = f"""OVER (PARTITION BY item ORDER BY item_place
         ROWS BETWEEN CURRENT ROW AND {rules.seed_words - 1} FOLLOWING)"""
     possible = (
-        lookup_join(words, counts, ["word"], spread_by="item")
-        .withColumn("chance", F.expr(f"exp(sum(ln(n / {corpus_words or 1})) {in_gram})"))
-        .withColumn("n_present", F.expr(f"count(n) {in_gram}"))
+        lookup_join(words, shares, ["word"], spread_by="item")
+        .withColumn("chance", F.expr(f"exp(sum(ln(share)) {in_gram})"))
+        .withColumn("n_present", F.expr(f"count(share) {in_gram}"))
         .where(f"n_present = {rules.seed_words}")
         .select("item", "item_place", "gram", "chance")
     )
@@ -230,7 +295,7 @@ def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
         .groupBy(*where, "item")
         .agg(F.expr("collect_set(place - item_place) AS diagonals"))
     )
-    with_items = lookup_join(settle(meetings), items.drop("grams"), ["item"], "doc_id", "inner")
+    with_items = lookup_join(settle(meetings), items, ["item"], "doc_id", "inner")
     # Diagonals in one band, half as wide as the item is long, are aligned together.
     band = "(size(words) div 2 + 1)"
     bands = f"array_distinct(transform(diagonals, d -> d - pmod(d, {band})))"

@@ -114,13 +114,38 @@ def test_case_punctuation_and_length_do_not_hide_a_copy(spark):
     leaky = [(1, f"{prose(rng, 50_000)} {disguised} {prose(rng, 5)}"), (2, item), (2, item)]
     docs = documents(spark, [*ODD_DOCS, *leaky])
 
-    expected = [(doc_id, False, 0, None, None, None, None) for doc_id, _ in with_ids(ODD_DOCS)]
+    clean_ids = [doc_id for doc_id, text in with_ids(ODD_DOCS) if text != "a repeated row"]
+    expected = [(doc_id, False, 0, None, None, None, None) for doc_id in clean_ids]
+    expected += [(9008, True, 1, 7, 1.0, 0, 3)] * 2
     expected += [(1, True, 1, 4, 1.0, 50_000, 50_012), *[(2, True, 1, 4, 1.0, 0, 12)] * 2]
     assert rows_of(leak_report(docs, benchmark(spark, items))) == in_order(expected)
 
     clean = drop_leaks(docs, benchmark(spark, items))
     assert clean.columns == docs.columns
-    assert rows_of(clean, "doc_id") == in_order((doc_id,) for doc_id, _ in with_ids(ODD_DOCS))
+    assert rows_of(clean, "doc_id") == in_order((doc_id,) for doc_id in clean_ids)
+
+
+def test_short_items_count_verbatim_if_rare_or_the_whole_text(spark):
+    items = list(enumerate(["Who painted the blue heron?", "quartz zebra", "of it", "It", "?!"]))
+    texts = [
+        "who painted the blue heron",
+        f"{prose(random.Random(12), 5000)} Quartz, zebra! Who painted the blue heron? Quartz zebra",
+        "Of it.",
+        "it",
+        "who painted the grey heron",
+        "of it " * 50,
+        "ends with quartz",
+        "zebra comes first",
+    ]
+    docs = documents(spark, list(enumerate(texts)), partitions=1).sortWithinPartitions("doc_id")
+    found = find_leaks(docs, benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "score", "start", "stop") == [
+        (0, 0, 1.0, 0, 5),
+        (1, 0, 1.0, 5002, 5007),
+        (1, 1, 1.0, 5000, 5002),
+        (2, 2, 1.0, 0, 2),
+        (3, 3, 1.0, 0, 1),
+    ]
 
 
 @pytest.mark.parametrize(("n_docs", "n_items"), [(0, 1), (1, 0)])
