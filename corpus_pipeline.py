@@ -9,7 +9,9 @@ Run it with ``spark-submit corpus_pipeline.py TABLES``.
 """
 
 import argparse
+import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ from buycast.llm.mixing import mix
 from buycast.llm.queries import token_round_trip
 from buycast.llm.simhash import drop_near_copies
 from buycast.queries.shop import table_path
+from buycast.sources.files import Files
 from buycast.sources.scratch import output_folder
-from buycast.sources.table import Versions
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,16 +95,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = output_folder(spark, "corpus", *tables)
     docs, made_from = corpus.table(spark, sf_dir, "documents"), corpus.settings()
     for name, stage in STAGES:
-        saved = Versions(spark, f"{folder}/{name}")
-        if (saved.latest() or {}).get("made_from") != made_from:
-            version = saved.next_number()
-            stage(spark, docs, sf_dir).write.parquet(saved.folder(version))
-            saved.publish(version, made_from=made_from)
-        made_from = saved.folder(saved.latest()["version"])
-        docs = spark.read.parquet(made_from)
+        attempts = f"{folder}/{name}/{hashlib.sha256(made_from.encode()).hexdigest()[:16]}"
+        saved = _finished_attempt(spark, attempts)
+        if saved is None:
+            saved = f"{attempts}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(saved)
+        docs, made_from = spark.read.parquet(saved), saved
     return docs
 
 
+def _finished_attempt(spark: SparkSession, attempts: str) -> str | None:
+    """The folder in ``attempts`` that Spark finished writing. Those of stopped runs stay unread."""
+    files = Files(spark, attempts)
+    folders = (f"{attempts}/{name}" for name in sorted(files.names(attempts)))
+    return next((folder for folder in folders if files.exists(f"{folder}/_SUCCESS")), None)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")

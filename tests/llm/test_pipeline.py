@@ -121,3 +121,25 @@ def test_a_run_in_a_workspace_resumes_unless_settings_changed(
         corpus_pipeline.run(spark, tables)
         assert calls[3:] == ["first", "second"]
     assert len(list(tmp_path.glob("workspace/tokens/*/manifest"))) == 2
+
+
+def test_a_stage_is_plain_parquet_and_counts_only_with_its_success_mark(
+    spark, sample_shop, tmp_path, monkeypatch
+):
+    def stage(spark, docs, sf_dir):
+        calls.append(sf_dir)
+        return docs
+
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    tables = write_tables(spark, tmp_path, sample_shop, [(1, "a text", "en", "src0", 6)])
+
+    with temporary_settings(spark, {WORKSPACE_SETTING: f"{tmp_path}/workspace"}):
+        corpus_pipeline.run(spark, tables)
+        (mark,) = tmp_path.glob("workspace/corpus-*/b/**/_SUCCESS")
+        assert ids(spark.read.parquet(str(mark.parent))) == {1: 1}
+        mark.unlink()
+        assert ids(corpus_pipeline.run(spark, tables)) == {1: 1}
+    assert len(calls) == 3 + 2
+    assert list(mark.parent.glob("*.parquet"))
+    assert not list(tmp_path.rglob("*.json"))
