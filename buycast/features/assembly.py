@@ -33,13 +33,15 @@ def scoring_set(
 
 
 def _feature_set(actions: DataFrame, profiles: DataFrame, assembler: Assembler) -> FeatureSet:
+    grid = assembler.grid
+
     def find_candidates(relevant: DataFrame) -> DataFrame:
-        return assembler.candidates(assembler.grid.spread(relevant))
+        return assembler.candidates(grid.spread(relevant))
 
     _, candidates = concurrently(
         actions.sparkSession,
         lambda: require_unique_users(profiles),
-        lambda: by_user(assembler.grid.relevant(actions), find_candidates),
+        lambda: by_user(grid.relevant(actions), find_candidates),
     )
     return assembler.describe(assembler.rows(candidates, profiles).drop("n_actions"))
 
@@ -79,7 +81,8 @@ class Assembler:
         label = ["if(purchases > 0, 1, 0) AS label"] if self._labelled else []
         features = f"concat({', '.join(padded)}) AS features"
         profile_blocks = indicators(profiles).select("user_id", *named(**profile))
-        return candidates.join(profile_blocks, "user_id", "left").selectExpr(
+        # Judging by the size of their files, Spark would broadcast millions of widened profiles.
+        return candidates.join(profile_blocks.hint("merge"), "user_id", "left").selectExpr(
             "cutoff", *self._task.keys, features, "n_actions", *label
         )
 

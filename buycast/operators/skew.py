@@ -1,5 +1,6 @@
 """Grouping and joining that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,19 @@ MIN_HEAVY_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 4096
 STAND_IN_IDS = 65_536
+ROWS_PER_TASK = 1_000_000
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition by ``keys`` for work on ``n_rows`` rows, about ``ROWS_PER_TASK`` at most in a task.
+
+    Spark sizes partitions by the session's settings and the shuffled bytes. Neither tells how
+    much memory narrow rows take once they are multiplied after the shuffle.
+    """
+    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def heavy_users(actions: DataFrame, min_rows: int = MIN_HEAVY_ROWS) -> list[int]:
@@ -20,15 +34,22 @@ def heavy_users(actions: DataFrame, min_rows: int = MIN_HEAVY_ROWS) -> list[int]
 
     Everyone else holds few rows, or less than ``1 / MAX_HEAVY_USERS`` of all rows.
     """
-    counts = actions.groupBy("user_id").count().where(f"count > {min_rows}")
-    heaviest = counts.orderBy(F.desc("count"), "user_id").limit(MAX_HEAVY_USERS)
-    return [row.user_id for row in heaviest.collect()]
+    return _heavy_users_and_total(actions, min_rows)[0]
+
+
+def _heavy_users_and_total(actions: DataFrame, min_rows: int) -> tuple[list[int], int]:
+    """The ``heavy_users`` and the number of all rows, from one read."""
+    counts = actions.rollup("user_id").count().where(f"user_id IS NULL OR count > {min_rows}")
+    largest = dict(counts.orderBy(F.desc("count"), "user_id").limit(MAX_HEAVY_USERS + 1).collect())
+    total = largest.pop(None, 0)
+    return list(largest), total
 
 
 def by_user(
     actions: DataFrame,
     transform: Callable[[DataFrame], DataFrame],
     min_heavy_rows: int = MIN_HEAVY_ROWS,
+    row_weight: int = 1,
 ) -> DataFrame:
     """Return ``transform(actions)`` for a chain of aggregations that all group by ``user_id``.
 
@@ -38,11 +59,20 @@ def by_user(
     shuffle scatters their rows under stand-in ids, and they are combined before each further
     shuffle, which for them shrinks the data a great deal. So ``actions`` is read twice: once to
     count, and once for that shuffle. ``user_id`` must not be null.
+
+    The count also sets the number of partitions, so a longer log makes more tasks, not larger ones.
+
+    Args:
+        row_weight: How many times a row counts towards a task's size, such as once per cutoff.
     """
+    heavy, n_rows = _heavy_users_and_total(actions, min_heavy_rows)
+
+    def partitioned(rows: DataFrame) -> DataFrame:
+        return in_bounded_tasks(rows, ["user_id"], n_rows * row_weight)
+
     # Sorting keeps each user's entries close together in the aggregations' hash tables.
-    heavy = heavy_users(actions, min_heavy_rows)
     if not heavy:
-        return transform(actions.repartition("user_id").sortWithinPartitions("user_id"))
+        return transform(partitioned(actions).sortWithinPartitions("user_id"))
 
     is_heavy = F.expr(f"user_id IN ({', '.join(f'{user}L' for user in heavy)})")
     stand_in = F.pmod(F.xxhash64(*actions.columns), F.lit(STAND_IN_IDS))
@@ -53,12 +83,11 @@ def by_user(
         }
     )
     # Otherwise the filters below would sink into the scan, and each branch would get its own.
-    dealt = disguised.repartition("user_id").select(*actions.columns, computed_once("heavy_id"))
+    dealt = partitioned(disguised).select(*actions.columns, computed_once("heavy_id"))
     ordinary = dealt.where("heavy_id IS NULL").sortWithinPartitions("user_id")
     scattered = dealt.where("heavy_id IS NOT NULL").withColumn("user_id", F.col("heavy_id"))
-    return transform(ordinary.drop("heavy_id")).unionByName(
-        transform(scattered.drop("heavy_id")).repartition("user_id")
-    )
+    combined = transform(scattered.drop("heavy_id"))
+    return transform(ordinary.drop("heavy_id")).unionByName(partitioned(combined))
 
 
 def lookup_join(
