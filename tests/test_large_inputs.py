@@ -4,7 +4,7 @@
 import pandas as pd
 import pytest
 
-from buycast.queries import datasets, shop
+from buycast.queries import datasets, prediction, shop
 from buycast.session import temporary_settings
 
 N_USERS = 1200
@@ -41,6 +41,7 @@ def quiet_shop(spark, tmp_path_factory) -> str:
     ("query", "n_cutoffs"),
     [
         (datasets.every_category_training_set, 1),
+        (prediction.propensity_scores, 1),
     ],
 )
 def test_profiles_that_are_small_only_on_disk_are_not_broadcast(
