@@ -81,7 +81,8 @@ class RecurringForecast:
 
     def read(self) -> DataFrame:
         """Every saved score, and whether the deliveries so far show that the user ``bought``."""
-        outcomes = self._scores.read().join(self._buyers.read(), ["cutoff", "user_id"], "left")
+        bought = self._buyers.read().hint("merge")
+        outcomes = self._scores.read().join(bought, ["cutoff", "user_id"], "left")
         return outcomes.withColumn("bought", F.isnotnull("n_purchases")).drop("n_purchases")
 
     def _published(self) -> list[date]:
@@ -101,7 +102,8 @@ class RecurringForecast:
         forecast = Forecast(train_cutoff, cutoff, self._list_size, self._trees, task)
         model, candidates = forecast.fit(known, profiles)
         recent = target_actions(known, task.lookback(cutoff), task).groupBy("user_id").count()
-        scores = model.score(candidates).select("cutoff", "user_id", "prob").join(recent, "user_id")
+        scores = model.score(candidates).select("cutoff", "user_id", "prob")
+        scores = scores.join(recent.hint("merge"), "user_id")
         return with_places(materialize(scores), "prob").selectExpr(
             "cutoff",
             "user_id",
