@@ -43,6 +43,7 @@ def quiet_shop(spark, tmp_path_factory) -> str:
         (datasets.every_category_training_set, 1),
         (prediction.propensity_scores, 1),
         (prediction.recurring_forecast, 3),
+        (prediction.saved_model_scores, 3),
     ],
 )
 def test_profiles_that_are_small_only_on_disk_are_not_broadcast(
