@@ -50,6 +50,7 @@ def by_user(
     transform: Callable[[DataFrame], DataFrame],
     min_heavy_rows: int = MIN_HEAVY_ROWS,
     row_weight: int = 1,
+    gather: bool = True,
 ) -> DataFrame:
     """Return ``transform(actions)`` for a chain of aggregations that all group by ``user_id``.
 
@@ -64,6 +65,8 @@ def by_user(
 
     Args:
         row_weight: How many times a row counts towards a task's size, such as once per cutoff.
+        gather: Whether the result is partitioned by user, ready for a join. Turn it off if
+            ``transform`` leaves a heavy user many rows.
     """
     heavy, n_rows = _heavy_users_and_total(actions, min_heavy_rows)
 
@@ -87,7 +90,9 @@ def by_user(
     ordinary = dealt.where("heavy_id IS NULL").sortWithinPartitions("user_id")
     scattered = dealt.where("heavy_id IS NOT NULL").withColumn("user_id", F.col("heavy_id"))
     combined = transform(scattered.drop("heavy_id"))
-    return transform(ordinary.drop("heavy_id")).unionByName(partitioned(combined))
+    return transform(ordinary.drop("heavy_id")).unionByName(
+        partitioned(combined) if gather else combined
+    )
 
 
 def lookup_join(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -12,7 +13,7 @@ from buycast.features.assembly import Assembler
 from buycast.models.boosted_trees import PurchaseModel
 from buycast.models.fitting import require_labels_known
 from buycast.operators.profiles import require_unique_users
-from buycast.operators.skew import lookup_join
+from buycast.operators.skew import by_user, lookup_join
 from buycast.sources.scratch import materialize
 from buycast.sources.table import Table
 from buycast.streaming.job import (
@@ -24,6 +25,11 @@ from buycast.streaming.job import (
     with_user_bucket,
 )
 
+USER_SLOTS = 500_000
+
+# A saved tally takes about as much memory in a task as this many actions.
+TALLY_WEIGHT = 3
+
 
 class LiveScores(StreamJob):
     """Keeps one cutoff's ``prob`` current with a saved model, however late actions arrive.
@@ -69,13 +75,28 @@ class LiveScores(StreamJob):
 
     def _rescore(self, actions: DataFrame, batch_id: int) -> None:
         assembler = self._assembler
-        arrived = materialize(self._merged(assembler.grid.spread(actions)))
+        arrived = materialize(by_user(actions, self._tallied, gather=False))
         append_once(self._tallies, arrived, batch_id, compact=self._merged)
         buckets, changed = touched(arrived, BUCKET_COLUMN), arrived.select("user_id").distinct()
-        tallies = lookup_join(self._tallies.read(buckets), changed, ["user_id"], "sku_id", "semi")
-        rows = assembler.rows(assembler.candidates(tallies), self._profiles.read(buckets))
+        candidates = self._candidates(self._tallies.read(buckets), changed)
+        rows = assembler.rows(candidates, self._profiles.read(buckets))
         scores = self._model.score(assembler.describe(rows)).select("user_id", "n_actions", "prob")
         self._scores.upsert(with_user_bucket(scores, self._user_buckets))
 
+    def _candidates(self, tallies: DataFrame, changed: DataFrame) -> DataFrame:
+        """The behaviour blocks of the candidates among the ``changed`` users.
+
+        A batch may touch any number of users, so only their hash slots are broadcast. Those who
+        merely share a slot with them are dropped once they are down to one row each.
+        """
+        slot = F.pmod(F.xxhash64("user_id"), F.lit(USER_SLOTS)).alias("slot")
+        slots = changed.select(slot).distinct()
+        nearby = lookup_join(tallies.select("*", slot), slots, ["slot"], "sku_id", "semi")
+        blocks = by_user(nearby.drop("slot"), self._assembler.candidates, row_weight=TALLY_WEIGHT)
+        return blocks.join(changed.hint("merge"), "user_id")
+
+    def _tallied(self, actions: DataFrame) -> DataFrame:
+        return self._merged(self._assembler.grid.spread(actions))
+
     def _merged(self, tallies: DataFrame) -> DataFrame:
         return with_user_bucket(self._assembler.grid.per_item(tallies), self._user_buckets)

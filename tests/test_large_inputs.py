@@ -1,11 +1,23 @@
 """More users and actions must make more tasks, not larger tasks or larger broadcasts."""
 
+from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from buycast.queries import datasets, prediction, shop
+from buycast.features.assembly import training_set
+from buycast.operators.skew import by_user
+from buycast.plans.scoring import train_and_save
+from buycast.queries import datasets, prediction, shop, streams
 from buycast.session import temporary_settings
+from buycast.settings import TreeSettings
+from buycast.sources.table import Table
+from buycast.streaming.scoring import LiveScores
+from buycast.streaming.sources import replay
+from tests.compare import assert_same_rows
+from tests.rows import tuples
 
 N_USERS = 1200
 N_PROFILES = 200_000
@@ -37,6 +49,19 @@ def quiet_shop(spark, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A session with too few shuffle partitions for the rows that a task may take."""
+    monkeypatch.setattr("buycast.operators.skew.ROWS_PER_TASK", ROWS_PER_TASK)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+def assert_in_small_tasks(rows: DataFrame) -> None:
+    sizes = rows.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    assert sizes.max() <= ROWS_PER_TASK < sizes.sum() / 2
+
+
 @pytest.mark.parametrize(
     ("query", "n_cutoffs"),
     [
@@ -44,6 +69,7 @@ def quiet_shop(spark, tmp_path_factory) -> str:
         (prediction.propensity_scores, 1),
         (prediction.recurring_forecast, 3),
         (prediction.saved_model_scores, 3),
+        (streams.stream_propensity_scores, 1),
     ],
 )
 def test_profiles_that_are_small_only_on_disk_are_not_broadcast(
@@ -51,3 +77,38 @@ def test_profiles_that_are_small_only_on_disk_are_not_broadcast(
 ):
     with temporary_settings(spark, {"spark.sql.maxBroadcastTableSize": "12m"}):
         assert len(query(spark, quiet_shop).toArrow()) == n_cutoffs * N_USERS
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_stream_rescores_only_changed_users_in_small_tasks(
+    spark, quiet_shop, tmp_path, monkeypatch
+):
+    actions, profiles = shop.actions_and_profiles(spark, quiet_shop)
+    model_path, cutoff, trees = f"{tmp_path}/model", shop.BACKTEST_CUTOFF, TreeSettings(n_trees=2)
+    model = train_and_save(actions, profiles, [shop.BACKTEST_TRAIN_CUTOFF], model_path, trees)
+    batches, upsert = [], Table.upsert
+
+    def recording(table, rows):
+        batches.append(rows.checkpoint())
+        upsert(table, batches[-1])
+
+    monkeypatch.setattr(Table, "upsert", recording)
+    monkeypatch.setattr("buycast.streaming.scoring.USER_SLOTS", 3)
+    job = LiveScores(profiles, f"{tmp_path}/job", model_path, cutoff, user_buckets=2)
+    scores = replay(job, actions, [date(2016, 4, 8)])
+
+    assert_in_small_tasks(batches[0])
+    assert tuples(batches[1], "user_id") == [(user,) for user in range(19, N_USERS, 30)]
+    in_batch = model.score(training_set(actions, profiles, [cutoff]))
+    assert_same_rows(scores.select("user_id", "prob"), in_batch.select("user_id", "prob"))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_heavy_users_many_results_can_stay_spread(spark):
+    def per_product(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "sku_id").count()
+
+    log = spark.range(3000).selectExpr("if(id < 10, id, 77L) AS user_id", "id % 1000 AS sku_id")
+    counts = by_user(log, per_product, min_heavy_rows=50, gather=False)
+    assert_in_small_tasks(counts)
+    assert_same_rows(counts, per_product(log))
