@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buycast.features.assembly import training_set
+from buycast.features.assembly import Assembler, training_set
 from buycast.operators.skew import by_user
 from buycast.plans.scoring import train_and_save
 from buycast.queries import datasets, prediction, shop, streams
@@ -112,3 +112,24 @@ def test_a_heavy_users_many_results_can_stay_spread(spark):
     counts = by_user(log, per_product, min_heavy_rows=50, gather=False)
     assert_in_small_tasks(counts)
     assert_same_rows(counts, per_product(log))
+
+
+class FeaturesBuilt(Exception):
+    """Stops a query at its first feature set, and carries that set's rows."""
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize(
+    "query",
+    [
+        prediction.sliding_model_scores,
+    ],
+)
+def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
+    def stop(_assembler, rows):
+        raise FeaturesBuilt(rows)
+
+    monkeypatch.setattr(Assembler, "describe", stop)
+    with pytest.raises(FeaturesBuilt) as built:
+        query(spark, quiet_shop)
+    assert_in_small_tasks(*built.value.args)
