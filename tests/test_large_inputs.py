@@ -123,6 +123,7 @@ class FeaturesBuilt(Exception):
     "query",
     [
         prediction.sliding_model_scores,
+        prediction.every_category_scores,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
