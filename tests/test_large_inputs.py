@@ -124,6 +124,7 @@ class FeaturesBuilt(Exception):
     [
         prediction.sliding_model_scores,
         prediction.every_category_scores,
+        datasets.sliding_training_set,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
