@@ -125,6 +125,7 @@ class FeaturesBuilt(Exception):
         prediction.sliding_model_scores,
         prediction.every_category_scores,
         datasets.sliding_training_set,
+        prediction.rolling_model_backtest,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
