@@ -126,6 +126,7 @@ class FeaturesBuilt(Exception):
         prediction.every_category_scores,
         datasets.sliding_training_set,
         prediction.rolling_model_backtest,
+        datasets.feature_sets_from_extract,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
