@@ -127,6 +127,7 @@ class FeaturesBuilt(Exception):
         datasets.sliding_training_set,
         prediction.rolling_model_backtest,
         datasets.feature_sets_from_extract,
+        prediction.probability_calibration,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
