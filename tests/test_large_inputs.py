@@ -128,6 +128,7 @@ class FeaturesBuilt(Exception):
         prediction.rolling_model_backtest,
         datasets.feature_sets_from_extract,
         prediction.probability_calibration,
+        prediction.backtest_f11,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
