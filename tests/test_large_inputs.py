@@ -129,6 +129,7 @@ class FeaturesBuilt(Exception):
         datasets.feature_sets_from_extract,
         prediction.probability_calibration,
         prediction.backtest_f11,
+        prediction.model_settings_search,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
