@@ -130,6 +130,7 @@ class FeaturesBuilt(Exception):
         prediction.probability_calibration,
         prediction.backtest_f11,
         prediction.model_settings_search,
+        prediction.boosting_round_curve,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
