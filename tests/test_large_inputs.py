@@ -131,6 +131,7 @@ class FeaturesBuilt(Exception):
         prediction.backtest_f11,
         prediction.model_settings_search,
         prediction.boosting_round_curve,
+        prediction.f11_gain_interval,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
