@@ -132,6 +132,7 @@ class FeaturesBuilt(Exception):
         prediction.model_settings_search,
         prediction.boosting_round_curve,
         prediction.f11_gain_interval,
+        prediction.feature_block_ablation,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
