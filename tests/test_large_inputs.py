@@ -133,6 +133,7 @@ class FeaturesBuilt(Exception):
         prediction.boosting_round_curve,
         prediction.f11_gain_interval,
         prediction.feature_block_ablation,
+        prediction.model_f11_by_list_size,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
