@@ -134,6 +134,7 @@ class FeaturesBuilt(Exception):
         prediction.f11_gain_interval,
         prediction.feature_block_ablation,
         prediction.model_f11_by_list_size,
+        prediction.forecast_submission,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
