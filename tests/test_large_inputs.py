@@ -135,6 +135,7 @@ class FeaturesBuilt(Exception):
         prediction.feature_block_ablation,
         prediction.model_f11_by_list_size,
         prediction.forecast_submission,
+        prediction.score_explanations,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
