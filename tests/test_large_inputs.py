@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from buycast.features.assembly import Assembler, training_set
 from buycast.operators.skew import by_user
 from buycast.plans.scoring import train_and_save
-from buycast.queries import datasets, prediction, shop, streams
+from buycast.queries import datasets, diagnostics, prediction, shop, streams
 from buycast.session import temporary_settings
 from buycast.settings import TreeSettings
 from buycast.sources.table import Table
@@ -136,6 +136,7 @@ class FeaturesBuilt(Exception):
         prediction.model_f11_by_list_size,
         prediction.forecast_submission,
         prediction.score_explanations,
+        diagnostics.feature_drift,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
