@@ -109,7 +109,8 @@ def daily_snapshots(actions: DataFrame, cutoffs: Sequence[date], task: Task = Ta
     def snapshot(rows: DataFrame) -> DataFrame:
         return grid.side_by_side(grid.per_window(grid.spread(rows)), columns)
 
-    return by_user(grid.relevant(actions), snapshot).where("active_days > 0")
+    users = by_user(grid.relevant(actions), snapshot, row_weight=len(cutoffs))
+    return users.where("active_days > 0")
 
 
 def compact_training_set(

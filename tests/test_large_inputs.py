@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buycast.features.assembly import Assembler, training_set
+from buycast.features.blocks import daily_snapshots
 from buycast.operators.skew import by_user
 from buycast.plans.scoring import train_and_save
 from buycast.queries import datasets, diagnostics, prediction, shop, streams
@@ -147,3 +148,8 @@ def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch
     with pytest.raises(FeaturesBuilt) as built:
         query(spark, quiet_shop)
     assert_in_small_tasks(*built.value.args)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_snapshots_of_many_cutoffs_are_built_in_small_tasks(spark, quiet_shop):
+    assert_in_small_tasks(daily_snapshots(shop.actions(spark, quiet_shop), shop.ALL_CUTOFFS))
