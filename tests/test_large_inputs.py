@@ -138,6 +138,7 @@ class FeaturesBuilt(Exception):
         prediction.forecast_submission,
         prediction.score_explanations,
         diagnostics.feature_drift,
+        datasets.scoring_set,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
