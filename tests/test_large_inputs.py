@@ -139,6 +139,7 @@ class FeaturesBuilt(Exception):
         prediction.score_explanations,
         diagnostics.feature_drift,
         datasets.scoring_set,
+        diagnostics.approx_feature_quantiles,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
