@@ -140,6 +140,7 @@ class FeaturesBuilt(Exception):
         diagnostics.feature_drift,
         datasets.scoring_set,
         diagnostics.approx_feature_quantiles,
+        prediction.feature_importance,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
