@@ -8,6 +8,7 @@ below every number, infinity above, and numbers are compared to nine decimals.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -22,9 +23,12 @@ from buycast.functions.time import is_cutoff
 from buycast.operators.frames import for_every, small_table
 from buycast.operators.metrics import roc_auc
 from buycast.operators.ranking import running_totals
-from buycast.operators.skew import lookup_join
+from buycast.operators.skew import in_bounded_tasks, lookup_join
 from buycast.sources.scratch import materialize
 
+# A value is common if one row in so many holds it, so no feature has more common values than this.
+MAX_COMMON_VALUES = 2000
+
 _SORT_KEY = "coalesce(rint(value * 1e9), double('-Infinity'))"
 _IS_FINITE = "abs(value) < double('Infinity')"
 
@@ -107,14 +111,33 @@ def drift(features: FeatureSet, train_cutoff: date, score_cutoff: date) -> DataF
 
 
 def rank_vectors(features: FeatureSet) -> DataFrame:
-    """Each row's ``ranks``: its rank within every feature, tied rows sharing their mean rank."""
-    values = _values(features, *features.keys).withColumn("sort_key", F.expr(_SORT_KEY))
-    histogram = values.groupBy("position", "sort_key").agg(*named(tied="count(*)"))
+    """Each row's ``ranks``: its rank within every feature, tied rows sharing their mean rank.
+
+    Rows are partitioned while they are still packed. The ranks of common values are broadcast, so
+    however many distinct values there are, only the rare ones may have to leave their task.
+    """
+    keys, value = features.keys, ["position", "sort_key"]
+    n_rows = features.rows.count()
+    n_values = n_rows * len(features.names)
+
+    def unpacked(rows: DataFrame) -> DataFrame:
+        values = _values(replace(features, rows=rows), *keys)
+        return values.select(*keys, "position", *named(sort_key=_SORT_KEY))
+
+    histogram = unpacked(features.rows).groupBy(*value).agg(*named(tied="count(*)"))
     ranks = running_totals(histogram, ["sort_key"], ["position"], sums={"so_far": "tied"})
-    ranks = ranks.selectExpr("position", "sort_key", "so_far - (tied - 1) / 2 AS rank")
+    ranks = ranks.selectExpr(*value, "tied", "so_far - (tied - 1) / 2 AS rank")
+    is_common = F.col("tied") * MAX_COMMON_VALUES >= n_rows
+    common_ranks, rare_ranks = (ranks.where(kind).drop("tied") for kind in (is_common, ~is_common))
+
+    values = unpacked(in_bounded_tasks(features.rows, keys, n_values))
+    values = lookup_join(values, common_ranks, value, spread_by="user_id")
+    rare = values.where("rank IS NULL").drop("rank")
+    rare = lookup_join(rare, rare_ranks, value, spread_by="user_id", how="inner")
     return (
-        lookup_join(values, ranks, ["position", "sort_key"], spread_by="user_id", how="inner")
-        .groupBy(*features.keys)
+        values.where("rank IS NOT NULL")
+        .unionByName(in_bounded_tasks(rare, keys, n_values))
+        .groupBy(*keys)
         .agg(*named(ranks="sort_array(collect_list(struct(position, rank))).rank"))
         .withColumn("ranks", array_to_vector("ranks"))
     )

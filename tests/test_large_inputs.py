@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from buycast.features.assembly import Assembler, training_set
 from buycast.features.blocks import daily_snapshots
+from buycast.features.catalogue import Feature
+from buycast.features.feature_set import FeatureSet
 from buycast.operators.skew import by_user
 from buycast.plans.scoring import train_and_save
 from buycast.queries import datasets, diagnostics, prediction, shop, streams
+from buycast.reports.feature_checks import rank_vectors
 from buycast.session import temporary_settings
-from buycast.settings import TreeSettings
+from buycast.settings import Task, TreeSettings
 from buycast.sources.table import Table
 from buycast.streaming.scoring import LiveScores
 from buycast.streaming.sources import replay
@@ -141,6 +144,7 @@ class FeaturesBuilt(Exception):
         datasets.scoring_set,
         diagnostics.approx_feature_quantiles,
         prediction.feature_importance,
+        diagnostics.redundant_feature_pairs,
     ],
 )
 def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch):
@@ -156,3 +160,21 @@ def test_features_are_built_in_small_tasks(spark, quiet_shop, query, monkeypatch
 @pytest.mark.usefixtures("small_tasks")
 def test_snapshots_of_many_cutoffs_are_built_in_small_tasks(spark, quiet_shop):
     assert_in_small_tasks(daily_snapshots(shop.actions(spark, quiet_shop), shop.ALL_CUTOFFS))
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("broadcast_bytes", [1000, 1_000_000])
+def test_common_and_rare_values_get_exact_ranks_in_small_tasks(spark, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr("buycast.operators.skew.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("buycast.reports.feature_checks.MAX_COMMON_VALUES", 10)
+    values = "array(double(id % 3), id * 7 % 500, if(id % 2 = 0, NULL, id)) AS features"
+    users = spark.range(N_USERS, numPartitions=2)
+    rows = users.selectExpr("DATE '2016-04-09' AS cutoff", "id AS user_id", values)
+    features = tuple(Feature(name, "double", "day") for name in ("common", "rare", "mixed"))
+    feature_set = FeatureSet(rows, features, (shop.BACKTEST_CUTOFF,), Task())
+    ranked = rank_vectors(feature_set.materialized())
+
+    expected = pd.DataFrame([row.features for row in rows.collect()]).rank(na_option="top")
+    found = [list(ranks) for _, ranks in tuples(ranked, "user_id", "ranks")]
+    assert found == expected.values.tolist()
+    assert_in_small_tasks(ranked)
