@@ -1,5 +1,6 @@
 """More users and actions must make more tasks, not larger tasks or larger broadcasts."""
 
+from dataclasses import replace
 from datetime import date
 
 import pandas as pd
@@ -178,3 +179,38 @@ def test_common_and_rare_values_get_exact_ranks_in_small_tasks(spark, broadcast_
     found = [list(ranks) for _, ranks in tuples(ranked, "user_id", "ranks")]
     assert found == expected.values.tolist()
     assert_in_small_tasks(ranked)
+
+
+@pytest.mark.parametrize(
+    "task", [Task(), Task(category=None), Task(history_start=date(2016, 4, 10))]
+)
+def test_no_action_makes_more_tallies_than_its_fan_out(actions, task):
+    def foreseen_and_made(task: Task) -> tuple[int, int]:
+        grid = Assembler(shop.ALL_CUTOFFS, task, labelled=True).grid
+        relevant = grid.relevant(actions)
+        (foreseen,) = relevant.selectExpr(f"sum({grid.fan_out()})").first()
+        return foreseen, grid.spread(relevant).count()
+
+    foreseen, made = foreseen_and_made(task)
+    assert made <= foreseen < 1.2 * made
+    foreseen, made = foreseen_and_made(replace(task, hour_windows=(24,)))
+    assert foreseen == made
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize(
+    "query",
+    [
+        prediction.sliding_model_scores,
+    ],
+)
+def test_actions_in_many_windows_make_more_tasks(spark, quiet_shop, query, monkeypatch):
+    def stop(_assembler, tallies):
+        raise FeaturesBuilt(tallies)
+
+    monkeypatch.setattr(Assembler, "candidates", stop)
+    with pytest.raises(FeaturesBuilt) as built:
+        query(spark, quiet_shop)
+    (tallies,) = built.value.args
+    sizes = tallies.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    assert sizes.mean() <= ROWS_PER_TASK < sizes.sum() / 2
