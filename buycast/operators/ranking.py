@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buycast.functions.columns import named
+from buycast.operators.skew import tasks_needed
 from buycast.sources.scratch import materialize
 
 _WITH_CARRY = {"sum": "{own} + coalesce({carried}, 0)", "max": "greatest({own}, {carried})"}
@@ -35,8 +36,7 @@ def running_totals(
     """
     totals = {name: ("sum", sql) for name, sql in (sums or {}).items()}
     totals |= {name: ("max", sql) for name, sql in (maxima or {}).items()}
-    sliced = rows.repartitionByRange(*by, *order).withColumn("slice_id", F.spark_partition_id())
-    sliced = materialize(sliced)
+    sliced, n_slices = _sliced(rows, [*by, *order])
 
     so_far = (
         Window.partitionBy("slice_id", *by)
@@ -47,13 +47,33 @@ def running_totals(
     for name, (function, sql) in totals.items():
         in_slice[f"own_{name}"] = F.expr(f"{function}({sql})").over(so_far)
         combined[name] = _WITH_CARRY[function].format(own=f"own_{name}", carried=f"carried_{name}")
+    # Left to itself, the window would hash several slices into one of the session's partitions.
     return (
-        sliced.withColumns(in_slice)
+        sliced.repartitionById(n_slices, "slice_id")
+        .withColumns(in_slice)
         .join(F.broadcast(_carried(sliced, by, totals)), ["slice_id", *by], "left")
         .select(*rows.columns, *named(**combined))
     )
 
 
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The checkpointed rows with their ``slice_id``, and the number of slices.
+
+    The rows are counted from the checkpoint, which spares computing them again. If they are too
+    many for the session's partitions they are cut anew, so more rows make more slices.
+    """
+
+    def numbered(ranges: DataFrame) -> DataFrame:
+        return materialize(ranges.withColumn("slice_id", F.spark_partition_id()))
+
+    sliced = numbered(rows.repartitionByRange(*order))
+    n_rows, n_slices = sliced.selectExpr("count(*)", "coalesce(max(slice_id), 0) + 1").first()
+    n_needed = tasks_needed(n_rows)
+    if n_needed <= n_slices:
+        return sliced, n_slices
+    return numbered(sliced.repartitionByRange(n_needed, *order)), n_needed
+
+
 def _carried(
     sliced: DataFrame, by: Sequence[str], totals: Mapping[str, tuple[str, str]]
 ) -> DataFrame:

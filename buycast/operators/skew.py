@@ -17,13 +17,18 @@ STAND_IN_IDS = 65_536
 ROWS_PER_TASK = 1_000_000
 
 
+def tasks_needed(n_rows: int) -> int:
+    """How many tasks it takes for none to get more than about ``ROWS_PER_TASK`` rows."""
+    return math.ceil(n_rows / ROWS_PER_TASK)
+
+
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Partition by ``keys`` for work on ``n_rows`` rows, about ``ROWS_PER_TASK`` at most in a task.
 
     Spark sizes partitions by the session's settings and the shuffled bytes. Neither tells how
     much memory narrow rows take once they are multiplied after the shuffle.
     """
-    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    n_tasks = tasks_needed(n_rows)
     if n_tasks <= 1:
         return rows.repartition(*keys)
     return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -12,6 +12,8 @@ from buycast.features.assembly import Assembler, training_set
 from buycast.features.blocks import daily_snapshots
 from buycast.features.catalogue import Feature
 from buycast.features.feature_set import FeatureSet
+from buycast.operators import ranking
+from buycast.operators.metrics import roc_auc
 from buycast.operators.skew import by_user
 from buycast.plans.scoring import train_and_save
 from buycast.queries import datasets, diagnostics, prediction, shop, streams
@@ -25,6 +27,7 @@ from tests.compare import assert_same_rows
 from tests.rows import tuples
 
 N_USERS = 1200
+N_RANKED = 1000
 N_PROFILES = 200_000
 ROWS_PER_TASK = 400
 
@@ -231,3 +234,32 @@ def test_actions_in_many_windows_make_more_tasks(spark, quiet_shop, query, monke
     (tallies,) = built.value.args
     sizes = tallies.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
     assert sizes.mean() <= ROWS_PER_TASK < sizes.sum() / 2
+
+
+@pytest.fixture
+def slices(small_tasks, monkeypatch) -> list[DataFrame]:
+    """The sliced rows of every running total that is taken during the test."""
+    found, carried = [], ranking._carried
+
+    def recording(sliced, *others):
+        found.append(sliced)
+        return carried(sliced, *others)
+
+    monkeypatch.setattr(ranking, "_carried", recording)
+    return found
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_running_totals_stay_exact_in_small_tasks(spark):
+    rows = spark.range(N_RANKED).selectExpr("id", "id % 2 AS team")
+    totals = ranking.running_totals(rows, ["id"], ["team"], sums={"total": "id"})
+    expected = [(n, sum(range(n, 0, -2))) for n in range(N_RANKED)]
+    assert tuples(totals, "id", "total") == expected
+    assert_in_small_tasks(totals.checkpoint())
+
+
+def test_the_auc_of_many_distinct_scores_is_summed_in_small_tasks(spark, slices):
+    scores = spark.range(N_RANKED).selectExpr("id / 1000 AS prob", "int(id % 2) AS label")
+    n = N_RANKED // 2
+    assert tuples(roc_auc(scores, "prob")) == [(n, n, pytest.approx((n + 1) / (2 * n)))]
+    assert_in_small_tasks(*slices)
