@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from buycast.features.assembly import Assembler, training_set
 from buycast.features.blocks import daily_snapshots
-from buycast.features.catalogue import Feature
+from buycast.features.catalogue import FAMILIES, Feature
 from buycast.features.feature_set import FeatureSet
 from buycast.operators import ranking
 from buycast.operators.metrics import roc_auc
 from buycast.operators.skew import by_user
+from buycast.plans.backtest import Holdout
+from buycast.plans.experiments import search_settings
 from buycast.plans.scoring import train_and_save
 from buycast.queries import datasets, diagnostics, prediction, shop, streams
 from buycast.reports.feature_checks import rank_vectors
@@ -263,3 +265,31 @@ def test_the_auc_of_many_distinct_scores_is_summed_in_small_tasks(spark, slices)
     n = N_RANKED // 2
     assert tuples(roc_auc(scores, "prob")) == [(n, n, pytest.approx((n + 1) / (2 * n)))]
     assert_in_small_tasks(*slices)
+
+
+@pytest.fixture(scope="module")
+def noisy_holdout(spark) -> Holdout:
+    """Made up for the test: a feature of noise per family, so that few users share a score."""
+    cutoffs = shop.BACKTEST_TRAIN_CUTOFF, shop.BACKTEST_CUTOFF
+    features = tuple(Feature(family, "double", family) for family in FAMILIES)
+    rows = spark.range(N_RANKED, numPartitions=2).select(
+        F.explode(F.lit(list(cutoffs))).alias("cutoff"),
+        F.col("id").alias("user_id"),
+        F.array(*(F.expr(f"pmod(hash(id, '{f}'), 100) / 1D") for f in FAMILIES)).alias("features"),
+        F.expr("int(id % 4 = 0) AS label"),
+    )
+    return Holdout(*map(FeatureSet(rows, features, cutoffs, Task()).at, cutoffs))
+
+
+def assert_about_a_task_each(sliced: DataFrame) -> None:
+    """Slices are cut at sampled bounds, so their sizes vary a little."""
+    sizes = sliced.select("slice_id").toPandas().slice_id.value_counts()
+    assert sizes.max() <= 1.5 * ROWS_PER_TASK < sizes.sum() / 2
+
+
+def test_settings_are_compared_in_small_tasks(noisy_holdout, slices, tmp_path):
+    choices = [TreeSettings(n_trees=8, min_child_weight=weight) for weight in (1, 2, 3, 4)]
+    truth = noisy_holdout.later.rows.where("label = 1")
+    report = search_settings(noisy_holdout, truth, choices, str(tmp_path))
+    assert tuples(report, "n_truth") == [(N_RANKED // 4,)] * len(choices)
+    assert_about_a_task_each(*slices)
