@@ -16,7 +16,7 @@ from buycast.operators import ranking
 from buycast.operators.metrics import roc_auc
 from buycast.operators.skew import by_user
 from buycast.plans.backtest import Holdout
-from buycast.plans.experiments import search_settings
+from buycast.plans.experiments import ablate_families, search_settings
 from buycast.plans.scoring import train_and_save
 from buycast.queries import datasets, diagnostics, prediction, shop, streams
 from buycast.reports.feature_checks import rank_vectors
@@ -293,3 +293,9 @@ def test_settings_are_compared_in_small_tasks(noisy_holdout, slices, tmp_path):
     report = search_settings(noisy_holdout, truth, choices, str(tmp_path))
     assert tuples(report, "n_truth") == [(N_RANKED // 4,)] * len(choices)
     assert_about_a_task_each(*slices)
+
+
+def test_families_are_compared_in_small_tasks(noisy_holdout, slices):
+    report = ablate_families(noisy_holdout, TreeSettings(n_trees=8, min_child_weight=1))
+    assert tuples(report, "n_scored") == [(N_RANKED,)] * (1 + len(FAMILIES))
+    assert_about_a_task_each(*slices)
