@@ -20,6 +20,7 @@ from buycast.plans.experiments import ablate_families, search_settings
 from buycast.plans.scoring import train_and_save
 from buycast.queries import datasets, diagnostics, prediction, shop, streams
 from buycast.reports.feature_checks import rank_vectors
+from buycast.reports.rankings import quality_by_list_size
 from buycast.session import temporary_settings
 from buycast.settings import Task, TreeSettings
 from buycast.sources.table import Table
@@ -299,3 +300,14 @@ def test_families_are_compared_in_small_tasks(noisy_holdout, slices):
     report = ablate_families(noisy_holdout, TreeSettings(n_trees=8, min_child_weight=1))
     assert tuples(report, "n_scored") == [(N_RANKED,)] * (1 + len(FAMILIES))
     assert_about_a_task_each(*slices)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_every_list_size_is_judged_in_small_tasks(spark):
+    standings = spark.range(N_RANKED).selectExpr(
+        "id AS user_id", "-id AS score", "true AS is_candidate", "int(id < 700) AS label"
+    )
+    lists = quality_by_list_size(standings).checkpoint()
+    expected = [(size, min(size, 700), size == 700) for size in range(1, N_RANKED + 1)]
+    assert tuples(lists, "list_size", "hits", "is_best") == expected
+    assert_in_small_tasks(lists)
