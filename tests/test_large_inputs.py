@@ -19,7 +19,7 @@ from buycast.plans.backtest import Holdout
 from buycast.plans.experiments import ablate_families, search_settings
 from buycast.plans.scoring import train_and_save
 from buycast.queries import datasets, diagnostics, prediction, shop, streams
-from buycast.reports.feature_checks import rank_vectors
+from buycast.reports.feature_checks import drift, rank_vectors
 from buycast.reports.rankings import quality_by_list_size
 from buycast.session import temporary_settings
 from buycast.settings import Task, TreeSettings
@@ -311,3 +311,14 @@ def test_every_list_size_is_judged_in_small_tasks(spark):
     expected = [(size, min(size, 700), size == 700) for size in range(1, N_RANKED + 1)]
     assert tuples(lists, "list_size", "hits", "is_best") == expected
     assert_in_small_tasks(lists)
+
+
+def test_the_drift_of_many_distinct_values_is_measured_in_small_tasks(spark, slices):
+    cutoffs = shop.FORECAST_TRAIN_CUTOFF, shop.FORECAST_CUTOFF
+    rows = spark.range(N_RANKED).select(
+        F.when(F.expr("id % 500 < 250"), cutoffs[0]).otherwise(cutoffs[1]).alias("cutoff"),
+        F.expr("array(double(id)) AS features"),
+    )
+    features = FeatureSet(rows, (Feature("amount", "double", "day"),), cutoffs, Task())
+    assert tuples(drift(features, *cutoffs), "feature", "ks_distance") == [("amount", 0.5)]
+    assert_in_small_tasks(*slices)
